@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgewise.operators import quality
 from lodgewise.plans import reports
+from lodgewise.sources import partner
 from lodgewise.sources.tables import read_table
 
 
@@ -106,3 +108,62 @@ def partner_booking_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def partner_revenue_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.partner_revenue_by_status(_t(spark, folder, "partner_bookings"))
+
+
+# Data-quality checks over the stored tables.
+
+def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _t(spark, folder, "customers"), _t(spark, folder, "lodgings"), _t(spark, folder, "bookings")
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(*_stored(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_keys(*_stored(spark, folder))
+
+
+def check_unique_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_emails(_t(spark, folder, "customers"))
+
+
+def check_booking_references(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_booking_references(_t(spark, folder, "bookings"), _t(spark, folder, "lodgings"),
+                                            _t(spark, folder, "customers"))
+
+
+def check_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_allowed_values(*_stored(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ranges(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
+
+
+def check_stay_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_stay_dates(_t(spark, folder, "bookings"))
+
+
+def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_lengths(*_stored(spark, folder))
+
+
+def validate_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_all_tables(*_stored(spark, folder))
+
+
+# The partner feed.
+
+def normalize_partner_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return partner.normalize_partner_bookings(_t(spark, folder, "partner_bookings"))
+
+
+def normalize_partner_guests(spark: SparkSession, folder: str) -> DataFrame:
+    return partner.normalize_partner_guests(_t(spark, folder, "partner_guests"))
+
+
+def validate_partner_feed(spark: SparkSession, folder: str) -> DataFrame:
+    normalized = partner.normalize_partner_bookings(_t(spark, folder, "partner_bookings"))
+    return quality.validate_partner_feed(normalized, _t(spark, folder, "lodgings"),
+                                         _t(spark, folder, "partner_guests"))
