@@ -9,9 +9,11 @@ return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodgewise.operators import quality
-from lodgewise.plans import reports
+from lodgewise.operators import changes, quality
+from lodgewise.plans import loads, reports
+from lodgewise.session import new_work_dir
 from lodgewise.sources import partner
 from lodgewise.sources.tables import read_table
 
@@ -167,3 +169,85 @@ def validate_partner_feed(spark: SparkSession, folder: str) -> DataFrame:
     normalized = partner.normalize_partner_bookings(_t(spark, folder, "partner_bookings"))
     return quality.validate_partner_feed(normalized, _t(spark, folder, "lodgings"),
                                          _t(spark, folder, "partner_guests"))
+
+
+# Change batches judged against the stored tables alone.
+
+def _updates(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "booking_updates")
+
+
+def classify_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.classify_changes(_updates(spark, folder), _t(spark, folder, "bookings"))
+
+
+def update_changed(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.update_changed(_updates(spark, folder), _t(spark, folder, "bookings"))
+
+
+def insert_new_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.insert_new_bookings(_updates(spark, folder), _t(spark, folder, "bookings"))
+
+
+def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.load_metrics(_updates(spark, folder), _t(spark, folder, "bookings"))
+
+
+def lookup_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.lookup_bookings(_t(spark, folder, "bookings"), _updates(spark, folder))
+
+
+def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
+    staged = changes.with_batch_order(_updates(spark, folder), "sent_at")
+    return loads.validate_batches(staged, _t(spark, folder, "bookings"), _t(spark, folder, "lodgings"),
+                                  _t(spark, folder, "customers"))
+
+
+def recent_audit(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` latest audit rows (latest load first, then booking id, NULL last)."""
+    return (_t(spark, folder, "load_audit")
+            .orderBy(F.col("loaded_at").desc_nulls_last(), F.col("booking_id").asc_nulls_last())
+            .limit(n))
+
+
+# Jobs that store tables: each runs in a fresh store under the shared folder.
+
+def _new_store(spark: SparkSession, folder: str, purpose: str) -> loads.BookingStore:
+    store = loads.BookingStore(spark, new_work_dir(spark, purpose))
+    loads.write_bookings_table(_t(spark, folder, "bookings"), store.bookings)
+    return store
+
+
+def _load_updates(spark: SparkSession, folder: str, store: loads.BookingStore) -> DataFrame:
+    staged = changes.with_batch_order(_updates(spark, folder), "sent_at")
+    return loads.load_batches(store, staged, _t(spark, folder, "lodgings"), _t(spark, folder, "customers"))
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every change batch in order into a stored copy of bookings; one outcome row per batch."""
+    store = _new_store(spark, folder, "incremental-load")
+    _load_updates(spark, folder, store)
+    return store.read_log().select("batch_id", "outcome", "staged", "updated", "inserted")
+
+
+def lookup_bookings_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = _new_store(spark, folder, "lookup-after-load")
+    _load_updates(spark, folder, store)
+    applied = store.read_log().where(F.col("outcome") == "applied").select("batch_id")
+    staged_ids = _updates(spark, folder).join(applied, "batch_id", "left_semi")
+    return changes.lookup_bookings(store.read_bookings(), staged_ids)
+
+
+def executive_summary_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = _new_store(spark, folder, "summary-after-load")
+    _load_updates(spark, folder, store)
+    return reports.gold_executive_summary(store.read_bookings())
+
+
+def append_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy every staged row into an audit table partitioned by batch_id, and read it back."""
+    store = loads.BookingStore(spark, new_work_dir(spark, "append-audit"))
+    rows = changes.audit_rows(_updates(spark, folder), F.lit(loads.now_utc()))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(store.audit))
+    return store.read_audit()
