@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgewise.operators import changes, quality
 from lodgewise.plans import loads, reports
 from lodgewise.session import new_work_dir
-from lodgewise.sources import partner
+from lodgewise.sources import landed, partner
 from lodgewise.sources.tables import read_table
 
 
@@ -251,3 +251,25 @@ def append_audit(spark: SparkSession, folder: str) -> DataFrame:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.audit))
     return store.read_audit()
+
+
+# Landed CSV files.
+
+def read_booking_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.read_booking_lines(_t(spark, folder, "landed_lines"))
+
+
+def cast_booking_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.cast_booking_rows(landed.read_booking_lines(_t(spark, folder, "landed_lines")))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.quality_report(_t(spark, folder, "landed_lines"))
+
+
+def ingest_booking_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file, in landing order, into a stored copy of bookings; one row per file."""
+    store = _new_store(spark, folder, "ingest-files")
+    loads.ingest_files(store, _t(spark, folder, "landed_lines"), _t(spark, folder, "lodgings"),
+                       _t(spark, folder, "customers"))
+    return store.read_log().select(F.col("batch_id").alias("file_name"), "outcome", "staged", "updated", "inserted")

@@ -120,17 +120,19 @@ class BatchJudge:
     """
 
     def __init__(self, staged: DataFrame, stored: DataFrame, lodgings: DataFrame, customers: DataFrame):
-        facts = staged_facts(staged, lodgings, customers)
-        self.facts = facts.checkpoint()
-        self.variants = staged_variants(self.facts).checkpoint()
-        touched = stored_for_staged(stored, staged).checkpoint()
-        self.touched = touched
-        self.stored_values = touched.groupBy("booking_id", "status", "revenue").agg(
-            F.count(F.lit(1)).alias("_mult")).checkpoint()
-        self.stored_rows = touched.groupBy("booking_id").agg(F.count(F.lit(1)).alias("_orig_rows")).checkpoint()
+        # The staged facts and the stored rows of staged keys are checkpointed: the rounds reuse
+        # them, and the stored rows must not be read again once a load starts rewriting months.
+        # Everything else is a small aggregate of those two, cached.
+        self.facts = staged_facts(staged, lodgings, customers).checkpoint()
+        self.touched = stored_for_staged(stored, staged).checkpoint()
+        self.variants = staged_variants(self.facts).persist()
+        self.stored_values = self.touched.groupBy("booking_id", "status", "revenue").agg(
+            F.count(F.lit(1)).alias("_mult")).persist()
+        self.stored_rows = self.touched.groupBy("booking_id").agg(
+            F.count(F.lit(1)).alias("_orig_rows")).persist()
         self.batches = self.facts.groupBy("batch_id", ORDER).agg(
             F.count(F.lit(1)).alias("staged"),
-            F.bool_or("_too_long").alias("too_long")).checkpoint()
+            F.bool_or("_too_long").alias("too_long")).persist()
         nk = self.facts.where(F.col("booking_id").isNull())
         self.null_key = nk.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("_null_rows"),
@@ -138,7 +140,11 @@ class BatchJudge:
             F.bool_or(negative()).alias("_nk_negative"),
             F.bool_or("_bad_stay").alias("_nk_bad_stay"),
             F.bool_or("_unknown_property").alias("_nk_unknown_property"),
-            F.bool_or("_unknown_customer").alias("_nk_unknown_customer")).checkpoint()
+            F.bool_or("_unknown_customer").alias("_nk_unknown_customer")).persist()
+
+    def release(self) -> None:
+        for df in (self.variants, self.stored_values, self.stored_rows, self.batches, self.null_key):
+            df.unpersist()
 
     # --- state a batch sees -------------------------------------------------
 

@@ -126,6 +126,8 @@ def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.da
 def _finish_pending_runs(store: BookingStore) -> None:
     """Publish the months of runs that logged their batches but stopped before publishing."""
     spark = store.spark
+    if not _exists(spark, store.log):
+        return
     pending = [r["run_id"] for r in
                store.read_log().select("run_id").distinct()
                .join(store.read_published(), "run_id", "left_anti").collect()]
@@ -212,3 +214,34 @@ def validate_batches(staged: DataFrame, stored: DataFrame, lodgings: DataFrame,
         F.when(F.col("_failed"), F.lit("failed")).when(F.col("_ok"), F.lit("accepted"))
         .otherwise(F.lit("rejected")).alias("outcome"),
         "reasons")
+
+
+def file_batches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed files as change batches named by file: (typed rows of files that parse, files that don't).
+
+    A file fails whole if any data line has other than eight fields or a
+    value that does not type.  The first frame holds batch_id (the file
+    name), the order key (landing time, then name) and the eight columns; the
+    second holds batch_id and staged (data lines) for the failing files.
+    """
+    from lodgewise.operators.changes import with_batch_order
+    from lodgewise.sources.landed import cast_booking_rows, read_booking_lines
+
+    typed = cast_booking_rows(read_booking_lines(lines))
+    per_file = typed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.bool_or(F.size("cast_errors") > 0).alias("_bad"))
+    landed = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    good = (typed.join(per_file.where(~F.col("_bad")), "file_name", "left_semi")
+            .join(landed, "file_name")
+            .select(F.col("file_name").alias("batch_id"), "landed_at", *BOOKINGS.column_names[:8]))
+    failed = per_file.where("_bad").select(F.col("file_name").alias("batch_id"), "staged")
+    return with_batch_order(good, "landed_at"), failed
+
+
+def ingest_files(store: BookingStore, lines: DataFrame, lodgings: DataFrame, customers: DataFrame,
+                 as_of: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
+    """Load landed CSV files, each one all-or-nothing batch, in landing order; outcome per file."""
+    staged, failed = file_batches(lines)
+    return (load_batches(store, staged, lodgings, customers, as_of=as_of, run_id=run_id, pre_failed=failed)
+            .withColumnRenamed("batch_id", "file_name"))
