@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.operators import changes, quality
-from lodgewise.plans import loads, reports
+from lodgewise.plans import catalog, loads, reports
 from lodgewise.session import new_work_dir
 from lodgewise.sources import landed, partner
 from lodgewise.sources.tables import read_table
+from lodgewise.streaming import bookings as stream
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -273,3 +274,90 @@ def ingest_booking_files(spark: SparkSession, folder: str) -> DataFrame:
     loads.ingest_files(store, _t(spark, folder, "landed_lines"), _t(spark, folder, "lodgings"),
                        _t(spark, folder, "customers"))
     return store.read_log().select(F.col("batch_id").alias("file_name"), "outcome", "staged", "updated", "inserted")
+
+
+def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Split staged rows into accepted and quarantined (with reasons); load the accepted ones."""
+    store = _new_store(spark, folder, "quarantine")
+    return loads.quarantine_batches(store, _updates(spark, folder), _t(spark, folder, "lodgings"),
+                                    _t(spark, folder, "customers"))
+
+
+def refresh_property_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    store = _new_store(spark, folder, "property-kpis")
+    return loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc())
+
+
+def property_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored KPI table, then report from it alone."""
+    store = _new_store(spark, folder, "dashboard")
+    loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc())
+    return reports.property_dashboard(store.read_kpis())
+
+
+def write_bookings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store bookings partitioned by check-in month and read the stored table back."""
+    store = _new_store(spark, folder, "bookings-table")
+    return store.read_bookings()
+
+
+def merge_partner_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    store = _new_store(spark, folder, "partner-merge")
+    normalized = partner.normalize_partner_bookings(_t(spark, folder, "partner_bookings"))
+    return loads.merge_partner_bookings(store, normalized)
+
+
+def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store customers, lodgings and bookings with declared schemas and descriptions; list their columns."""
+    root = new_work_dir(spark, "conformed")
+    tables = {n: _t(spark, folder, n) for n in ("customers", "lodgings", "bookings")}
+    return catalog.conform_tables(spark, root, tables)
+
+
+def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the stored tables and publish the four dashboard views over them."""
+    store = _new_store(spark, folder, "gold-views")
+    catalog.register_silver(spark, store.root, store.bookings, _t(spark, folder, "lodgings"),
+                            _t(spark, folder, "customers"))
+    return catalog.publish_gold_views(spark)
+
+
+# Streaming loads of landed files.  Files land in arrival waves; after each wave the stream is
+# started from its checkpoint, processes what landed, and stops, so every run is a restart.
+
+STREAM_WAVES = 3
+
+
+def _stream_setup(spark: SparkSession, folder: str, purpose: str):
+    store = _new_store(spark, folder, purpose)
+    lines = stream.landing_waves(_t(spark, folder, "landed_lines"), STREAM_WAVES).persist()
+    return store, lines, f"{store.root}/landing", f"{store.root}/stream_checkpoint"
+
+
+def _run_waves(spark: SparkSession, folder: str, purpose: str, start) -> loads.BookingStore:
+    store, lines, landing, checkpoint = _stream_setup(spark, folder, purpose)
+    lodgings, customers = _t(spark, folder, "lodgings"), _t(spark, folder, "customers")
+    for wave in range(STREAM_WAVES):
+        stream.land_files(lines.where(F.col("wave") == wave).drop("wave"), landing)
+        start(spark, store, landing, checkpoint, lodgings, customers)
+    lines.unpersist()
+    return store
+
+
+def stream_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookings table after streaming every landed file in, one all-or-nothing batch per file."""
+    store = _run_waves(spark, folder, "stream-bookings", stream.start_booking_load)
+    return store.read_bookings().drop("check_in_month")
+
+
+def stream_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landed file: the streaming load's outcome, counts and processing time."""
+    store = _run_waves(spark, folder, "stream-metrics", stream.start_booking_load)
+    return store.read_log().select(F.col("batch_id").alias("file_name"), "outcome", "staged", "updated",
+                                   "inserted", "loaded_at")
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table after streaming every landed file: failing lines with their reasons."""
+    store = _run_waves(spark, folder, "stream-quarantine", stream.start_quarantine_load)
+    return stream.read_quarantine(spark, store)

@@ -47,7 +47,7 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet dataset has been written at ``path``."""
     try:
         spark.read.parquet(path).schema
@@ -77,17 +77,17 @@ class BookingStore:
         return self.spark.read.schema(BOOKINGS_TABLE_DDL).parquet(self.bookings)
 
     def read_audit(self) -> DataFrame:
-        if not _exists(self.spark, self.audit):
+        if not table_exists(self.spark, self.audit):
             return self.spark.createDataFrame([], AUDIT_DDL)
         return self.spark.read.schema(AUDIT_DDL).parquet(self.audit)
 
     def read_log(self) -> DataFrame:
-        if not _exists(self.spark, self.log):
+        if not table_exists(self.spark, self.log):
             return self.spark.createDataFrame([], LOG_DDL)
         return self.spark.read.schema(LOG_DDL).parquet(self.log)
 
     def read_published(self) -> DataFrame:
-        if not _exists(self.spark, self.published):
+        if not table_exists(self.spark, self.published):
             return self.spark.createDataFrame([], "run_id string")
         return self.spark.read.schema("run_id string").parquet(self.published)
 
@@ -126,14 +126,14 @@ def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.da
 def _finish_pending_runs(store: BookingStore) -> None:
     """Publish the months of runs that logged their batches but stopped before publishing."""
     spark = store.spark
-    if not _exists(spark, store.log):
+    if not table_exists(spark, store.log):
         return
     pending = [r["run_id"] for r in
                store.read_log().select("run_id").distinct()
                .join(store.read_published(), "run_id", "left_anti").collect()]
     for run_id in pending:
         folder = store.run_folder(run_id)
-        if _exists(spark, folder):
+        if table_exists(spark, folder):
             _write_months(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(folder), store.bookings)
         spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(store.published)
 
@@ -245,3 +245,45 @@ def ingest_files(store: BookingStore, lines: DataFrame, lodgings: DataFrame, cus
     staged, failed = file_batches(lines)
     return (load_batches(store, staged, lodgings, customers, as_of=as_of, run_id=run_id, pre_failed=failed)
             .withColumnRenamed("batch_id", "file_name"))
+
+
+def merge_partner_bookings(store: BookingStore, normalized: DataFrame,
+                           as_of: dt.datetime | None = None) -> DataFrame:
+    """Insert partner bookings whose id is not stored yet, one row per id; stored rows never change.
+
+    The rows to insert are pinned (checkpointed) before they are appended, so
+    what is returned is what was inserted.  A second run inserts nothing.
+    """
+    as_of = as_of or now_utc()
+    stored_ids = store.read_bookings().select("booking_id").distinct()
+    fresh = normalized.join(stored_ids, "booking_id", "left_anti")
+    columns = BOOKINGS.column_names[1:8]
+    one_per_id = (fresh.groupBy("booking_id")
+                  .agg(F.min(F.struct(*columns)).alias("_row"))
+                  .select("booking_id", *[F.col(f"_row.{c}").alias(c) for c in columns])
+                  .checkpoint())
+    stamp = F.lit(as_of).cast("timestamp")
+    (one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at"),
+                       month_text("check_in_date").alias("check_in_month"))
+     .write.mode("append").partitionBy("check_in_month").parquet(store.bookings))
+    return one_per_id
+
+
+def quarantine_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, customers: DataFrame,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Hold back failing staged rows with their reasons; load the accepted rows as their batches.
+
+    Returns every staged row's batch_id, booking_id, accepted flag and reasons.
+    """
+    from lodgewise.operators.changes import quarantine_reasons, with_batch_order
+
+    as_of = as_of or now_utc()
+    judged = quarantine_reasons(staged, lodgings, customers).checkpoint()
+    held = judged.where(~F.col("accepted"))
+    (held.select("batch_id", *BOOKINGS.column_names[:8], "reasons", F.lit(as_of).cast("timestamp").alias("held_at"))
+     .write.mode("append").parquet(store.quarantine))
+    accepted = judged.where("accepted").join(
+        staged.select("batch_id", "sent_at").distinct(), "batch_id")
+    load_batches(store, with_batch_order(accepted.select("batch_id", "sent_at", *BOOKINGS.column_names[:8]),
+                                         "sent_at"), lodgings, customers, as_of=as_of)
+    return judged.select("batch_id", "booking_id", "accepted", "reasons")
