@@ -148,54 +148,52 @@ class BatchJudge:
 
     # --- state a batch sees -------------------------------------------------
 
-    def key_state(self, applied: DataFrame | None) -> DataFrame:
-        """Per (batch, key): whether the key is stored before the batch, and what earlier applied
-        batches staged for it: the last full (non-NULL) status and revenue, and the smallest and
-        largest full status and revenue (see :func:`updated_by`)."""
-        kb = self.variants.groupBy("batch_id", ORDER, "booking_id").agg(
-            F.first(F.struct("status", "revenue")).alias("_v"),
-            F.max("_variants").alias("_variants"))
+    def judged_variants(self, applied: DataFrame | None) -> DataFrame:
+        """Variant rows with: new or stored, whether they write, and how many stored rows they change.
+
+        The state a variant row sees comes from the rows before it for the same
+        key in batch order: an applied batch stages exactly one value per key
+        (a key staged with differing values is rejected or fails), so a prefix
+        window over the variant rows keyed by booking_id gives the last full
+        staged value, the bounds of all of them, and whether the key was
+        staged by an applied batch (so is stored by now).  Rows of the same
+        non-applied batch contribute nothing to those aggregates.
+        """
+        v = self.variants
         if applied is None:
-            kb = kb.withColumn("_applied", F.lit(False))
+            v = v.withColumn("_applied", F.lit(False))
         else:
-            kb = kb.join(applied.select("batch_id", "_applied"), "batch_id", "left").withColumn(
-                "_applied", F.coalesce("_applied", F.lit(False)))
-        eff = F.when(F.col("_applied") & (F.col("_variants") == 1) & F.col("_v.status").isNotNull()
-                     & F.col("_v.revenue").isNotNull(), F.col("_v"))
+            v = (v.join(applied.select("batch_id", "_applied"), "batch_id", "left")
+                 .withColumn("_applied", F.coalesce("_applied", F.lit(False))))
+        eff = F.when(F.col("_applied") & (F.col("_variants") == 1) & F.col("status").isNotNull()
+                     & F.col("revenue").isNotNull(), F.struct("status", "revenue"))
         w = Window.partitionBy("booking_id").orderBy(ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        state = (kb.withColumn("_eff", eff)
+        state = (v.withColumn("_eff", eff)
                  .withColumn("_prev", F.last("_eff", ignorenulls=True).over(w))
                  .withColumn("_min_s", F.min("_eff.status").over(w))
                  .withColumn("_max_s", F.max("_eff.status").over(w))
                  .withColumn("_min_r", F.min("_eff.revenue").over(w))
                  .withColumn("_max_r", F.max("_eff.revenue").over(w))
                  .withColumn("_applied_before", F.coalesce(F.bool_or("_applied").over(w), F.lit(False)))
-                 .join(self.stored_rows, "booking_id", "left"))
-        return state.select(
-            "batch_id", "booking_id", "_prev", "_min_s", "_max_s", "_min_r", "_max_r", "_orig_rows",
-            (F.col("_orig_rows").isNotNull() | F.col("_applied_before")).alias("_stored"))
-
-    def judged_variants(self, applied: DataFrame | None) -> DataFrame:
-        """Variant rows with: new or stored, whether they write, and how many stored rows they change."""
-        state = self.key_state(applied)
-        inserted_before = state.where(F.col("_orig_rows").isNull() & F.col("_stored")).select(
-            "batch_id", "booking_id", F.col("_prev.status").alias("_cs"),
-            F.col("_prev.revenue").alias("_cr"), F.lit(1).cast("long").alias("_mult"))
-        moved = updated_by(F.col("status"), F.col("revenue"), "_min_s", "_max_s", "_min_r", "_max_r")
-        from_stored = (state.where(F.col("_orig_rows").isNotNull())
-                       .join(self.stored_values, "booking_id")
-                       .select("batch_id", "booking_id",
-                               F.when(moved, F.col("_prev.status")).otherwise(F.col("status")).alias("_cs"),
-                               F.when(moved, F.col("_prev.revenue")).otherwise(F.col("revenue")).alias("_cr"),
-                               "_mult"))
-        current = inserted_before.unionByName(from_stored)
-        v = self.variants.join(state.select("batch_id", "booking_id", "_stored"), ["batch_id", "booking_id"])
-        pred = differs(F.col("_cs"), F.col("_cr"), F.col("status"), F.col("revenue"))
-        keep = [c for c in v.columns]
-        judged = (v.join(current, ["batch_id", "booking_id"], "left")
-                  .groupBy(*keep)
-                  .agg(F.coalesce(F.bool_or(pred), F.lit(False)).alias("_writes"),
-                       F.coalesce(F.sum(F.when(pred, F.col("_mult"))), F.lit(0)).alias("_changes")))
+                 .join(self.stored_rows, "booking_id", "left")
+                 .withColumn("_stored", F.col("_orig_rows").isNotNull() | F.col("_applied_before")))
+        values = self.stored_values.select("booking_id", F.col("status").alias("_s0"),
+                                           F.col("revenue").alias("_r0"), "_mult")
+        moved = updated_by(F.col("_s0"), F.col("_r0"), "_min_s", "_max_s", "_min_r", "_max_r")
+        # The stored row as this batch finds it: moved on to the last full value, or as stored;
+        # a key inserted by an earlier batch holds that batch's (full) values.
+        use_prev = F.col("_mult").isNull() | moved
+        cur_s = F.when(use_prev, F.col("_prev.status")).otherwise(F.col("_s0"))
+        cur_r = F.when(use_prev, F.col("_prev.revenue")).otherwise(F.col("_r0"))
+        pred = F.col("_stored") & differs(cur_s, cur_r, F.col("status"), F.col("revenue"))
+        key = ["batch_id", "booking_id", "status", "revenue"]
+        carried = [c for c in self.variants.columns if c not in key] + ["_stored"]
+        judged = (state.join(values, "booking_id", "left")
+                  .groupBy(*key)
+                  .agg(*[F.first(c).alias(c) for c in carried],
+                       F.coalesce(F.bool_or(pred), F.lit(False)).alias("_writes"),
+                       F.coalesce(F.sum(F.when(pred, F.coalesce("_mult", F.lit(1)))), F.lit(0)).alias("_changes")))
+        keep = key + [c for c in self.variants.columns if c not in key]
         new = ~F.col("_stored")
         written = new | F.col("_writes")
         single = F.col("_variants") == 1

@@ -26,7 +26,8 @@ def descending_rank(df: DataFrame, value: str, out: str, ranges: int | None = No
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_mult")).checkpoint()
+    # Cached, not checkpointed: it is recomputable from the input, which this function never changes.
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_mult")).persist()
 
     bounds: list[float] = []
     if ranges > 1:
