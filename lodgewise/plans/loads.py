@@ -254,14 +254,11 @@ def merge_partner_bookings(store: BookingStore, normalized: DataFrame,
     The rows to insert are pinned (checkpointed) before they are appended, so
     what is returned is what was inserted.  A second run inserts nothing.
     """
+    from lodgewise.operators.merge import insert_if_absent
+
     as_of = as_of or now_utc()
-    stored_ids = store.read_bookings().select("booking_id").distinct()
-    fresh = normalized.join(stored_ids, "booking_id", "left_anti")
-    columns = BOOKINGS.column_names[1:8]
-    one_per_id = (fresh.groupBy("booking_id")
-                  .agg(F.min(F.struct(*columns)).alias("_row"))
-                  .select("booking_id", *[F.col(f"_row.{c}").alias(c) for c in columns])
-                  .checkpoint())
+    one_per_id = insert_if_absent(store.read_bookings(), normalized.select(*BOOKINGS.column_names[:8]),
+                                  "booking_id").checkpoint()
     stamp = F.lit(as_of).cast("timestamp")
     (one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at"),
                        month_text("check_in_date").alias("check_in_month"))

@@ -87,3 +87,12 @@ def test_conform_fills_absent_columns_with_defaults_only(spark):
     assert row.loyalty_tier == "none" and row.created_at is not None and row.phone is None
     catalog.conform_table(spark, df2, CUSTOMERS, f"{root}/c2")
     assert spark.table("silver.customers").first().loyalty_tier is None
+
+
+def test_insert_if_absent_keeps_one_row_per_new_key(spark):
+    from lodgewise.operators.merge import insert_if_absent
+    target = spark.createDataFrame([("k1", 1)], "k string, v int")
+    rows = spark.createDataFrame([("k1", 9), ("k2", 5), ("k2", 3), (None, 4), ("k3", None)], "k string, v int")
+    assert sorted(tuple(r) for r in insert_if_absent(target, rows, "k").collect()) == [("k2", 3), ("k3", None)]
+    ordered = spark.createDataFrame([("k2", 5, 1), ("k2", 3, 2)], "k string, v int, seq int")
+    assert [tuple(r) for r in insert_if_absent(target, ordered, "k", order="seq").collect()] == [("k2", 5, 1)]

@@ -178,3 +178,16 @@ def test_ingest_matches_one_by_one_load(spark, sf001):
     from collections import Counter
     got_rows = Counter(tuple(r[c] for c in COLS) for r in store.read_bookings().collect())
     assert got_rows == Counter(tuple(r[c] for c in COLS) for r in final)
+
+
+def test_csv_files_on_storage_read_as_landed_lines(spark, tmp_path):
+    # made-up files written by the test
+    (tmp_path / "a.csv").write_text(",".join(COLS) + "\r\n" + ODD_LINES[0] + "\r\n" + ODD_LINES[1].rstrip("\r") + "\r\n")
+    (tmp_path / "b.csv").write_text("\ufeff" + ",".join(COLS) + "\n" + ODD_LINES[2] + "\n" + ODD_LINES[3])
+    lines = landed.read_landed_files(spark, str(tmp_path))
+    got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+    assert got[("a.csv", 2)] == ODD_LINES[0] + "\r" and got[("b.csv", 3)] == ODD_LINES[3]
+    assert sorted(k for k in got if k[0] == "a.csv") == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3)]
+    raw = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r for r in landed.read_booking_lines(lines).collect()}
+    assert raw[("a.csv", 3)].property_id == 'P1 "annex"' and raw[("a.csv", 3)].status == ""
+    assert raw[("b.csv", 3)].malformed
