@@ -105,3 +105,17 @@ def reasons(*flags: tuple[Column, str]) -> Column:
     if not items:
         return F.array().cast("array<string>")
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*items))))
+
+
+def bucket_index(value: Column, cuts: list[float], strict: bool = False) -> Column:
+    """How many cut points lie at or below ``value`` (below it when ``strict``): 0..len(cuts).
+
+    A monotone bucket number for range splits, as a plain sum of comparisons.
+    """
+    if not cuts:
+        return F.lit(0)
+    terms = [F.when(F.lit(c) < value if strict else F.lit(c) <= value, 1).otherwise(0) for c in cuts]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total

@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgewise.functions.columns import bad_stay, bad_status, negative, reasons, too_long
+from lodgewise.functions.columns import bad_stay, bad_status, bucket_index, negative, reasons, too_long
 from lodgewise.schemas import BATCH_COLUMNS, LIMITED_BATCH_COLUMNS
 
 FAILING_RULES = ("duplicate_insert", "null_write", "too_long")
@@ -109,6 +109,63 @@ def updated_by(status: Column, revenue: Column, min_s: str, max_s: str, min_r: s
     return F.coalesce(s_moves, F.lit(False)) | F.coalesce(r_moves, F.lit(False))
 
 
+def with_order_chunks(variants: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``: consecutive ranges of batch order holding about equal numbers of rows.
+
+    The chunk grows with the batch's order (its first order field), so
+    chunks are ordered like the batches they hold.
+    """
+    spark = variants.sparkSession
+    chunks = chunks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    first = variants.schema[ORDER].dataType.fields[0].name
+    at = F.unix_micros(F.col(ORDER).getField(first)).cast("double")
+    cuts = []
+    if chunks > 1:
+        qs = variants.select(at.alias("_t")).approxQuantile("_t", [i / chunks for i in range(1, chunks)], 0.001)
+        cuts = sorted(set(q for q in qs if q is not None))
+    return variants.withColumn("_chunk", bucket_index(at, cuts))
+
+
+def prefix_state(rows: DataFrame) -> DataFrame:
+    """Per row, over the same key's rows earlier in batch order: the last full staged value
+    ``_prev``, the bounds ``_min_s``/``_max_s``/``_min_r``/``_max_r`` of full staged values,
+    and ``_applied_before`` (an applied batch staged the key).
+
+    ``rows`` has booking_id, the order key, ``_chunk``, ``_eff`` (the full staged value of an
+    applied batch, else NULL) and ``_applied``.  The scan runs in two levels so that a key
+    staged by very many batches is spread over its chunks: totals per (key, chunk), an
+    exclusive prefix over a key's chunks (at most one row per chunk), then a window within
+    each (key, chunk).
+    """
+    latest = F.max(F.when(F.col("_eff").isNotNull(), F.struct(F.col(ORDER).alias("o"), F.col("_eff").alias("e"))))
+    totals = rows.groupBy("booking_id", "_chunk").agg(
+        latest.alias("_c_last"),
+        F.min("_eff.status").alias("_c_min_s"), F.max("_eff.status").alias("_c_max_s"),
+        F.min("_eff.revenue").alias("_c_min_r"), F.max("_eff.revenue").alias("_c_max_r"),
+        F.bool_or("_applied").alias("_c_applied"))
+    before = Window.partitionBy("booking_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_prefix = totals.select(
+        "booking_id", "_chunk",
+        F.max("_c_last").over(before).alias("_p_last"),
+        F.min("_c_min_s").over(before).alias("_p_min_s"), F.max("_c_max_s").over(before).alias("_p_max_s"),
+        F.min("_c_min_r").over(before).alias("_p_min_r"), F.max("_c_max_r").over(before).alias("_p_max_r"),
+        F.bool_or("_c_applied").over(before).alias("_p_applied"))
+    w = Window.partitionBy("booking_id", "_chunk").orderBy(ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    local = (rows.join(chunk_prefix, ["booking_id", "_chunk"])
+             .withColumn("_l_last", F.last("_eff", ignorenulls=True).over(w))
+             .withColumn("_l_min_s", F.min("_eff.status").over(w))
+             .withColumn("_l_max_s", F.max("_eff.status").over(w))
+             .withColumn("_l_min_r", F.min("_eff.revenue").over(w))
+             .withColumn("_l_max_r", F.max("_eff.revenue").over(w))
+             .withColumn("_l_applied", F.bool_or("_applied").over(w)))
+    return local.select(
+        *rows.columns,
+        F.coalesce(F.col("_l_last"), F.col("_p_last.e")).alias("_prev"),
+        F.least("_l_min_s", "_p_min_s").alias("_min_s"), F.greatest("_l_max_s", "_p_max_s").alias("_max_s"),
+        F.least("_l_min_r", "_p_min_r").alias("_min_r"), F.greatest("_l_max_r", "_p_max_r").alias("_max_r"),
+        (F.coalesce("_l_applied", F.lit(False)) | F.coalesce("_p_applied", F.lit(False))).alias("_applied_before"))
+
+
 class BatchJudge:
     """Judges every batch at once, given which earlier batches were applied.
 
@@ -125,7 +182,7 @@ class BatchJudge:
         # Everything else is a small aggregate of those two, cached.
         self.facts = staged_facts(staged, lodgings, customers).checkpoint()
         self.touched = stored_for_staged(stored, staged).checkpoint()
-        self.variants = staged_variants(self.facts).persist()
+        self.variants = with_order_chunks(staged_variants(self.facts)).persist()
         self.stored_values = self.touched.groupBy("booking_id", "status", "revenue").agg(
             F.count(F.lit(1)).alias("_mult")).persist()
         self.stored_rows = self.touched.groupBy("booking_id").agg(
@@ -167,14 +224,7 @@ class BatchJudge:
                  .withColumn("_applied", F.coalesce("_applied", F.lit(False))))
         eff = F.when(F.col("_applied") & (F.col("_variants") == 1) & F.col("status").isNotNull()
                      & F.col("revenue").isNotNull(), F.struct("status", "revenue"))
-        w = Window.partitionBy("booking_id").orderBy(ORDER).rowsBetween(Window.unboundedPreceding, -1)
-        state = (v.withColumn("_eff", eff)
-                 .withColumn("_prev", F.last("_eff", ignorenulls=True).over(w))
-                 .withColumn("_min_s", F.min("_eff.status").over(w))
-                 .withColumn("_max_s", F.max("_eff.status").over(w))
-                 .withColumn("_min_r", F.min("_eff.revenue").over(w))
-                 .withColumn("_max_r", F.max("_eff.revenue").over(w))
-                 .withColumn("_applied_before", F.coalesce(F.bool_or("_applied").over(w), F.lit(False)))
+        state = (prefix_state(v.withColumn("_eff", eff))
                  .join(self.stored_rows, "booking_id", "left")
                  .withColumn("_stored", F.col("_orig_rows").isNotNull() | F.col("_applied_before")))
         values = self.stored_values.select("booking_id", F.col("status").alias("_s0"),

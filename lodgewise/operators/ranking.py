@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgewise.functions.columns import bucket_index
+
 
 def descending_rank(df: DataFrame, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """Add ``out`` (bigint): 1 + number of rows with a larger ``value``; NULL ranks first."""
@@ -38,10 +40,7 @@ def descending_rank(df: DataFrame, value: str, out: str, ranges: int | None = No
         bounds = sorted(set(qs))
     # Range index grows with the value; NULL gets the top range so it ranks first.
     as_double = F.col(value).cast("double")
-    if bounds:
-        idx = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= as_double))
-    else:
-        idx = F.lit(0)
+    idx = bucket_index(as_double, bounds)
     top = len(bounds) + 1
     counts = counts.withColumn("_range", F.when(F.col(value).isNull(), F.lit(top)).otherwise(idx))
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewise.functions.columns import bucket_index
 from lodgewise.plans import loads
 from lodgewise.sources import landed
 
@@ -41,7 +42,7 @@ def landing_waves(lines: DataFrame, waves: int) -> DataFrame:
     secs = files.select(F.unix_micros("_landed").cast("double").alias("_t"))
     cuts = sorted(set(secs.approxQuantile("_t", [i / waves for i in range(1, waves)], 0.0))) if waves > 1 else []
     at = F.unix_micros("_landed").cast("double")
-    wave = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < at)) if cuts else F.lit(0)
+    wave = bucket_index(at, cuts, strict=True)
     return lines.join(files.select("file_name", wave.alias("wave")), "file_name")
 
 
