@@ -361,3 +361,9 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table after streaming every landed file: failing lines with their reasons."""
     store = _run_waves(spark, folder, "stream-quarantine", stream.start_quarantine_load)
     return stream.read_quarantine(spark, store)
+
+
+# Added reports.
+
+def occupancy_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.occupancy_by_month(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))

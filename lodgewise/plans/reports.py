@@ -332,3 +332,36 @@ def partner_booking_details(partner_bookings: DataFrame, lodgings: DataFrame,
 def partner_revenue_by_status(partner_bookings: DataFrame) -> DataFrame:
     """Count, revenue and mean revenue per normalised partner status."""
     return revenue_by_status(partner_bookings.select(normalized_status().alias("status"), "revenue"))
+
+
+def occupancy_by_month(lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Nights sold per property and calendar month, each completed stay split over the months it spans.
+
+    A stay from 2024-12-30 to 2025-01-03 sells 2 nights in 2024-12 and 2 in
+    2025-01.  Stays whose check-out is not after check-in sell no nights.  Each
+    stay becomes one row per month it touches (bounded by its length in
+    months), and nights are summed with a partial aggregate per property and
+    month before the property names are joined on.  ``stays`` counts the
+    completed bookings with nights in the month; ``capacity_nights`` is the
+    property's capacity times the days in the month, and ``occupancy_pct`` the
+    share of it sold (2 dp, NULL without a positive capacity).
+    """
+    stays = _completed(bookings).where(F.col("check_out_date") > F.col("check_in_date"))
+    first = F.trunc("check_in_date", "month")
+    last = F.trunc(F.date_sub("check_out_date", 1), "month")
+    months = stays.select("property_id", "check_in_date", "check_out_date",
+                          F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("_month"))
+    month_end = F.add_months(F.col("_month"), 1)
+    per_month = months.select(
+        "property_id", "_month",
+        F.datediff(F.least("check_out_date", month_end), F.greatest("check_in_date", "_month")).alias("_nights"))
+    totals = per_month.groupBy("property_id", "_month").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("_nights").cast("long").alias("nights_sold"))
+    days = F.datediff(F.add_months(F.col("_month"), 1), F.col("_month"))
+    capacity_nights = F.when(F.col("capacity") > 0, F.col("capacity").cast("long") * days)
+    return (lodgings.select("property_id", "property_name", "capacity")
+            .join(totals, "property_id")
+            .select("property_id", "property_name", month_text("_month").alias("month"), "stays", "nights_sold",
+                    capacity_nights.alias("capacity_nights"),
+                    percent("nights_sold", capacity_nights).alias("occupancy_pct"))
+            .orderBy("property_id", "month"))

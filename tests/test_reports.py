@@ -11,7 +11,7 @@ REPORTS = [
     "gold_top_customers", "top_customers_top_n", "revenue_at_risk", "cancellation_rate",
     "cancellation_rate_booked_only", "gold_executive_summary", "booking_details", "revenue_by_status",
     "customer_history", "partner_property_revenue_all", "partner_customer_history",
-    "partner_booking_details", "partner_revenue_by_status",
+    "partner_booking_details", "partner_revenue_by_status", "occupancy_by_month",
 ]
 
 
@@ -23,3 +23,29 @@ def test_report_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_tables(spark, odd, name):
     compare(getattr(jobs, name)(spark, odd), odd, name)
+
+
+def test_occupancy_splits_stays_over_months(spark, odd):
+    import datetime as dt
+    from collections import defaultdict
+    from lodgewise.sources.tables import read_table
+    lod = {r.property_id: r for r in read_table(spark, odd, "lodgings").collect()}
+    nights, stays = defaultdict(int), defaultdict(set)
+    for i, b in enumerate(read_table(spark, odd, "bookings").collect()):
+        if b.status != "completed" or b.property_id not in lod or b.check_out_date <= b.check_in_date:
+            continue
+        day = b.check_in_date
+        while day < b.check_out_date:
+            key = (b.property_id, day.strftime("%Y-%m"))
+            nights[key] += 1
+            stays[key].add(i)
+            day += dt.timedelta(days=1)
+    got = {(r.property_id, r.month): r for r in jobs.occupancy_by_month(spark, odd).collect()}
+    assert set(got) == set(nights)
+    for key, r in got.items():
+        assert (r.nights_sold, r.stays) == (nights[key], len(stays[key]))
+    some = next(iter(got.values()))
+    y, m = map(int, some.month.split("-"))
+    days = ((dt.date(y + m // 12, m % 12 + 1, 1)) - dt.date(y, m, 1)).days
+    cap = lod[some.property_id].capacity
+    assert some.capacity_nights == (cap * days if cap and cap > 0 else None)
