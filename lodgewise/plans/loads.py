@@ -2,18 +2,22 @@
 
 Layout under one store folder (on shared storage):
 
-* ``bookings/`` - the fact table, partitioned by ``check_in_month`` (yyyy-MM);
+* ``bookings/`` - the fact table, partitioned by ``check_in_month`` (yyyy-MM) and
+  ``booking_bucket`` (a hash of booking_id; the bucket count, kept in the hidden
+  ``bookings/_layout``, is chosen when the table is written so that a partition
+  holds a few million rows);
 * ``audit/`` - every staged row of every applied batch, partitioned by ``batch_id``;
 * ``load_log/`` - one row per processed batch: outcome and counts (append only);
-* ``published/`` - ids of runs whose bookings months are published;
-* ``runs/<run_id>/bookings`` - the new contents of the months a run rewrites;
+* ``published/`` - ids of runs whose rewritten partitions are published;
+* ``runs/<run_id>/bookings`` - the new contents of the partitions a run rewrites;
 * ``property_kpis/`` - the per-property KPI table, replaced on each refresh;
 * ``quarantine/`` - staged rows held back with their reasons.
 
-A load never rewrites the whole fact table.  A booking's check-in date never
-changes, so a load touches only the months of the rows it updates or
-inserts.  Those months are written first to the run's own folder, the
-batch outcomes are logged (the commit point), and then the months are
+A load never rewrites the whole fact table.  A booking's check-in date and id
+never change, so a load touches only the (month, bucket) partitions of the
+rows it updates or inserts; the date span is fixed while data grows, so the
+buckets keep those partitions small.  They are written first to the run's own folder, the
+batch outcomes are logged (the commit point), and then the partitions are
 published with dynamic partition overwrite.  A run that stops after logging
 is finished on the next run by publishing its folder again; a run that stops
 before logging left the fact table as it was, and its batches are simply
@@ -23,10 +27,12 @@ loaded again (a retried batch replaces its own audit partition).
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import month_text
@@ -36,7 +42,10 @@ from lodgewise.operators.upsert import (apply_to_stored, batch_results, inserted
 from lodgewise.plans import reports
 from lodgewise.schemas import AUDIT_DDL, BOOKINGS
 
-BOOKINGS_TABLE_DDL = BOOKINGS.ddl() + ", check_in_month string"
+BOOKINGS_TABLE_DDL = BOOKINGS.ddl() + ", check_in_month string, booking_bucket int"
+PARTITION_COLUMNS = ("check_in_month", "booking_bucket")
+# Target size of one (month, bucket) partition of the fact table.
+ROWS_PER_PARTITION = 4_000_000
 LOG_DDL = ("run_id string, batch_id string, outcome string, staged bigint, updated bigint, "
            "inserted bigint, loaded_at timestamp")
 KPI_DDL = ("property_id string, property_name string, property_type string, location string, "
@@ -74,8 +83,19 @@ class BookingStore:
         return f"{self.runs}/{run_id}/bookings"
 
     def read_bookings(self) -> DataFrame:
+        """The stored bookings with check_in_month (the bucket is a storage detail)."""
+        return self.read_partitions().drop("booking_bucket")
+
+    def read_partitions(self) -> DataFrame:
         return self.spark.read.schema(BOOKINGS_TABLE_DDL).parquet(self.bookings)
 
+    def buckets(self) -> int:
+        """The fact table's bucket count, fixed when the table was written."""
+        layout = f"{self.bookings}/_layout"
+        if not table_exists(self.spark, layout):
+            return 1
+        return int(self.spark.read.parquet(layout).first()["buckets"])
+
     def read_audit(self) -> DataFrame:
         if not table_exists(self.spark, self.audit):
             return self.spark.createDataFrame([], AUDIT_DDL)
@@ -95,23 +115,44 @@ class BookingStore:
         return self.spark.read.schema(KPI_DDL).parquet(self.kpis)
 
 
-def _month_layout(df: DataFrame) -> DataFrame:
-    """Rows range-partitioned by (month, booking id) and sorted, so each task writes few files
-    and files are ordered by key (row-group statistics then skip on booking_id)."""
-    return (df.repartitionByRange("check_in_month", "booking_id")
-            .sortWithinPartitions("check_in_month", "booking_id"))
+def booking_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("booking_id")), F.lit(buckets)).cast("int")
+
+
+def with_partition_columns(df: DataFrame, buckets: int) -> DataFrame:
+    return (df.withColumn("check_in_month", month_text("check_in_date"))
+            .withColumn("booking_bucket", booking_bucket(buckets)))
 
 
-def write_bookings_table(bookings: DataFrame, path: str) -> None:
-    """Store bookings partitioned by check-in month, replacing whatever was at ``path``."""
-    out = bookings.select(*BOOKINGS.column_names, month_text("check_in_date").alias("check_in_month"))
-    (_month_layout(out).write.mode("overwrite").partitionBy("check_in_month").parquet(path))
+def _partition_layout(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned by (month, bucket, booking id) and sorted, so each task writes few
+    files and files are ordered by key (row-group statistics then skip on booking_id)."""
+    return (df.repartitionByRange(*PARTITION_COLUMNS, "booking_id")
+            .sortWithinPartitions(*PARTITION_COLUMNS, "booking_id"))
 
 
-def _write_months(df: DataFrame, path: str) -> None:
-    (_month_layout(df).write.mode("overwrite")
+def write_bookings_table(bookings: DataFrame, path: str, buckets: int | None = None) -> int:
+    """Store bookings partitioned by check-in month and booking bucket, replacing ``path``.
+
+    Without ``buckets``, one pass over the input counts rows and months and
+    picks enough buckets for about ROWS_PER_PARTITION rows per partition.
+    Returns the bucket count, which is also stored beside the data.
+    """
+    spark = bookings.sparkSession
+    if buckets is None:
+        stats = bookings.agg(F.count(F.lit(1)).alias("rows"),
+                             F.count_distinct(month_text("check_in_date")).alias("months")).first()
+        buckets = max(1, math.ceil(stats["rows"] / (max(1, stats["months"]) * ROWS_PER_PARTITION)))
+    out = with_partition_columns(bookings.select(*BOOKINGS.column_names), buckets)
+    _partition_layout(out).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
+    return buckets
+
+
+def _write_partitions(df: DataFrame, path: str) -> None:
+    (_partition_layout(df).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("check_in_month").parquet(path))
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -124,7 +165,7 @@ def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.da
 
 
 def _finish_pending_runs(store: BookingStore) -> None:
-    """Publish the months of runs that logged their batches but stopped before publishing."""
+    """Publish the partitions of runs that logged their batches but stopped before publishing."""
     spark = store.spark
     if not table_exists(spark, store.log):
         return
@@ -134,7 +175,7 @@ def _finish_pending_runs(store: BookingStore) -> None:
     for run_id in pending:
         folder = store.run_folder(run_id)
         if table_exists(spark, folder):
-            _write_months(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(folder), store.bookings)
+            _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(folder), store.bookings)
         spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(store.published)
 
 
@@ -175,16 +216,21 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     keys, inserted = key_effects(judge, final)
     keys = keys.checkpoint()
     new_rows = inserted_bookings(inserted, keys, stamp).checkpoint()
-    changed_months = (judge.touched.join(keys.select("booking_id"), "booking_id", "left_semi")
-                      .select(month_text("check_in_date").alias("m"))
-                      .union(new_rows.select(month_text("check_in_date").alias("m"))).distinct())
-    months = sorted(r["m"] for r in changed_months.collect())
-
-    if months:
-        current = stored.where(F.col("check_in_month").isin(months)).drop("check_in_month")
-        rewritten = (apply_to_stored(current, keys, stamp).unionByName(new_rows)
-                     .withColumn("check_in_month", month_text("check_in_date")))
-        _write_months(rewritten, store.run_folder(run_id))
+    buckets = store.buckets()
+    part = [month_text("check_in_date").alias("m"), booking_bucket(buckets).alias("b")]
+    changed = (judge.touched.join(keys.select("booking_id"), "booking_id", "left_semi").select(*part)
+               .union(new_rows.select(*part)).distinct())
+    touched_parts: dict[str, list[int]] = {}
+    for r in changed.collect():       # partition names only: bounded by months x buckets
+        touched_parts.setdefault(r["m"], []).append(r["b"])
+
+    if touched_parts:
+        in_touched = reduce(lambda a, b: a | b, [
+            (F.col("check_in_month") == m) & F.col("booking_bucket").isin(sorted(bs))
+            for m, bs in sorted(touched_parts.items())])
+        current = store.read_partitions().where(in_touched).drop(*PARTITION_COLUMNS)
+        rewritten = with_partition_columns(apply_to_stored(current, keys, stamp).unionByName(new_rows), buckets)
+        _write_partitions(rewritten, store.run_folder(run_id))
 
     applied = results.where(F.col("outcome") == "applied").select("batch_id")
     audit = audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp)
@@ -197,8 +243,8 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     if stop_before_publish:
         return results.select("batch_id", "outcome", "staged", "updated", "inserted")
 
-    if months:
-        _write_months(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(run_id)), store.bookings)
+    if touched_parts:
+        _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(run_id)), store.bookings)
     spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(store.published)
     if refresh_kpis:
         refresh_property_kpis(store, lodgings, as_of)
@@ -260,9 +306,9 @@ def merge_partner_bookings(store: BookingStore, normalized: DataFrame,
     one_per_id = insert_if_absent(store.read_bookings(), normalized.select(*BOOKINGS.column_names[:8]),
                                   "booking_id").checkpoint()
     stamp = F.lit(as_of).cast("timestamp")
-    (one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at"),
-                       month_text("check_in_date").alias("check_in_month"))
-     .write.mode("append").partitionBy("check_in_month").parquet(store.bookings))
+    (with_partition_columns(one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at")),
+                            store.buckets())
+     .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store.bookings))
     return one_per_id
 
 

@@ -25,14 +25,15 @@ def _inputs(spark, folder):
     return stored, batches, props, custs
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_incremental_load_matches_one_by_one(spark, which, request):
+@pytest.mark.parametrize("which,buckets", [("sf001", None), ("odd", None), ("sf001", 4)])
+def test_incremental_load_matches_one_by_one(spark, which, buckets, request):
     folder = request.getfixturevalue(which)
     stored, batches, props, custs = _inputs(spark, folder)
     expected, final, _ = bruteforce.load(stored, batches, props, custs)
 
     store = loads.BookingStore(spark, new_work_dir(spark, "test-load"))
-    loads.write_bookings_table(read_table(spark, folder, "bookings"), store.bookings)
+    assert loads.write_bookings_table(read_table(spark, folder, "bookings"), store.bookings, buckets) == (buckets or 1)
+    assert store.buckets() == (buckets or 1)
     staged = with_batch_order(read_table(spark, folder, "booking_updates"), "sent_at")
     loads.load_batches(store, staged, read_table(spark, folder, "lodgings"), read_table(spark, folder, "customers"))
     got = {tuple(r) for r in store.read_log().select("batch_id", "outcome", "staged", "updated", "inserted").collect()}
