@@ -46,24 +46,30 @@ def landing_waves(lines: DataFrame, waves: int) -> DataFrame:
     return lines.join(files.select("file_name", wave.alias("wave")), "file_name")
 
 
-def _stream(spark: SparkSession, landing: str) -> DataFrame:
+def _stream(spark: SparkSession, landing: str, csv_files: bool) -> DataFrame:
+    """New landed lines: from Parquet line files, or from raw CSV files read whole as they land."""
+    if csv_files:
+        return landed.lines_of_files(spark.readStream.text(landing, wholetext=True))
     return spark.readStream.schema(LINES_DDL).parquet(landing)
 
 
 def start_booking_load(spark: SparkSession, store: loads.BookingStore, landing: str, checkpoint: str,
-                       lodgings: DataFrame, customers: DataFrame):
-    """Process every file landed so far (trigger availableNow) and stop; returns the finished query."""
+                       lodgings: DataFrame, customers: DataFrame, csv_files: bool = False):
+    """Process every file landed so far (trigger availableNow) and stop; returns the finished query.
+
+    ``landing`` holds Parquet line files, or raw CSV files when ``csv_files``.
+    """
     def load(batch: DataFrame, epoch_id: int) -> None:
         loads.ingest_files(store, batch, lodgings, customers, run_id=f"epoch-{epoch_id}")
 
-    query = (_stream(spark, landing).writeStream.foreachBatch(load)
+    query = (_stream(spark, landing, csv_files).writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def start_quarantine_load(spark: SparkSession, store: loads.BookingStore, landing: str, checkpoint: str,
-                          lodgings: DataFrame, customers: DataFrame):
+                          lodgings: DataFrame, customers: DataFrame, csv_files: bool = False):
     """Quarantine failing lines and load the rest of each file, for every file landed so far."""
     from lodgewise.operators.changes import with_batch_order
 
@@ -81,7 +87,7 @@ def start_quarantine_load(spark: SparkSession, store: loads.BookingStore, landin
         judged.unpersist()
         batch.unpersist()
 
-    query = (_stream(spark, landing).writeStream.foreachBatch(handle)
+    query = (_stream(spark, landing, csv_files).writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

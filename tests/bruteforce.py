@@ -104,7 +104,7 @@ def load(stored_rows, batches, props, custs):
         else:
             results.append((batch_id, out, len(rows), 0, 0))
     final = [r for rows in stored.values() for r in rows]
-    return results, final, {b: sorted(flags) for b, flags in []}
+    return results, final
 
 
 def validate(stored_rows, batches, props, custs):

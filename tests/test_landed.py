@@ -4,7 +4,6 @@ import datetime as dt
 import re
 from decimal import Decimal, InvalidOperation
 
-import pytest
 
 import bruteforce
 from lodgewise import jobs
@@ -167,7 +166,7 @@ def test_ingest_matches_one_by_one_load(spark, sf001):
     stored = [r.asDict() for r in read_table(spark, sf001, "bookings").collect()]
     props = {r.property_id for r in read_table(spark, sf001, "lodgings").collect()}
     custs = {r.customer_id for r in read_table(spark, sf001, "customers").collect()}
-    expected, final, _ = bruteforce.load(stored, batches, props, custs)
+    expected, final = bruteforce.load(stored, batches, props, custs)
     expected = set(expected) | {(f, "failed", n, 0, 0) for f, n in failed.items()}
 
     store = loads.BookingStore(spark, new_work_dir(spark, "test-ingest"))

@@ -29,7 +29,7 @@ def _inputs(spark, folder):
 def test_incremental_load_matches_one_by_one(spark, which, buckets, request):
     folder = request.getfixturevalue(which)
     stored, batches, props, custs = _inputs(spark, folder)
-    expected, final, _ = bruteforce.load(stored, batches, props, custs)
+    expected, final = bruteforce.load(stored, batches, props, custs)
 
     store = loads.BookingStore(spark, new_work_dir(spark, "test-load"))
     assert loads.write_bookings_table(read_table(spark, folder, "bookings"), store.bookings, buckets) == (buckets or 1)

@@ -72,3 +72,35 @@ def test_stream_quarantine_matches_line_checks(spark, sf0001):
     got = jobs.stream_quarantine(spark, sf0001).collect()
     assert Counter((r.file_name, r.line_no, tuple(r.reasons)) for r in got) == want
     assert all(r.line for r in got)
+
+
+def test_stream_of_csv_files_equals_batch_load_of_them(spark, sf0001, tmp_path):
+    # made-up landed files, written by the test from the landed lines table
+    lines = read_table(spark, sf0001, "landed_lines").collect()
+    files = {}
+    for r in sorted(lines, key=lambda r: (r.file_name, r.line_no)):
+        files.setdefault(r.file_name, []).append(r.line)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = sorted(files)
+    for i, name in enumerate(names[: len(names) // 2]):
+        (landing / f"f{i:03d}.csv").write_text("\n".join(files[name]) + "\n")
+    lodgings, customers = read_table(spark, sf0001, "lodgings"), read_table(spark, sf0001, "customers")
+
+    def fresh_store(purpose):
+        store = loads.BookingStore(spark, new_work_dir(spark, purpose))
+        loads.write_bookings_table(read_table(spark, sf0001, "bookings"), store.bookings)
+        return store
+
+    streamed = fresh_store("test-csv-stream")
+    stream.start_booking_load(spark, streamed, str(landing), f"{streamed.root}/checkpoint", lodgings, customers,
+                              csv_files=True)
+    for i, name in enumerate(names[len(names) // 2:], start=len(names) // 2):
+        (landing / f"f{i:03d}.csv").write_text("\n".join(files[name]) + "\n")
+    stream.start_booking_load(spark, streamed, str(landing), f"{streamed.root}/checkpoint", lodgings, customers,
+                              csv_files=True)
+
+    batch = fresh_store("test-csv-batch")
+    loads.ingest_files(batch, landed.read_landed_files(spark, str(landing)), lodgings, customers)
+    assert _bag(streamed.read_bookings()) == _bag(batch.read_bookings())
+    assert streamed.read_log().count() == len(names)
