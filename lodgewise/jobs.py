@@ -367,3 +367,11 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def occupancy_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.occupancy_by_month(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
+
+
+def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.booking_lead_time(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
+
+
+def loyalty_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.loyalty_revenue(_t(spark, folder, "customers"), _t(spark, folder, "bookings"))

@@ -10,7 +10,7 @@ ascending order) and break ties by the row's key so output is stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import (count_where, exact_mean, exact_mean_of_int, full_name,
@@ -365,3 +365,95 @@ def occupancy_by_month(lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
                     capacity_nights.alias("capacity_nights"),
                     percent("nights_sold", capacity_nights).alias("occupancy_pct"))
             .orderBy("property_id", "month"))
+
+
+def _nearest_rank(values: DataFrame, group: list[str], value: str, count: str, quantiles: dict[str, float]):
+    """Nearest-rank quantiles of ``value`` weighted by ``count`` per ``group``, as aggregate columns.
+
+    ``values`` holds one row per group and distinct value.  The q-quantile is
+    the smallest value whose running count reaches ``ceil(q * total)``.  The
+    running count is a window over the distinct values of one group, so its
+    size is bounded by the value range, not by the number of rows counted.
+    """
+    running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group)
+    ranked = (values.withColumn("_upto", F.sum(count).over(running))
+              .withColumn("_total", F.sum(count).over(whole)))
+    return ranked, [F.min(F.when(F.col("_upto") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value)))
+                    .alias(name) for name, q in quantiles.items()]
+
+
+def booking_lead_time(lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Days from booking to check-in per property type, check-in month and status.
+
+    Completed and cancelled bookings are reported apart; other statuses and
+    rows without both dates are left out.  Property types are compared after
+    trimming and lower-casing, so ``Hotel `` and ``hotel`` are one type; a
+    booking whose property is unknown has no type and is left out.  Besides the
+    count, mean (2 dp, exact), minimum and maximum, the median and the 90th
+    percentile are nearest-rank values, so they are whole days taken from the
+    data.
+
+    Bookings are first counted per property, month, status and lead time with
+    a partial aggregate, so the hot property becomes a bounded number of rows
+    (months x statuses x distinct lead times) before the join with lodgings.
+    """
+    lead = F.datediff("check_in_date", "booking_date")
+    counted = (bookings.where(F.col("status").isin("completed", "cancelled")
+                              & F.col("booking_date").isNotNull() & F.col("check_in_date").isNotNull())
+               .groupBy("property_id", F.trunc("check_in_date", "month").alias("_month"), "status",
+                        lead.alias("lead_days"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    types = lodgings.select("property_id", F.lower(F.trim("property_type")).alias("property_type"))
+    group = ["property_type", "_month", "status"]
+    per_value = (counted.join(types, "property_id")
+                 .groupBy(*group, "lead_days").agg(F.sum("_n").alias("_n")))
+    ranked, quantiles = _nearest_rank(per_value, group, "lead_days", "_n",
+                                      {"median_lead_days": 0.5, "p90_lead_days": 0.9})
+    return (ranked.groupBy(*group)
+            .agg(F.sum("_n").cast("long").alias("bookings"),
+                 F.sum(F.col("lead_days").cast("long") * F.col("_n")).alias("_lead_sum"),
+                 F.min("lead_days").alias("min_lead_days"), *quantiles, F.max("lead_days").alias("max_lead_days"))
+            .select("property_type", month_text("_month").alias("month"), "status", "bookings",
+                    exact_mean_of_int("_lead_sum", "bookings", 2).alias("avg_lead_days"),
+                    "min_lead_days", "median_lead_days", "p90_lead_days", "max_lead_days")
+            .orderBy(F.col("property_type").asc_nulls_last(), "month", "status"))
+
+
+def loyalty_revenue(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Customers, bookings, completed stays and revenue, and cancellation rate per loyalty tier and country.
+
+    Tiers are compared after trimming and lower-casing; countries are kept as
+    stored.  A customer id counts once per distinct (tier, country) it is
+    stored with, so an exact repeat of a customer row counts its bookings once
+    while an id stored with two tiers counts in both.  Customers without
+    bookings count as customers with 0 bookings.  ``cancellation_rate_pct`` is
+    the share of all their bookings that are cancelled (NULL without
+    bookings); ``avg_revenue_per_stay`` is the exact mean of the non-NULL
+    completed revenues.
+
+    Bookings are aggregated per customer id before the join, so the corporate
+    account is one row; the final grouping has few keys and combines map-side.
+    """
+    completed = is_status("status", "completed")
+    per_customer = (bookings.groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("_n"),
+                         count_where(completed).alias("_stays"),
+                         count_where(is_status("status", "cancelled")).alias("_cancelled"),
+                         sum_where(completed, "revenue").alias("_rev"),
+                         count_where(completed & F.col("revenue").isNotNull()).alias("_revenues")))
+    people = customers.select("customer_id", F.lower(F.trim("loyalty_tier")).alias("loyalty_tier"),
+                              "country").distinct()
+    return (people.join(per_customer, "customer_id", "left")
+            .groupBy("loyalty_tier", "country")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_bookings"),
+                 F.coalesce(F.sum("_stays"), F.lit(0)).cast("long").alias("completed_stays"),
+                 F.coalesce(F.sum("_rev"), F.lit(0)).cast(REVENUE_SUM).alias("completed_revenue"),
+                 F.coalesce(F.sum("_revenues"), F.lit(0)).alias("_revenues"),
+                 F.coalesce(F.sum("_cancelled"), F.lit(0)).cast("long").alias("cancelled"))
+            .select("loyalty_tier", "country", "customers", "total_bookings", "completed_stays",
+                    "completed_revenue", exact_mean("completed_revenue", "_revenues", 2).alias("avg_revenue_per_stay"),
+                    "cancelled", percent("cancelled", "total_bookings").alias("cancellation_rate_pct"))
+            .orderBy(F.col("completed_revenue").desc(), F.col("loyalty_tier").asc_nulls_last(),
+                     F.col("country").asc_nulls_last()))

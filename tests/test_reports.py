@@ -11,7 +11,8 @@ REPORTS = [
     "gold_top_customers", "top_customers_top_n", "revenue_at_risk", "cancellation_rate",
     "cancellation_rate_booked_only", "gold_executive_summary", "booking_details", "revenue_by_status",
     "customer_history", "partner_property_revenue_all", "partner_customer_history",
-    "partner_booking_details", "partner_revenue_by_status", "occupancy_by_month",
+    "partner_booking_details", "partner_revenue_by_status", "occupancy_by_month", "booking_lead_time",
+    "loyalty_revenue",
 ]
 
 
