@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.operators import changes, quality
-from lodgewise.plans import catalog, loads, reports
+from lodgewise.plans import catalog, feeds, loads, reports
 from lodgewise.session import new_work_dir
 from lodgewise.sources import landed, partner
 from lodgewise.sources.tables import read_table
@@ -375,3 +375,7 @@ def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def loyalty_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.loyalty_revenue(_t(spark, folder, "customers"), _t(spark, folder, "bookings"))
+
+
+def late_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.late_batches(_t(spark, folder, "booking_updates"))
