@@ -50,3 +50,40 @@ def test_occupancy_splits_stays_over_months(spark, odd):
     days = ((dt.date(y + m // 12, m % 12 + 1, 1)) - dt.date(y, m, 1)).days
     cap = lod[some.property_id].capacity
     assert some.capacity_nights == (cap * days if cap and cap > 0 else None)
+
+
+def test_top_customers_view_ranks_like_the_report(spark, odd):
+    from collections import Counter
+    jobs.publish_gold_views(spark, odd)
+    view = spark.table("gold.vw_top_customers")
+    report = jobs.gold_top_customers(spark, odd)
+    assert view.columns == report.columns
+    rows = [tuple(r) for r in view.collect()]
+    assert Counter(rows) == Counter(tuple(r) for r in report.collect())
+    spends = [r[5] for r in rows]
+    assert any(s is None for s in spends)
+    for r in rows:
+        larger = sum(1 for s in spends if r[5] is not None and (s is None or s > r[5]))
+        assert r[6] == 1 + larger
+
+
+def test_spend_bands_keep_the_order_of_spends(spark):
+    from decimal import Decimal
+    from lodgewise.plans.catalog import GOLD_VIEWS
+    # made-up spends around powers of ten, signs, ties and a NULL, one customer each
+    values = ["999.99", "1000.00", "1000.01", "999.99", "-999.99", "-1000.00", "-1000.01", "0.00", "-0.50",
+              "0.49", "99999999999999999999.99", "-99999999999999999999.99", "12345.67", "12399.99",
+              "12400.00", "-12400.00", "-12399.99", "100", "99.99", None]
+    customers = [(f"C{i}", "A", "B", "gold", "FR") for i in range(len(values))]
+    bookings = [(f"C{i}", "completed", None if v is None else Decimal(v)) for i, v in enumerate(values)]
+    spark.createDataFrame(customers, "customer_id string, first_name string, last_name string, "
+                                     "loyalty_tier string, country string").createOrReplaceTempView("band_customers")
+    spark.createDataFrame(bookings, "customer_id string, status string, revenue decimal(22,2)"
+                          ).createOrReplaceTempView("band_bookings")
+    sql = (GOLD_VIEWS["vw_top_customers"][1].replace("silver.customers", "band_customers")
+           .replace("silver.bookings", "band_bookings"))
+    got = {r.customer_id: r.spend_rank for r in spark.sql(sql).collect()}
+    spends = [None if v is None else Decimal(v) for v in values]
+    for i, v in enumerate(spends):
+        larger = sum(1 for s in spends if v is not None and (s is None or s > v))
+        assert got[f"C{i}"] == 1 + larger, (values[i], got[f"C{i}"])
