@@ -1,4 +1,4 @@
-"""A one-batch-at-a-time reference for the incremental load, in plain Python.
+"""A one-batch-at-a-time model of the incremental load, in plain Python.
 
 It applies the load rules literally, batch by batch, to small tables held in
 memory, so the distributed load can be checked against it.

@@ -1,4 +1,4 @@
-"""Change-batch views, stored tables and views against DuckDB SQL or plain-Python references."""
+"""Change-batch views, stored tables and views against DuckDB SQL or plain-Python models."""
 
 from collections import Counter
 

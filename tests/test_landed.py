@@ -1,4 +1,4 @@
-"""Landed CSV lines: parsing, typing, file-level quality and loading, against plain-Python references."""
+"""Landed CSV lines: parsing, typing, file-level quality and loading, against plain-Python models."""
 
 import datetime as dt
 import re
@@ -15,7 +15,7 @@ from lodgewise.sources.tables import read_table
 COLS = bruteforce.COLS
 
 
-def ref_fields(line):
+def py_fields(line):
     """Character-by-character CSV split: quoted fields may hold commas and doubled quotes."""
     if line.endswith("\r"):
         line = line[:-1]
@@ -47,7 +47,7 @@ def ref_fields(line):
             return out
 
 
-def ref_date(t):
+def py_date(t):
     if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
         return None
     try:
@@ -56,7 +56,7 @@ def ref_date(t):
         return None
 
 
-def ref_revenue(t):
+def py_revenue(t):
     if t is None or not re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", t):
         return None
     try:
@@ -66,10 +66,10 @@ def ref_revenue(t):
     return v if abs(v) < Decimal("1e10") else None
 
 
-def ref_row(line):
-    f = ref_fields(line)
+def py_row(line):
+    f = py_fields(line)
     raw = [f[i] if i < len(f) else None for i in range(8)]
-    typed = raw[:3] + [ref_date(raw[3]), ref_date(raw[4]), ref_date(raw[5]), raw[6], ref_revenue(raw[7])]
+    typed = raw[:3] + [py_date(raw[3]), py_date(raw[4]), py_date(raw[5]), raw[6], py_revenue(raw[7])]
     errors = (["fields"] if len(f) != 8 else []) + [
         COLS[i] for i in (3, 4, 5, 7) if raw[i] is not None and typed[i] is None]
     return raw, len(f), typed, errors
@@ -97,12 +97,12 @@ def _lines_df(spark, lines):
     return spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no int, line string")
 
 
-def test_odd_lines_parse_and_type_like_the_reference(spark):
+def test_odd_lines_parse_and_type_like_a_python_parser(spark):
     lines = _lines_df(spark, ODD_LINES)
     raw = {r.line_no: r for r in landed.read_booking_lines(lines).collect()}
     typed = {r.line_no: r for r in landed.cast_booking_rows(landed.read_booking_lines(lines)).collect()}
     for i, line in enumerate(ODD_LINES):
-        want_raw, count, want_typed, want_errors = ref_row(line)
+        want_raw, count, want_typed, want_errors = py_row(line)
         got = raw[i + 2]
         assert [got[c] for c in COLS] == want_raw, line
         assert got.field_count == count and got.malformed == (count != 8)
@@ -112,14 +112,14 @@ def test_odd_lines_parse_and_type_like_the_reference(spark):
     assert typed[4].cast_errors == ["check_in_date", "revenue"]
 
 
-def test_landed_table_parses_like_the_reference(spark, sf001):
+def test_landed_table_parses_like_a_python_parser(spark, sf001):
     lines = read_table(spark, sf001, "landed_lines")
     got = {(r.file_name, r.line_no): r for r in jobs.cast_booking_rows(spark, sf001).collect()}
     raw = {(r.file_name, r.line_no): r for r in jobs.read_booking_files(spark, sf001).collect()}
     data = [r for r in lines.collect() if r.line_no > 1]
     assert len(got) == len(data)
     for r in data:
-        want_raw, count, want_typed, want_errors = ref_row(r.line)
+        want_raw, count, want_typed, want_errors = py_row(r.line)
         key = (r.file_name, r.line_no)
         assert [raw[key][c] for c in COLS] == want_raw
         assert [got[key][c] for c in COLS] == want_typed
@@ -135,7 +135,7 @@ def test_quality_report_counts(spark):
     assert rep["booking_id"].header_name == "booking_id" and rep["booking_id"].header_matches
     assert rep["check_in_date"].header_name == "check_in" and not rep["check_in_date"].header_matches
     assert all(r.extra_columns == 1 for r in rep.values())
-    parsed = [ref_row(line) for line in ODD_LINES]
+    parsed = [py_row(line) for line in ODD_LINES]
     for i, c in enumerate(COLS):
         assert rep[c].null_count == sum(p[0][i] is None for p in parsed), c
         assert rep[c].cast_failures == sum(p[0][i] is not None and p[2][i] is None for p in parsed), c
@@ -156,7 +156,7 @@ def test_ingest_matches_one_by_one_load(spark, sf001):
         for r in sorted(files[f]["lines"], key=lambda x: x.line_no):
             if r.line_no == 1:
                 continue
-            _, _, typed, errors = ref_row(r.line)
+            _, _, typed, errors = py_row(r.line)
             bad = bad or bool(errors)
             rows.append(dict(zip(COLS, typed)))
         if bad:

@@ -1,4 +1,4 @@
-"""The distributed load against a one-batch-at-a-time reference, on real and odd tables."""
+"""The distributed load against a one-batch-at-a-time Python model, on real and odd tables."""
 
 from collections import Counter
 
@@ -53,7 +53,7 @@ def test_incremental_load_matches_one_by_one(spark, which, buckets, request):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_validate_batches_matches_reference(spark, which, request):
+def test_validate_batches_matches_one_by_one(spark, which, request):
     folder = request.getfixturevalue(which)
     stored, batches, props, custs = _inputs(spark, folder)
     expected = {(b, o, tuple(r)) for b, o, r in bruteforce.validate(stored, batches, props, custs)}
