@@ -379,3 +379,7 @@ def loyalty_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_batches(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.late_batches(_t(spark, folder, "booking_updates"))
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.load_history(_t(spark, folder, "load_audit"))

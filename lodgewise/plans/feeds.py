@@ -1,9 +1,10 @@
-"""Health of the change feed: batches sent out of order and batches sent twice.
+"""Health of the change feed and of the load history: batches out of order and batches repeated.
 
 A change batch is all rows of one ``batch_id``; loads apply batches in
 order of sending, so a batch sent after a batch with a higher id, or the same
-rows sent again under a new id, change what a load does.  This report counts
-both per day of sending.
+rows sent again under a new id, change what a load does.  One report counts
+both per day of sending; another counts loads that repeated an earlier load,
+per month of loading.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgewise.functions.columns import month_text
 from lodgewise.operators.ordering import min_of_later
 
 # The columns a batch carries besides its id and sending time.
@@ -18,11 +20,25 @@ CONTENT = ("booking_id", "property_id", "customer_id", "booking_date", "check_in
            "status", "revenue")
 
 
-def _row_hashes(updates: DataFrame) -> DataFrame:
-    """Two independent hashes of a row's content; NULL flags keep a NULL apart from a missing column."""
+def _row_hashes(rows: DataFrame, at: str) -> DataFrame:
+    """batch_id, the batch time ``at`` as ``_at``, the content and two independent hashes of it.
+
+    NULL flags are hashed too, so a NULL is kept apart from a value moved
+    into the next column.  Rows without a batch id belong to no batch and are
+    left out.
+    """
     parts = [c for name in CONTENT for c in (F.col(name), F.col(name).isNull())]
-    return updates.select("batch_id", "sent_at", *CONTENT,
-                          F.xxhash64(*parts).alias("_h1"), F.hash(*reversed(parts)).alias("_h2"))
+    return rows.where(F.col("batch_id").isNotNull()).select(
+        "batch_id", F.col(at).alias("_at"), *CONTENT,
+        F.xxhash64(*parts).alias("_h1"), F.hash(*reversed(parts)).alias("_h2"))
+
+
+def _batches(rows: DataFrame) -> DataFrame:
+    """One row per batch: its earliest time, row count and content fingerprint (order-free hash sums)."""
+    return (rows.groupBy("batch_id")
+            .agg(F.min("_at").alias("_at"), F.count(F.lit(1)).alias("_rows"),
+                 F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_fp1"),
+                 F.sum(F.col("_h2").cast("long")).alias("_fp2")))
 
 
 def resent_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -30,12 +46,12 @@ def resent_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
 
     ``rows`` carries the row hashes; ``batches`` has one row per batch with its
     row count, content fingerprint (sums of the row hashes, which ignore row
-    order) and sending time.  Batches sharing a fingerprint are grouped; the
+    order) and time ``_at``.  Batches sharing a fingerprint are grouped; the
     first sent is the original and each other one is a candidate.  A
     candidate is confirmed by comparing its rows with the original's exactly
     (per distinct row, equal counts), so a hash collision never marks a batch.
     """
-    first = Window.partitionBy("_rows", "_fp1", "_fp2").orderBy("sent_at", "batch_id")
+    first = Window.partitionBy("_rows", "_fp1", "_fp2").orderBy("_at", "batch_id")
     candidates = (batches.withColumn("_original", F.first("batch_id").over(first))
                   .where(F.col("_original") != F.col("batch_id"))
                   .select("batch_id", "_original"))
@@ -75,17 +91,13 @@ def late_batches(updates: DataFrame) -> DataFrame:
     an original and its re-send late.  Rows without a batch id belong to no
     batch and are left out.
     """
-    rows = _row_hashes(updates.where(F.col("batch_id").isNotNull()))
-    batches = (rows.groupBy("batch_id")
-               .agg(F.min("sent_at").alias("sent_at"), F.count(F.lit(1)).alias("_rows"),
-                    F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_fp1"),
-                    F.sum(F.col("_h2").cast("long")).alias("_fp2"))
-               .withColumn("_sent_us", F.unix_micros("sent_at")))
+    rows = _row_hashes(updates, "sent_at")
+    batches = _batches(rows).withColumn("_sent_us", F.unix_micros("_at"))
     marked = (batches.join(resent_batches(rows, batches), "batch_id", "left")
               .withColumn("_resent", F.coalesce("resent", F.lit(False)))
               .withColumn("_witness_us", F.when(~F.col("_resent"), F.col("_sent_us"))))
     ordered = min_of_later(marked, "batch_id", "_witness_us", "_later_sent_us")
-    flagged = ordered.select(F.to_date("sent_at").alias("sent_day"), "_rows", "_resent",
+    flagged = ordered.select(F.to_date("_at").alias("sent_day"), "_rows", "_resent",
                              F.coalesce(F.col("_later_sent_us") < F.col("_sent_us"), F.lit(False)).alias("_late"))
     report = (flagged.groupBy("sent_day")
               .agg(F.count(F.lit(1)).alias("batches"), F.sum("_rows").cast("long").alias("rows"),
@@ -97,3 +109,29 @@ def late_batches(updates: DataFrame) -> DataFrame:
                    .alias("resent_rows"))
               .orderBy("sent_day"))
     return report
+
+
+def load_history(audit: DataFrame) -> DataFrame:
+    """Per month of loading: loads, rows, distinct bookings, and loads that repeated an earlier load.
+
+    ``audit`` holds every staged row of past loads with its ``batch_id`` and
+    ``loaded_at``.  A load is repeated when an earlier load (or one at the
+    same time with a lower id) staged exactly the same rows, repeats
+    included, under another id.  ``bookings`` counts the distinct non-NULL
+    booking ids staged in the month.
+    """
+    rows = _row_hashes(audit, "loaded_at")
+    batches = _batches(rows)
+    month = month_text("_at")
+    per_load = (batches.join(resent_batches(rows, batches), "batch_id", "left")
+                .groupBy(month.alias("load_month"))
+                .agg(F.count(F.lit(1)).alias("loads"), F.sum("_rows").cast("long").alias("rows"),
+                     F.count(F.when(F.col("resent"), 1)).alias("repeated_loads"),
+                     F.coalesce(F.sum(F.when(F.col("resent"), F.col("_rows"))), F.lit(0)).cast("long")
+                     .alias("repeated_rows")))
+    bookings = (rows.where(F.col("booking_id").isNotNull())
+                .groupBy(month.alias("load_month")).agg(F.count_distinct("booking_id").alias("bookings")))
+    return (per_load.join(bookings, "load_month", "left")
+            .select("load_month", "loads", "rows", F.coalesce("bookings", F.lit(0)).alias("bookings"),
+                    "repeated_loads", "repeated_rows")
+            .orderBy("load_month"))
