@@ -164,11 +164,14 @@ def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.da
     return store.read_kpis()
 
 
-def _finish_pending_runs(store: BookingStore) -> None:
-    """Publish the partitions of runs that logged their batches but stopped before publishing."""
+def _finish_pending_runs(store: BookingStore) -> int:
+    """Publish the partitions of runs that logged their batches but stopped before publishing.
+
+    Returns how many runs it published.
+    """
     spark = store.spark
     if not table_exists(spark, store.log):
-        return
+        return 0
     pending = [r["run_id"] for r in
                store.read_log().select("run_id").distinct()
                .join(store.read_published(), "run_id", "left_anti").collect()]
@@ -177,6 +180,7 @@ def _finish_pending_runs(store: BookingStore) -> None:
         if table_exists(spark, folder):
             _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(folder), store.bookings)
         spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(store.published)
+    return len(pending)
 
 
 def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, customers: DataFrame,
@@ -197,17 +201,25 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     as_of = as_of or now_utc()
     run_id = run_id or uuid.uuid4().hex
     stamp = F.lit(as_of).cast("timestamp")
-    _finish_pending_runs(store)
+    finished = _finish_pending_runs(store)
 
     done = store.read_log().select("batch_id").distinct()
     staged = staged.join(done, "batch_id", "left_anti")
+    if pre_failed is not None:
+        pre_failed = pre_failed.join(done, "batch_id", "left_anti")
+    if staged.isEmpty() and (pre_failed is None or pre_failed.isEmpty()):
+        # Every batch is logged already (a rerun or a restart): nothing to judge or write.
+        if refresh_kpis and (finished or not table_exists(spark, store.kpis)):
+            refresh_property_kpis(store, lodgings, as_of)
+        return spark.createDataFrame([], "batch_id string, outcome string, staged bigint, updated bigint, "
+                                         "inserted bigint")
     stored = store.read_bookings()
 
     judge = BatchJudge(staged, stored.drop("check_in_month"), lodgings, customers)
     final = resolve(judge)
     results = batch_results(final).drop(ORDER)
     if pre_failed is not None:
-        failed = (pre_failed.join(done, "batch_id", "left_anti")
+        failed = (pre_failed
                   .select("batch_id", F.lit("failed").alias("outcome"), F.col("staged").cast("long"),
                           F.lit(0).cast("long").alias("updated"), F.lit(0).cast("long").alias("inserted")))
         results = results.unionByName(failed)

@@ -54,3 +54,29 @@ def test_sample_load_then_replay_under_new_id(spark):
     assert b012.updated_at == seed.STAMP
     kpis = {r.property_id: (r.completed_bookings, r.total_revenue) for r in store.read_kpis().collect()}
     assert kpis["P001"] == (4, Decimal("5080.00"))
+
+
+def test_rerun_of_logged_batches_changes_nothing_and_finishes_a_stopped_run(spark):
+    store = loads.BookingStore(spark, new_work_dir(spark, "seed-rerun"))
+    loads.write_bookings_table(seed.bookings(spark), store.bookings)
+    lod, cust = seed.lodgings(spark), seed.customers(spark)
+    b1 = with_batch_order(seed.batch(spark, "b1", dt.datetime(2024, 4, 3)), "sent_at")
+
+    # a run that logs its batch and stops before publishing leaves the stored table as it was
+    stopped = loads.load_batches(store, b1, lod, cust, stop_before_publish=True).collect()
+    assert [(r.outcome, r.staged, r.updated, r.inserted) for r in stopped] == [("applied", 4, 1, 2)]
+    assert store.read_bookings().count() == 14
+
+    # the same batch again: already logged, so nothing is judged, but the stopped run is published
+    rerun = loads.load_batches(store, b1, lod, cust).collect()
+    assert rerun == []
+    assert store.read_bookings().count() == 16
+    assert store.read_log().count() == 1
+    assert store.read_audit().count() == 4
+    kpis = {r.property_id: (r.completed_bookings, r.total_revenue) for r in store.read_kpis().collect()}
+    assert kpis["P001"] == (4, Decimal("5080.00"))
+
+    before = sorted(map(tuple, store.read_bookings().collect()), key=repr)
+    assert loads.load_batches(store, b1, lod, cust).collect() == []
+    assert sorted(map(tuple, store.read_bookings().collect()), key=repr) == before
+    assert store.read_log().count() == 1
