@@ -383,3 +383,7 @@ def late_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.load_history(_t(spark, folder, "load_audit"))
+
+
+def repeat_guests(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_guests(_t(spark, folder, "customers"), _t(spark, folder, "bookings"))

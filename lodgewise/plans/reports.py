@@ -457,3 +457,38 @@ def loyalty_revenue(customers: DataFrame, bookings: DataFrame) -> DataFrame:
                     "cancelled", percent("cancelled", "total_bookings").alias("cancellation_rate_pct"))
             .orderBy(F.col("completed_revenue").desc(), F.col("loyalty_tier").asc_nulls_last(),
                      F.col("country").asc_nulls_last()))
+
+
+def repeat_guests(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Guests who came back, per loyalty tier.
+
+    A guest is a customer id with a completed stay that has a check-in date.
+    ``returning_guests`` have two or more such stays; ``returned_within_year``
+    have two whose check-ins are at most 365 days apart (two on one day
+    count).  Shares are percentages of ``guests`` (2 dp).  Tiers are compared
+    after trimming and lower-casing, and an id counts once per distinct tier
+    it is stored with; ids matching no customer are left out.
+
+    Stays are first counted per guest and check-in day (a partial
+    aggregate), so the window that finds the gap to the previous stay holds at
+    most one row per day of the date span for any guest, the corporate
+    account included.
+    """
+    days = (_completed(bookings)
+            .where(F.col("customer_id").isNotNull() & F.col("check_in_date").isNotNull())
+            .groupBy("customer_id", "check_in_date").agg(F.count(F.lit(1)).alias("_n")))
+    previous = F.lag("check_in_date").over(Window.partitionBy("customer_id").orderBy("check_in_date"))
+    gaps = days.withColumn("_gap", F.datediff("check_in_date", previous))
+    per_guest = gaps.groupBy("customer_id").agg(
+        F.sum("_n").alias("_stays"),
+        F.bool_or((F.col("_n") >= 2) | F.coalesce(F.col("_gap") <= 365, F.lit(False))).alias("_within"))
+    tiers = customers.select("customer_id", F.lower(F.trim("loyalty_tier")).alias("loyalty_tier")).distinct()
+    return (tiers.join(per_guest, "customer_id")
+            .groupBy("loyalty_tier")
+            .agg(F.count(F.lit(1)).alias("guests"),
+                 count_where(F.col("_stays") >= 2).alias("returning_guests"),
+                 count_where(F.col("_within")).alias("returned_within_year"))
+            .select("loyalty_tier", "guests", "returning_guests", "returned_within_year",
+                    percent("returning_guests", "guests").alias("returning_pct"),
+                    percent("returned_within_year", "guests").alias("within_year_pct"))
+            .orderBy(F.col("loyalty_tier").asc_nulls_last()))

@@ -12,7 +12,7 @@ REPORTS = [
     "cancellation_rate_booked_only", "gold_executive_summary", "booking_details", "revenue_by_status",
     "customer_history", "partner_property_revenue_all", "partner_customer_history",
     "partner_booking_details", "partner_revenue_by_status", "occupancy_by_month", "booking_lead_time",
-    "loyalty_revenue", "late_batches", "load_history",
+    "loyalty_revenue", "repeat_guests", "late_batches", "load_history",
 ]
 
 
