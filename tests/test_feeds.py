@@ -44,3 +44,11 @@ def test_resent_needs_the_same_rows_repeats_included(spark):
     assert (day.resent_batches, day.resent_rows) == (1, 2)
     # A-01 is not late: A-05 was sent after it.  A-02, A-03 and A-04 were sent after A-05.
     assert (day.late_batches, day.late_rows) == (3, 2 + 3 + 2)
+
+
+def test_min_of_later_with_one_range_and_no_values(spark):
+    df = spark.createDataFrame([("a", None), ("b", None), ("c", 5)], "k string, v long")
+    got = {r.k: r.later for r in min_of_later(df, "k", "v", "later", ranges=1).collect()}
+    assert got == {"a": 5, "b": 5, "c": None}
+    empty = spark.createDataFrame([("a", None), ("b", None)], "k string, v long")
+    assert {r.later for r in min_of_later(empty, "k", "v", "later", ranges=4).collect()} == {None}

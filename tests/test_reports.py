@@ -87,3 +87,25 @@ def test_spend_bands_keep_the_order_of_spends(spark):
     for i, v in enumerate(spends):
         larger = sum(1 for s in spends if v is not None and (s is None or s > v))
         assert got[f"C{i}"] == 1 + larger, (values[i], got[f"C{i}"])
+
+
+def test_lead_time_percentiles_are_nearest_rank(spark, odd):
+    import math
+    from collections import defaultdict
+    from lodgewise.sources.tables import read_table
+    types = {r.property_id: (r.property_type or "").strip().lower() if r.property_type is not None else None
+             for r in read_table(spark, odd, "lodgings").collect()}
+    leads = defaultdict(list)
+    for b in read_table(spark, odd, "bookings").collect():
+        if (b.status in ("completed", "cancelled") and b.property_id in types and b.booking_date
+                and b.check_in_date):
+            key = (types[b.property_id], b.check_in_date.strftime("%Y-%m"), b.status)
+            leads[key].append((b.check_in_date - b.booking_date).days)
+    got = {(r.property_type, r.month, r.status): r for r in jobs.booking_lead_time(spark, odd).collect()}
+    assert set(got) == set(leads)
+    for key, values in leads.items():
+        values.sort()
+        r = got[key]
+        rank = lambda q: values[math.ceil(q * len(values)) - 1]
+        assert (r.bookings, r.min_lead_days, r.max_lead_days) == (len(values), values[0], values[-1])
+        assert (r.median_lead_days, r.p90_lead_days) == (rank(0.5), rank(0.9)), key
