@@ -6,14 +6,16 @@ those are indexed.  Relations between sets then save most comparisons:
 * equal sets are one set;
 * in each index list every set is first compared with the list's leader, and sets
   that are linked through it have their answer: they are not compared again;
-* lists that one group fills are skipped, and the others are compared in blocks
-  by parity bitmaps, whose distance is a lower bound of the sets' difference.
+* lists that one group fills are skipped, and the others are compared across
+  groups, in blocks, by parity bitmaps, whose distance is a lower bound of the
+  sets' difference: first with one partner each, then in full.
 
 What passes is compared shingle by shingle, so no link is lost and none is wrong.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,7 +90,6 @@ def _scan(key_type: str, words: int) -> tuple:
 
 
 def hash_set(shingles: np.ndarray) -> bytes:
-    import hashlib
     return hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
 
 
@@ -190,21 +191,8 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     first = verified(lists.where(F.col("leader") < F.col("set_id"))
                      .select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct())
-    groups = stored(components(first), "groups")
-
-    # lists that hold several groups besides the leader: compare across the groups
-    labelled = (lists.where(F.col("leader") < F.col("set_id")).distinct()
-                .join(sets.select("set_id", "rep"), "set_id").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-                .select("token", "set_id", F.coalesce("component", "rep").alias("group")))
-    mixed = (labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-             .where(F.col("low") < F.col("high")).select("token", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
-        F.least(p, F.col("part")).alias("low"), F.greatest(p, F.col("part")).alias("high")))
-    dealt = (labelled.join(mixed, "token").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-             .select("token", "set_id", "group", "part", F.explode(others).alias("pair"))
-             .select("token", "set_id", "group", "part", "pair.low", "pair.high").join(sets.select("set_id", "n", "bits"), "set_id"))
-
-    def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+    def across(batches: Iterator[pd.DataFrame], nearest: bool) -> Iterator[pd.DataFrame]:
         for rows, cuts in whole_groups(batches, ["token", "low", "high"]):
             low, high, part, names, n = (rows[c].to_numpy() for c in ("low", "high", "part", "set_id", "n"))
             n, groups, bits = n.astype(np.int64), pd.factorize(rows["group"])[0], rows["bits"].to_list()
@@ -219,16 +207,37 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
                         if part[i] != low[i]:
                             continue
                         other = (part[at] == high[i]) & (groups[at] != groups[i])
-                        if low[i] == high[i]:
+                        if low[i] == high[i] and not nearest:
                             other[:x + 1] = False
                         y = np.flatnonzero(other)
                         y = y[_may_link(folded[x], n[i], folded[y], n[at[y]], percent)]
+                        if nearest:
+                            y = y[np.argsort(names[at[y]])[:1]]
                         found += [(names[i], names[at[k]]) for k in y]
             yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    block = ["token", "low", "high"]
-    rest = verified(dealt.repartition(*block).sortWithinPartitions(*block).mapInPandas(across, "a long, b long").distinct())
-    joined = components(first.unionByName(rest))
+    def between(links: DataFrame, nearest: bool) -> DataFrame:
+        """Links across the groups that one index list still holds; of each set only the smallest if ``nearest``."""
+        groups = components(links)
+        labelled = (lists.where(F.col("leader") < F.col("set_id")).distinct()
+                    .join(sets.select("set_id", "rep"), "set_id").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+                    .select("token", "set_id", F.coalesce("component", "rep").alias("group")))
+        mixed = (labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+                 .where(F.col("low") < F.col("high")).select("token", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
+        others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
+            F.least(p, F.col("part")).alias("low"), F.greatest(p, F.col("part")).alias("high")))
+        dealt = (labelled.join(mixed, "token").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+                 .select("token", "set_id", "group", "part", F.explode(others).alias("pair"))
+                 .select("token", "set_id", "group", "part", "pair.low", "pair.high")
+                 .join(sets.select("set_id", "n", "bits"), "set_id"))
+        block = ["token", "low", "high"]
+        return verified(dealt.repartition(*block).sortWithinPartitions(*block)
+                        .mapInPandas(lambda batches: across(batches, nearest), "a long, b long")
+                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    # one link to each similar group joins most of what the leaders left apart; what then passes is compared in full
+    second = first.unionByName(between(first, nearest=True))
+    joined = components(second.unionByName(between(second, nearest=False)))
     named = sets.select("set_id", "rep").join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))
     return members.join(named, "set_id", "left").select(
