@@ -6,6 +6,8 @@ All arithmetic stays in exact decimals: means are ``sum / count`` rounded once
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -110,12 +112,17 @@ def reasons(*flags: tuple[Column, str]) -> Column:
 def bucket_index(value: Column, cuts: list[float], strict: bool = False) -> Column:
     """How many cut points lie at or below ``value`` (below it when ``strict``): 0..len(cuts).
 
-    A monotone bucket number for range splits, as a plain sum of comparisons.
+    A monotone bucket number for range splits.  Every few cuts one is compared
+    first, then those that follow it, so thousands of cuts cost little per row.
+    A missing value is in the first bucket.
     """
-    if not cuts:
+    ordered = sorted(cuts)
+    if not ordered:
         return F.lit(0)
-    terms = [F.when(F.lit(c) < value if strict else F.lit(c) <= value, 1).otherwise(0) for c in cuts]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+
+    def passed(some: Column) -> Column:
+        return F.size(F.filter(some, lambda cut: cut < value if strict else cut <= value))
+
+    step = math.isqrt(len(ordered)) + 1
+    before = F.greatest(passed(F.array(*map(F.lit, ordered[::step]))) - 1, F.lit(0)) * step
+    return before + passed(F.slice(F.array(*map(F.lit, ordered)), before + 1, F.lit(step)))

@@ -284,14 +284,14 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_property_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    store = _new_store(spark, folder, "property-kpis")
-    return loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc())
+    store = loads.BookingStore(spark, new_work_dir(spark, "property-kpis"))
+    return loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc(), _t(spark, folder, "bookings"))
 
 
 def property_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored KPI table, then report from it alone."""
-    store = _new_store(spark, folder, "dashboard")
-    loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc())
+    store = loads.BookingStore(spark, new_work_dir(spark, "dashboard"))
+    loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc(), _t(spark, folder, "bookings"))
     return reports.property_dashboard(store.read_kpis())
 
 

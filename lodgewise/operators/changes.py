@@ -367,11 +367,13 @@ def audit_rows(staged: DataFrame, loaded_at: Column) -> DataFrame:
     return staged.select(*BATCH_COLUMNS, loaded_at.cast("timestamp").alias("loaded_at"), "batch_id")
 
 
-def quarantine_reasons(staged: DataFrame, lodgings: DataFrame, customers: DataFrame) -> DataFrame:
-    """Staged rows with ``reasons`` (sorted) they would be held back for, and ``accepted`` when none."""
+def quarantine_reasons(staged: DataFrame, lodgings: DataFrame, customers: DataFrame,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows, with any ``keep`` columns, the sorted ``reasons`` to hold them back, and ``accepted`` when none."""
     props = _known_ids(lodgings, "property_id", "_pid").withColumn("_pk", F.lit(True))
     custs = _known_ids(customers, "customer_id", "_cid").withColumn("_ck", F.lit(True))
-    w = Window.partitionBy("batch_id", "booking_id")
+    # rows without a key never conflict; their other columns spread them over tasks
+    w = Window.partitionBy("batch_id", "booking_id", F.when(F.col("booking_id").isNull(), F.xxhash64(*(staged[c] for c in BATCH_COLUMNS))))
     v = F.struct("status", "revenue")
     rows = (staged.join(props, staged["property_id"] == props["_pid"], "left")
             .join(custs, staged["customer_id"] == custs["_cid"], "left")
@@ -383,5 +385,5 @@ def quarantine_reasons(staged: DataFrame, lodgings: DataFrame, customers: DataFr
              + [(F.col("property_id").isNotNull() & F.col("_pk").isNull(), "reference:property_id"),
                 (F.col("customer_id").isNotNull() & F.col("_ck").isNull(), "reference:customer_id"),
                 (F.col("_conflict"), "conflict")])
-    out = rows.select("batch_id", *BATCH_COLUMNS, reasons(*flags).alias("reasons"))
+    out = rows.select("batch_id", *BATCH_COLUMNS, *keep, reasons(*flags).alias("reasons"))
     return out.withColumn("accepted", F.size("reasons") == 0)

@@ -20,13 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _range_of(key: Column, cuts: list) -> Column:
-    """Index of the range holding ``key``: how many cut points above the first lie at or below it."""
-    total = F.lit(0)
-    for c in cuts[1:]:
-        total = total + F.when(F.lit(c) <= key, 1).otherwise(0)
-    return total
+from lodgewise.functions.columns import bucket_index
 
 
 def min_of_later(df: DataFrame, key: str, value: str, out: str, ranges: int | None = None) -> DataFrame:
@@ -38,7 +32,7 @@ def min_of_later(df: DataFrame, key: str, value: str, out: str, ranges: int | No
               .groupBy(F.spark_partition_id().alias("_p")).agg(F.min(key).alias("_first"))
               .collect())
     cuts = sorted(r["_first"] for r in firsts if r["_first"] is not None)
-    ranged = df.withColumn("_range", _range_of(F.col(key), cuts))
+    ranged = df.withColumn("_range", bucket_index(F.col(key), cuts[1:]))
 
     minimums = {r["_range"]: r["_min"] for r in
                 ranged.groupBy("_range").agg(F.min(value).alias("_min")).collect()}

@@ -32,10 +32,9 @@ from lodgewise.operators.changes import ORDER, BatchJudge, updated_by
 from lodgewise.schemas import BATCH_COLUMNS
 
 
-def resolve(judge: BatchJudge, max_rounds: int | None = None) -> DataFrame:
+def resolve(judge: BatchJudge) -> DataFrame:
     """The per-batch judgement at the fixpoint (``_ok`` = applied).  Only a count reaches the driver per round."""
     current = judge.judge(None).checkpoint()
-    rounds = 0
     while True:
         applied = current.select("batch_id", F.col("_ok").alias("_applied"))
         following = judge.judge(applied).checkpoint()
@@ -43,8 +42,7 @@ def resolve(judge: BatchJudge, max_rounds: int | None = None) -> DataFrame:
                  .join(following.select("batch_id", F.col("_ok").alias("_now")), "batch_id")
                  .where(F.col("_was") != F.col("_now")).count())
         current = following
-        rounds += 1
-        if flips == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if flips == 0:
             return current
 
 

@@ -8,8 +8,9 @@ Layout under one store folder (on shared storage):
   holds a few million rows);
 * ``audit/`` - every staged row of every applied batch, partitioned by ``batch_id``;
 * ``load_log/`` - one row per processed batch: outcome and counts (append only);
-* ``published/`` - ids of runs whose rewritten partitions are published;
-* ``runs/<run_id>/bookings`` - the new contents of the partitions a run rewrites;
+* ``published/`` - ids of attempts whose rewritten partitions are published;
+* ``runs/<attempt>/bookings`` and ``audit`` - the new contents of the partitions an
+  attempt rewrites, dropped once they are published;
 * ``property_kpis/`` - the per-property KPI table, replaced on each refresh;
 * ``quarantine/`` - staged rows held back with their reasons.
 
@@ -21,15 +22,16 @@ batch outcomes are logged (the commit point), and then the partitions are
 published with dynamic partition overwrite.  A run that stops after logging
 is finished on the next run by publishing its folder again; a run that stops
 before logging left the fact table as it was, and its batches are simply
-loaded again (a retried batch replaces its own audit partition).
+loaded again.  Every attempt has a folder of its own, named in its log rows, so
+nothing that an earlier attempt left behind is ever published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +49,7 @@ PARTITION_COLUMNS = ("check_in_month", "booking_bucket")
 # Target size of one (month, bucket) partition of the fact table.
 ROWS_PER_PARTITION = 4_000_000
 LOG_DDL = ("run_id string, batch_id string, outcome string, staged bigint, updated bigint, "
-           "inserted bigint, loaded_at timestamp")
+           "inserted bigint, loaded_at timestamp, elapsed_seconds double")
 KPI_DDL = ("property_id string, property_name string, property_type string, location string, "
            "completed_bookings bigint, total_revenue decimal(22,2), computed_at timestamp")
 
@@ -79,8 +81,11 @@ class BookingStore:
         self.kpis = f"{self.root}/property_kpis"
         self.quarantine = f"{self.root}/quarantine"
 
-    def run_folder(self, run_id: str) -> str:
-        return f"{self.runs}/{run_id}/bookings"
+    def run_folder(self, attempt: str) -> str:
+        return f"{self.runs}/{attempt}/bookings"
+
+    def run_audit(self, attempt: str) -> str:
+        return f"{self.runs}/{attempt}/audit"
 
     def read_bookings(self) -> DataFrame:
         """The stored bookings with check_in_month (the bucket is a storage detail)."""
@@ -155,9 +160,13 @@ def _write_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
-def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Replace the KPI table: per property, completed count and revenue, and the refresh time."""
-    kpis = (reports.property_revenue_all(lodgings, store.read_bookings())
+def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.datetime,
+                          bookings: DataFrame | None = None) -> DataFrame:
+    """Replace the KPI table: per property, completed count and revenue, and the refresh time.
+
+    The totals come from the store's bookings unless others are given.
+    """
+    kpis = (reports.property_revenue_all(lodgings, store.read_bookings() if bookings is None else bookings)
             .select("property_id", "property_name", "property_type", "location", "completed_bookings",
                     "total_revenue", F.lit(as_of).cast("timestamp").alias("computed_at")))
     kpis.write.mode("overwrite").parquet(store.kpis)
@@ -175,39 +184,59 @@ def _finish_pending_runs(store: BookingStore) -> int:
     pending = [r["run_id"] for r in
                store.read_log().select("run_id").distinct()
                .join(store.read_published(), "run_id", "left_anti").collect()]
-    for run_id in pending:
-        folder = store.run_folder(run_id)
-        if table_exists(spark, folder):
-            _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(folder), store.bookings)
-        spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(store.published)
+    for attempt in pending:
+        _publish(store, attempt)
     return len(pending)
 
 
+def _write_audit(audit: DataFrame, path: str) -> None:
+    """Audit rows partitioned by batch; large batches are spread over tasks, small ones share one."""
+    (audit.repartitionByRange("batch_id", "booking_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def _publish(store: BookingStore, attempt: str) -> None:
+    """Put an attempt's partitions in place and note it; repeating this changes nothing."""
+    spark = store.spark
+    if table_exists(spark, store.run_folder(attempt)):
+        _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(attempt)), store.bookings)
+    if table_exists(spark, store.run_audit(attempt)):
+        _write_audit(spark.read.schema(AUDIT_DDL).parquet(store.run_audit(attempt)), store.audit)
+    spark.createDataFrame([(attempt,)], "run_id string").write.mode("append").parquet(store.published)
+
+
+def _drop_run(store: BookingStore, attempt: str) -> None:
+    """Delete the folder that this attempt wrote, now that its contents are published."""
+    path = store.spark._jvm.org.apache.hadoop.fs.Path(f"{store.runs}/{attempt}")
+    path.getFileSystem(store.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, customers: DataFrame,
                  as_of: dt.datetime | None = None, run_id: str | None = None,
-                 pre_failed: DataFrame | None = None, refresh_kpis: bool = True,
+                 settled: DataFrame | None = None, refresh_kpis: bool = True,
                  stop_before_publish: bool = False) -> DataFrame:
     """Apply change batches in order, each all-or-nothing, and return their outcomes.
 
-    ``staged`` holds batch_id, the order column ``_order`` (see
+    ``run_id`` labels the run and may repeat.  ``staged`` holds batch_id, the order column ``_order`` (see
     :func:`lodgewise.operators.changes.with_batch_order`) and the eight
-    booking columns.  ``pre_failed`` lists batches already known to fail
-    (batch_id, staged) - for example files that did not parse; they are
-    logged and change nothing.  Batches already in the load log are skipped,
+    booking columns.  ``settled`` lists batches whose outcome is known
+    (batch_id, outcome, staged) - files that did not parse, or that hold no
+    rows; they are logged and change nothing.  Batches already in the load log are skipped,
     so a rerun neither loses nor repeats one.  Returns batch_id, outcome,
     staged, updated, inserted for the batches this run processed.
     """
     spark = store.spark
     as_of = as_of or now_utc()
-    run_id = run_id or uuid.uuid4().hex
+    began = time.monotonic()
+    attempt = "-".join(filter(None, [run_id, uuid.uuid4().hex]))
     stamp = F.lit(as_of).cast("timestamp")
     finished = _finish_pending_runs(store)
 
     done = store.read_log().select("batch_id").distinct()
     staged = staged.join(done, "batch_id", "left_anti")
-    if pre_failed is not None:
-        pre_failed = pre_failed.join(done, "batch_id", "left_anti")
-    if staged.isEmpty() and (pre_failed is None or pre_failed.isEmpty()):
+    if settled is not None:
+        settled = settled.join(done, "batch_id", "left_anti")
+    if staged.isEmpty() and (settled is None or settled.isEmpty()):
         # Every batch is logged already (a rerun or a restart): nothing to judge or write.
         if refresh_kpis and (finished or not table_exists(spark, store.kpis)):
             refresh_property_kpis(store, lodgings, as_of)
@@ -218,46 +247,37 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     judge = BatchJudge(staged, stored.drop("check_in_month"), lodgings, customers)
     final = resolve(judge)
     results = batch_results(final).drop(ORDER)
-    if pre_failed is not None:
-        failed = (pre_failed
-                  .select("batch_id", F.lit("failed").alias("outcome"), F.col("staged").cast("long"),
-                          F.lit(0).cast("long").alias("updated"), F.lit(0).cast("long").alias("inserted")))
-        results = results.unionByName(failed)
+    if settled is not None:
+        results = results.unionByName(settled.select(
+            "batch_id", "outcome", F.col("staged").cast("long"),
+            F.lit(0).cast("long").alias("updated"), F.lit(0).cast("long").alias("inserted")))
     results = results.checkpoint()
 
     keys, inserted = key_effects(judge, final)
     keys = keys.checkpoint()
     new_rows = inserted_bookings(inserted, keys, stamp).checkpoint()
     buckets = store.buckets()
-    part = [month_text("check_in_date").alias("m"), booking_bucket(buckets).alias("b")]
+    part = [month_text("check_in_date").alias("check_in_month"), booking_bucket(buckets).alias("booking_bucket")]
     changed = (judge.touched.join(keys.select("booking_id"), "booking_id", "left_semi").select(*part)
-               .union(new_rows.select(*part)).distinct())
-    touched_parts: dict[str, list[int]] = {}
-    for r in changed.collect():       # partition names only: bounded by months x buckets
-        touched_parts.setdefault(r["m"], []).append(r["b"])
-
-    if touched_parts:
-        in_touched = reduce(lambda a, b: a | b, [
-            (F.col("check_in_month") == m) & F.col("booking_bucket").isin(sorted(bs))
-            for m, bs in sorted(touched_parts.items())])
-        current = store.read_partitions().where(in_touched).drop(*PARTITION_COLUMNS)
+               .union(new_rows.select(*part)).distinct().checkpoint())
+    if not changed.isEmpty():
+        # joined on the partition columns, so partitions that no batch touches are not read
+        current = store.read_partitions().join(changed, list(PARTITION_COLUMNS), "left_semi").drop(*PARTITION_COLUMNS)
         rewritten = with_partition_columns(apply_to_stored(current, keys, stamp).unionByName(new_rows), buckets)
-        _write_partitions(rewritten, store.run_folder(run_id))
+        _write_partitions(rewritten, store.run_folder(attempt))
 
     applied = results.where(F.col("outcome") == "applied").select("batch_id")
-    audit = audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp)
-    (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store.audit))
+    _write_audit(audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp), store.run_audit(attempt))
+    judge.release()
 
-    (results.select(F.lit(run_id).alias("run_id"), "batch_id", "outcome", "staged", "updated", "inserted",
-                    stamp.alias("loaded_at"))
+    (results.select(F.lit(attempt).alias("run_id"), "batch_id", "outcome", "staged", "updated", "inserted",
+                    stamp.alias("loaded_at"), F.lit(time.monotonic() - began).alias("elapsed_seconds"))
      .write.mode("append").parquet(store.log))
     if stop_before_publish:
         return results.select("batch_id", "outcome", "staged", "updated", "inserted")
 
-    if touched_parts:
-        _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(run_id)), store.bookings)
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(store.published)
+    _publish(store, attempt)
+    _drop_run(store, attempt)
     if refresh_kpis:
         refresh_property_kpis(store, lodgings, as_of)
     return results.select("batch_id", "outcome", "staged", "updated", "inserted")
@@ -275,12 +295,13 @@ def validate_batches(staged: DataFrame, stored: DataFrame, lodgings: DataFrame,
 
 
 def file_batches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed files as change batches named by file: (typed rows of files that parse, files that don't).
+    """Landed files as change batches named by file: (typed rows of files that parse, all other files).
 
     A file fails whole if any data line has other than eight fields or a
     value that does not type.  The first frame holds batch_id (the file
     name), the order key (landing time, then name) and the eight columns; the
-    second holds batch_id and staged (data lines) for the failing files.
+    second holds batch_id, outcome and staged (data lines): failing files, and
+    files with a header alone, which apply without changing anything.
     """
     from lodgewise.operators.changes import with_batch_order
     from lodgewise.sources.landed import cast_booking_rows, read_booking_lines
@@ -293,15 +314,18 @@ def file_batches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = (typed.join(per_file.where(~F.col("_bad")), "file_name", "left_semi")
             .join(landed, "file_name")
             .select(F.col("file_name").alias("batch_id"), "landed_at", *BOOKINGS.column_names[:8]))
-    failed = per_file.where("_bad").select(F.col("file_name").alias("batch_id"), "staged")
-    return with_batch_order(good, "landed_at"), failed
+    settled = (landed.join(per_file, "file_name", "left").where(F.coalesce("_bad", F.lit(True)))
+               .select(F.col("file_name").alias("batch_id"),
+                       F.when(F.col("_bad"), "failed").otherwise("applied").alias("outcome"),
+                       F.coalesce("staged", F.lit(0)).alias("staged")))
+    return with_batch_order(good, "landed_at"), settled
 
 
 def ingest_files(store: BookingStore, lines: DataFrame, lodgings: DataFrame, customers: DataFrame,
                  as_of: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Load landed CSV files, each one all-or-nothing batch, in landing order; outcome per file."""
-    staged, failed = file_batches(lines)
-    return (load_batches(store, staged, lodgings, customers, as_of=as_of, run_id=run_id, pre_failed=failed)
+    staged, settled = file_batches(lines)
+    return (load_batches(store, staged, lodgings, customers, as_of=as_of, run_id=run_id, settled=settled)
             .withColumnRenamed("batch_id", "file_name"))
 
 
@@ -318,8 +342,8 @@ def merge_partner_bookings(store: BookingStore, normalized: DataFrame,
     one_per_id = insert_if_absent(store.read_bookings(), normalized.select(*BOOKINGS.column_names[:8]),
                                   "booking_id").checkpoint()
     stamp = F.lit(as_of).cast("timestamp")
-    (with_partition_columns(one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at")),
-                            store.buckets())
+    (_partition_layout(with_partition_columns(
+        one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at")), store.buckets()))
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store.bookings))
     return one_per_id
 
@@ -333,12 +357,12 @@ def quarantine_batches(store: BookingStore, staged: DataFrame, lodgings: DataFra
     from lodgewise.operators.changes import quarantine_reasons, with_batch_order
 
     as_of = as_of or now_utc()
-    judged = quarantine_reasons(staged, lodgings, customers).checkpoint()
+    judged = quarantine_reasons(staged, lodgings, customers, keep=("sent_at",)).checkpoint()
     held = judged.where(~F.col("accepted"))
+    # a batch replaces its own quarantined rows, so a retry repeats none
     (held.select("batch_id", *BOOKINGS.column_names[:8], "reasons", F.lit(as_of).cast("timestamp").alias("held_at"))
-     .write.mode("append").parquet(store.quarantine))
-    accepted = judged.where("accepted").join(
-        staged.select("batch_id", "sent_at").distinct(), "batch_id")
-    load_batches(store, with_batch_order(accepted.select("batch_id", "sent_at", *BOOKINGS.column_names[:8]),
+     .repartitionByRange("batch_id", "booking_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.quarantine))
+    load_batches(store, with_batch_order(judged.where("accepted").select("batch_id", "sent_at", *BOOKINGS.column_names[:8]),
                                          "sent_at"), lodgings, customers, as_of=as_of)
     return judged.select("batch_id", "booking_id", "accepted", "reasons")

@@ -55,7 +55,7 @@ class Table:
 CUSTOMERS = Table(
     name="customers",
     key="customer_id",
-    description="Customer master: one row per customer",
+    description="People who book stays, with contact details and loyalty tier",
     columns=(
         Column("customer_id", "string", True, None, 20),
         Column("first_name", "string", True, None, 100),
@@ -72,7 +72,7 @@ CUSTOMERS = Table(
 LODGINGS = Table(
     name="lodgings",
     key="property_id",
-    description="Property master: hotels, B&Bs, vacation rentals, hostels and resorts",
+    description="Places to stay, with what they offer and how many guests they take",
     columns=(
         Column("property_id", "string", True, None, 20),
         Column("property_name", "string", True, None, 200),
@@ -89,7 +89,7 @@ LODGINGS = Table(
 BOOKINGS = Table(
     name="bookings",
     key="booking_id",
-    description="Booking fact: status confirmed, cancelled or completed; revenue per booking",
+    description="Stays that guests reserved, with dates, state and price",
     columns=(
         Column("booking_id", "string", True, None, 20),
         Column("property_id", "string", True, None, 20),

@@ -21,6 +21,8 @@ checkpoint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def start_booking_load(spark: SparkSession, store: loads.BookingStore, landing:
     ``landing`` holds Parquet line files, or raw CSV files when ``csv_files``.
     """
     def load(batch: DataFrame, epoch_id: int) -> None:
-        loads.ingest_files(store, batch, lodgings, customers, run_id=f"epoch-{epoch_id}")
+        loads.ingest_files(store, batch, lodgings, customers)
 
     query = (_stream(spark, landing, csv_files).writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -73,17 +75,19 @@ def start_quarantine_load(spark: SparkSession, store: loads.BookingStore, landin
     """Quarantine failing lines and load the rest of each file, for every file landed so far."""
     from lodgewise.operators.changes import with_batch_order
 
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]  # epochs of other streams have the same numbers
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         raw = landed.read_booking_lines(batch, keep=("line", "landed_at"))
         judged = landed.line_reasons(raw).persist()
         (judged.where(F.size("reasons") > 0)
-         .select("file_name", "line_no", "line", "reasons", F.lit(epoch_id).alias("epoch"))
+         .select("file_name", "line_no", "line", "reasons", F.lit(f"{stream}-{epoch_id}").alias("epoch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(store.quarantine))
         good = landed.cast_booking_rows(judged.where(F.size("reasons") == 0), keep=("landed_at",))
         staged = with_batch_order(good.withColumnRenamed("file_name", "batch_id"), "landed_at")
-        loads.load_batches(store, staged, lodgings, customers, run_id=f"epoch-{epoch_id}")
+        loads.load_batches(store, staged, lodgings, customers)
         judged.unpersist()
         batch.unpersist()
 
@@ -93,7 +97,7 @@ def start_quarantine_load(spark: SparkSession, store: loads.BookingStore, landin
     return query
 
 
-QUARANTINE_DDL = "file_name string, line_no int, line string, reasons array<string>, epoch long"
+QUARANTINE_DDL = "file_name string, line_no int, line string, reasons array<string>, epoch string"
 
 
 def read_quarantine(spark: SparkSession, store: loads.BookingStore) -> DataFrame:

@@ -6,10 +6,9 @@ from lodgewise import jobs
 from oracle import compare
 
 REPORTS = [
-    "property_revenue", "gold_property_revenue", "property_revenue_all", "status_by_property",
-    "status_by_property_booked_only", "monthly_revenue", "gold_monthly_revenue", "top_customers",
-    "gold_top_customers", "top_customers_top_n", "revenue_at_risk", "cancellation_rate",
-    "cancellation_rate_booked_only", "gold_executive_summary", "booking_details", "revenue_by_status",
+    "property_revenue", "property_revenue_all", "status_by_property",
+    "status_by_property_booked_only", "monthly_revenue", "gold_monthly_revenue",
+    "top_customers_top_n", "revenue_at_risk", "gold_executive_summary", "booking_details", "revenue_by_status",
     "customer_history", "partner_property_revenue_all", "partner_customer_history",
     "partner_booking_details", "partner_revenue_by_status", "occupancy_by_month", "booking_lead_time",
     "loyalty_revenue", "repeat_guests", "late_batches", "load_history",

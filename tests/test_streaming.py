@@ -47,9 +47,9 @@ def test_stop_after_logging_then_restart(spark, sf0001):
     stream.land_files(read_table(spark, sf0001, "landed_lines"), landing)
 
     def stop_midway(batch, epoch_id):
-        staged, failed = loads.file_batches(batch)
+        staged, settled = loads.file_batches(batch)
         loads.load_batches(store, staged, lodgings, customers, run_id=f"epoch-{epoch_id}",
-                           pre_failed=failed, stop_before_publish=True)
+                           settled=settled, stop_before_publish=True)
         raise RuntimeError("stopped between logging and publishing")  # simulated crash
 
     query = (spark.readStream.schema(stream.LINES_DDL).parquet(landing).writeStream.foreachBatch(stop_midway)
