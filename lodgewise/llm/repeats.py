@@ -27,13 +27,22 @@ RUN = 32           # words whose hash selects and names a place
 REACH = LEAST_WORDS - RUN  # a passage of LEAST_WORDS holds this many runs and one more
 
 
-def _places(words: Words) -> np.ndarray:
-    """Places of the smallest run among every ``REACH + 1`` in a row."""
-    runs = words.runs(RUN)
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """Smallest or largest of every ``width`` values in a row, in doubling steps."""
+    out, covered = values, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        out = pick(out[:-step], out[step:])
+        covered += step
+    return out
+
+
+def _places(runs: np.ndarray) -> np.ndarray:
+    """Places whose run has the smallest hash of some ``REACH + 1`` in a row."""
     if len(runs) <= REACH:
         return np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, REACH + 1)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+    least = np.pad(_sliding(runs, REACH + 1, np.minimum), REACH)
+    return np.flatnonzero(_sliding(least, REACH + 1, np.maximum) == runs)
 
 
 def _surroundings(words: Words, places: np.ndarray) -> np.ndarray:
@@ -103,9 +112,10 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
         for batch in batches:
             for t in batch["text"]:
                 words = Words(t)
-                places = _places(words)
+                runs = words.runs(RUN)
+                places = _places(runs)
                 if len(places):
-                    yield pd.DataFrame({"run": words.runs(RUN)[places].view(np.int64), "text_id": name(words), "place": places})
+                    yield pd.DataFrame({"run": runs[places].view(np.int64), "text_id": name(words), "place": places})
 
     # copies of a whole text repeat all of it, and only the first copy is searched
     named = stored(rows.mapInPandas(texts, f"key {key_type}, text_id long, words int"), "text-names")
