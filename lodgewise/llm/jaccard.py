@@ -8,7 +8,7 @@ those are indexed.  Relations between sets then save most comparisons:
   that are linked through it have their answer: they are not compared again;
 * lists that one group fills are skipped, and the others are compared across
   groups, in blocks, by parity bitmaps, whose distance is a lower bound of the
-  sets' difference: first with one partner each, then in full.
+  sets' difference: first with the most alike partner, in some lists, then in full.
 
 What passes is compared shingle by shingle, so no link is lost and none is wrong.
 """
@@ -35,6 +35,8 @@ TOKENS_AT_ONCE = 4_000_000
 COMMON_SETS = 32            # a shingle in this many sets comes late in the order
 COMMON_SHINGLES = 1 << 20   # the most common ones; this bounds memory and changes only the order
 BLOCK = 1024
+SLICES = 8                  # of the index lists; some are searched for one partner per set before all are in full
+FIRST_SLICES = 2
 
 
 def _parity(shingles: np.ndarray) -> bytes:
@@ -145,7 +147,7 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
             if names:
                 yield pd.DataFrame({"token": np.concatenate(tokens).view(np.int64), "set_id": np.repeat(names, counts)})
 
-    postings = rows.select("text").mapInPandas(index, "token long, set_id long")
+    postings = stored(rows.select("text").mapInPandas(index, "token long, set_id long"), "postings")
     leaders = (postings.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
                .where(F.col("leader") < F.col("last")).select("token", "leader"))
     lists = stored(postings.join(leaders, "token"), "index-lists")
@@ -212,14 +214,16 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
                         y = np.flatnonzero(other)
                         y = y[_may_link(folded[x], n[i], folded[y], n[at[y]], percent)]
                         if nearest:
-                            y = y[np.argsort(names[at[y]])[:1]]
+                            differ = np.bitwise_count(folded[x] ^ folded[y]).sum(-1, dtype=np.int64)
+                            y = y[np.lexsort((names[at[y]], differ / (n[i] + n[at[y]])))[:1]]
                         found += [(names[i], names[at[k]]) for k in y]
             yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    def between(links: DataFrame, nearest: bool) -> DataFrame:
-        """Links across the groups that one index list still holds; of each set only the smallest if ``nearest``."""
+    def between(links: DataFrame, part: int | None = None) -> DataFrame:
+        """Links across the groups that one index list still holds; in one slice, each set's most alike partner only."""
         groups = components(links)
-        labelled = (lists.where(F.col("leader") < F.col("set_id")).distinct()
+        searched = F.lit(True) if part is None else F.pmod("token", F.lit(SLICES)) == part
+        labelled = (lists.where((F.col("leader") < F.col("set_id")) & searched).select("token", "set_id").distinct()
                     .join(sets.select("set_id", "rep"), "set_id").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
                     .select("token", "set_id", F.coalesce("component", "rep").alias("group")))
         mixed = (labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
@@ -232,12 +236,14 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
                  .join(sets.select("set_id", "n", "bits"), "set_id"))
         block = ["token", "low", "high"]
         return verified(dealt.repartition(*block).sortWithinPartitions(*block)
-                        .mapInPandas(lambda batches: across(batches, nearest), "a long, b long")
+                        .mapInPandas(lambda batches: across(batches, part is not None), "a long, b long")
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    # one link to each similar group joins most of what the leaders left apart; what then passes is compared in full
-    second = first.unionByName(between(first, nearest=True))
-    joined = components(second.unionByName(between(second, nearest=False)))
+    # links to the most alike join what the leaders left apart; what is still apart is compared in full
+    links = first
+    for part in range(FIRST_SLICES):
+        links = links.unionByName(between(links, part))
+    joined = components(links.unionByName(between(links)))
     named = sets.select("set_id", "rep").join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))
     return members.join(named, "set_id", "left").select(
