@@ -104,18 +104,22 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            every = [Words(t) for t in batch["text"]]
-            every = pd.DataFrame({"key": batch["key"].to_numpy(), "text_id": list(map(name, every)), "words": [w.count for w in every]})
+            every = pd.DataFrame([(name(w), w.count) for w in map(Words, batch["text"])], columns=["text_id", "words"])
+            every.insert(0, "key", batch["key"].to_numpy())
             yield every[every["words"] >= LEAST_WORDS]
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for t in batch["text"]:
-                words = Words(t)
-                runs = words.runs(RUN)
-                places = _places(runs)
-                if len(places):
-                    yield pd.DataFrame({"run": runs[places].view(np.int64), "text_id": name(words), "place": places})
+            runs, names, places = [], [], []
+            for words in map(Words, batch["text"]):
+                every = words.runs(RUN)
+                at = _places(every)
+                runs.append(every[at])
+                names.append(name(words))
+                places.append(at)
+            if runs:
+                yield pd.DataFrame({"run": np.concatenate(runs).view(np.int64), "text_id": np.repeat(names, list(map(len, places))),
+                                    "place": np.concatenate(places)})
 
     # copies of a whole text repeat all of it, and only the first copy is searched
     named = stored(rows.mapInPandas(texts, f"key {key_type}, text_id long, words int"), "text-names")

@@ -7,23 +7,26 @@ text come from one cumulative sum.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 _DRAW = np.random.default_rng(20_011)
 _VALUES = _DRAW.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
-_POWERS = {}
+_NEAR = 1 << 16
+
 
+def _powers(base: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2^64."""
+    factors = np.full(_NEAR, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the step and of its inverse, modulo 2^64."""
-    if len(_POWERS.get("up", ())) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
-        for name, base in (("up", _STEP), ("down", pow(_STEP, -1, 1 << 64))):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _POWERS[name] = np.multiply.accumulate(factors)
-    return _POWERS["up"][:n], _POWERS["down"][:n]
+
+# a power of any place in a text is one of a near table times one of a far table
+_UP, _UP_FAR = _powers(_STEP), _powers(pow(_STEP, _NEAR, 1 << 64))
+_DOWN, _DOWN_FAR = _powers(pow(_STEP, -1, 1 << 64)), _powers(pow(_STEP, -_NEAR, 1 << 64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -43,8 +46,17 @@ class Words:
         self.count = len(gaps) + 1 if len(data) else 0
         self.starts = np.append(0, gaps + 1)[:self.count]
         self.ends = np.append(gaps, len(data))[:self.count]
-        up, self._down = _powers(len(data) + 1)
-        self._sums = np.append(np.uint64(0), np.cumsum(_VALUES[data] * up[:len(data)], dtype=np.uint64))
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        """Sum of the bytes' values before each place."""
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        values = sums[1:]
+        values[:] = _VALUES[np.frombuffer(self.data, np.uint8)]
+        for i, start in enumerate(range(0, len(values), _NEAR)):
+            part = values[start:start + _NEAR]
+            part *= _UP[:len(part)] * _UP_FAR[i]
+        return np.cumsum(sums, out=sums)
 
     def runs(self, length: int) -> np.ndarray:
         """Hash of every run of ``length`` words, by the place of its first word."""
@@ -52,7 +64,7 @@ class Words:
         if n <= 0:
             return np.zeros(0, np.uint64)
         first = self.starts[:n]
-        return mix((self._sums[self.ends[length - 1:]] - self._sums[first]) * self._down[first])
+        return mix((self._sums[self.ends[length - 1:]] - self._sums[first]) * _DOWN[first % _NEAR] * _DOWN_FAR[first // _NEAR])
 
     def shingles(self, length: int) -> np.ndarray:
         """Distinct runs; a text with fewer words is one shingle, an empty one has none."""
