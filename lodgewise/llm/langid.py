@@ -82,7 +82,7 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     for text in texts.values():
         moves = suffix_automaton(text)
         # no way on: the phrase ends, and the character starts the next one
-        start = np.full(width, 1, np.int64)
+        start = np.full(width, 1, np.int32 if len(moves) * width < 1 << 29 else np.int64)
         for c, target in moves[0].items():
             start[alphabet[c]] = (target * width) << 2 | 1
         table = np.tile(start, (len(moves), 1))
@@ -185,7 +185,8 @@ def language_of(model: LanguageModel, text: Column) -> Column:
                 lang[at[known]], score[at[known]] = names[best[known]], ahead[known]
             yield pd.DataFrame({"lang": lang, "score": score})
 
-    return predict(text)
+    # so that a filter on the result does not make Spark parse every text twice
+    return predict.asNondeterministic()(text)
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
