@@ -209,8 +209,9 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame, key: str = "doc_id"
     def cut(texts: pd.Series, gone: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else _cut(t, s) for t, s in zip(texts, gone, strict=True)], dtype=object)
 
+    # marked as nondeterministic, a text is cut once, not once more for the filter
     joined = documents.join(spans, documents[key] == spans["_key"], "left")
-    out = joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut(text, "_spans")))
+    out = joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut.asNondeterministic()(text, "_spans")))
     return out.where(F.col("_spans").isNull() | F.col(text).rlike(r"\S")).select(*documents.columns)
 
 
