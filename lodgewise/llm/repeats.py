@@ -128,8 +128,9 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
               .select("key", F.lit(0).cast("long").alias("start"), F.col("words").cast("long").alias("end"), "first_key"))
 
     places = stored(rows.select("text").mapInPandas(select, "run long, text_id long, place int"), "kept-places")
-    repeated = (places.groupBy("run").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("text_id", "place") for f in (F.min, F.max)))
-                .where("min_text_id < max_text_id OR min_place < max_place").select("run"))
+    # stored, so that the join below shuffles anew and Spark can split a very common run
+    repeated = stored(places.groupBy("run").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("text_id", "place") for f in (F.min, F.max)))
+                      .where("min_text_id < max_text_id OR min_place < max_place").select("run"), "repeated-runs")
     wanted = (places.join(repeated, "run", "left_semi").groupBy("text_id").agg(F.collect_set("place").alias("places"))
               .join(firsts, "text_id").select(F.col("first_key").alias("key"), "places"))
 
