@@ -31,7 +31,7 @@ from lodgewise.sources.tables import read_table
 
 PERCENT = 80
 SHINGLE_WORDS = 5
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 1_000_000
 COMMON_SETS = 32            # a shingle in this many sets comes late in the order
 COMMON_SHINGLES = 1 << 20   # the most common ones; this bounds memory and changes only the order
 BLOCK = 1024
