@@ -14,5 +14,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     recomputing, and are planned with the true size of the data.
     """
     path = new_work_dir(df.sparkSession, purpose) + "/rows"
-    df.write.parquet(path)
+    # zstd works in small heap buffers; snappy's lie outside the heap and pile up over many short tasks
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
