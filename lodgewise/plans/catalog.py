@@ -46,6 +46,13 @@ def ensure_databases(spark: SparkSession, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
 
 
+def _drop_entry(spark: SparkSession, name: str) -> None:
+    """Drop the catalog entry of a table or a view; stored rows stay."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
+
 def conform_table(spark: SparkSession, df: DataFrame, table: Table, location: str,
                   partition_by: str | None = None) -> str:
     """Store ``df`` as ``silver.<table>`` with the declared schema and description.
@@ -54,7 +61,7 @@ def conform_table(spark: SparkSession, df: DataFrame, table: Table, location: st
     the table's column defaults (or NULL), never filling explicit NULLs.
     """
     name = f"{SILVER}.{table.name}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop_entry(spark, name)
     columns = table_ddl(table)
     partition = ""
     if partition_by:
@@ -67,7 +74,11 @@ def conform_table(spark: SparkSession, df: DataFrame, table: Table, location: st
     if partition_by:
         select.append(F.date_format("check_in_date", "yyyy-MM").alias(partition_by))
     view = f"_conform_{table.name}"
-    df.select(*select).createOrReplaceTempView(view)
+    rows = df.select(*select)
+    if partition_by:
+        # by range, so that a partition gets few files and a large one is still spread over tasks
+        rows = rows.repartitionByRange(partition_by, table.key)
+    rows.createOrReplaceTempView(view)
     names = ", ".join([c.name for c in present] + ([partition_by] if partition_by else []))
     spark.sql(f"INSERT OVERWRITE TABLE {name} ({names}) SELECT {names} FROM {view}")
     spark.catalog.dropTempView(view)
@@ -188,8 +199,7 @@ def register_silver(spark: SparkSession, root: str, bookings_path: str, lodgings
     """silver.bookings over the stored (month-partitioned) fact table; the dimensions stored beside it."""
     ensure_databases(spark, root)
     name = f"{SILVER}.bookings"
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-        spark.sql(f"DROP TABLE {name}")
+    _drop_entry(spark, name)
     # a view lists the files whenever it is read, so it shows every load without a refresh
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{bookings_path}`")
     for name, df in (("lodgings", lodgings), ("customers", customers)):

@@ -171,14 +171,18 @@ def gold_top_customers(customers: DataFrame, bookings: DataFrame) -> DataFrame:
 def top_customers_top_n(customers: DataFrame, bookings: DataFrame, n: int = 100) -> DataFrame:
     """Customers ranked ``n`` or better, ties at the boundary kept.
 
-    A ``rank() <= n`` filter lets Spark keep only the leading rows of each
-    partition before the single-partition window, so this stays cheap.
+    A customer ranked ``n`` or better has one of the ``n`` largest different
+    spends, so only those few are ranked, by how many customers hold a larger one.
     """
-    from pyspark.sql import Window
     spend = _customer_spend(customers, bookings)
-    w = Window.orderBy(F.col("_total").desc_nulls_first())
-    return (spend.withColumn("spend_rank", F.rank().over(w).cast("long"))
-            .where(F.col("spend_rank") <= n)
+    largest_first = F.col("_total").desc_nulls_first()
+    largest = (spend.groupBy("_total").agg(F.count(F.lit(1)).alias("_held"))
+               .orderBy(largest_first).limit(n))
+    larger = Window.orderBy(largest_first).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (largest.select(F.col("_total").alias("_spend"),
+                            (F.coalesce(F.sum("_held").over(larger), F.lit(0)) + 1).cast("long").alias("spend_rank"))
+             .where(F.col("spend_rank") <= n))
+    return (spend.join(F.broadcast(ranks), F.col("_total").eqNullSafe(F.col("_spend")))  # at most n rows
             .select("customer_id", "customer_name", "loyalty_tier", "country", "completed_stays",
                     F.col("_total").alias("total_spend"), "spend_rank",
                     "first_name", "last_name")

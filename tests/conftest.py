@@ -8,11 +8,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from lodgewise.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from lodgewise.session import build_session
+
     session = build_session("lodgewise-tests", master="local[8]", shuffle_partitions=8)
     yield session
     session.stop()

@@ -27,7 +27,10 @@ def test_matches_sql_on_odd_tables(spark, odd, name):
 
 def test_recent_audit_is_the_ten_latest(spark, odd):
     rows = read_table(spark, odd, "load_audit").collect()
-    key = lambda r: (-r.loaded_at.timestamp(), r.booking_id is None, r.booking_id or "")
+
+    def key(r):
+        return (-r.loaded_at.timestamp(), r.booking_id is None, r.booking_id or "")
+
     want = sorted(rows, key=key)[:10]
     got = jobs.recent_audit(spark, odd).collect()
     assert [key(r) for r in got] == [key(r) for r in want]
@@ -69,12 +72,12 @@ def test_conform_tables_declares_columns(spark, sf0001):
     assert by[("lodgings", "is_active")].default_value == "true"
     assert spark.table("silver.bookings").count() == read_table(spark, sf0001, "bookings").count()
     comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED silver.bookings").collect() if r[0] == "Comment"]
-    assert comment and "Booking fact" in comment[0][1]
+    assert [r[1] for r in comment] == [BOOKINGS.description]
 
 
 def test_conform_fills_absent_columns_with_defaults_only(spark):
     from lodgewise.plans import catalog
-    from lodgewise.schemas import CUSTOMERS
+    from lodgewise.schemas import BOOKINGS, CUSTOMERS
     df = spark.createDataFrame([("C1", "A", "B", "a@example.test", None)],
                                "customer_id string, first_name string, last_name string, email string, phone string")
     df2 = spark.createDataFrame([("C2", "A", "B", "b@example.test", None)],

@@ -3,6 +3,7 @@
 import pytest
 
 from lodgewise import jobs
+from lodgewise.plans import reports
 from oracle import compare
 
 REPORTS = [
@@ -108,3 +109,19 @@ def test_lead_time_percentiles_are_nearest_rank(spark, odd):
         rank = lambda q: values[math.ceil(q * len(values)) - 1]
         assert (r.bookings, r.min_lead_days, r.max_lead_days) == (len(values), values[0], values[-1])
         assert (r.median_lead_days, r.p90_lead_days) == (rank(0.5), rank(0.9)), key
+
+
+def test_top_n_keeps_ties_and_ranks_missing_spends_first(spark):
+    spends = [None, None, "9.00", "7.00", "7.00", "7.00", "5.00", "1.00"]
+    ids = [f"C{i}" for i in range(len(spends))]
+    customers = spark.createDataFrame([(i, "Ann", i, "gold", "NO") for i in ids],
+                                      "customer_id string, first_name string, last_name string, loyalty_tier string, country string")
+    bookings = (spark.createDataFrame([*zip(ids, spends, strict=True)], "customer_id string, revenue string")
+                .selectExpr("customer_id", "cast(revenue AS decimal(12,2)) AS revenue", "'completed' AS status"))
+
+    def ranked(n: int) -> list[tuple]:
+        return [(r["customer_id"], r["spend_rank"]) for r in reports.top_customers_top_n(customers, bookings, n).collect()]
+
+    every = [*zip(ids, (1, 1, 3, 4, 4, 4, 7, 8), strict=True)]
+    for n in range(1, 9):
+        assert ranked(n) == [row for row in every if row[1] <= n]
