@@ -1,10 +1,9 @@
-"""Finding passages that repeat across documents with sparse suffix arrays.
+"""Finding passages that repeat across documents.
 
-Only suffixes at content-selected places are kept: in every stretch of a text the
-run of words with the smallest hash.  Two copies of a long enough passage keep
-the same places.  Sorting the kept suffixes brings equal ones together, where
-neighbours, and the first of each group, are compared and the match is extended
-to the left and right.
+Every window of 50 words that stands in more than one place is a repeat, save
+its first occurrence.  To compare few windows, each is filed under the one of its
+runs of 32 words with the smallest hash: copies of a window share that run, so
+windows whose run stands in one place only are left out unseen.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgewise.llm.runs import whole_groups
 from lodgewise.llm.shingles import Words
 from lodgewise.llm.stored import stored
 from lodgewise.sources.tables import read_table
@@ -45,44 +43,14 @@ def _places(runs: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_sliding(least, REACH + 1, np.maximum) == runs)
 
 
-def _surroundings(words: Words, places: np.ndarray) -> np.ndarray:
-    """Hashes of the words before (nearest first) and after each place's run; 0 where the text ends."""
-    padded = np.zeros(words.count + 2 * REACH, np.uint32)
-    padded[REACH:REACH + words.count] = (words.runs(1) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    before = places[:, None] + REACH - 1 - np.arange(REACH)
-    after = places[:, None] + REACH + RUN + np.arange(REACH)
-    return padded[np.concatenate([before, after], axis=1)]
-
-
-def _alike(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """How many leading columns are equal and not past an end."""
-    same = (one == two) & (one != 0)
-    return np.where(same.all(1), same.shape[1], same.argmin(1))
-
-
-def _compare(rows: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
-    """Matches of each row of a group with the group's first occurrence and with its neighbour.
-
-    The later occurrence of a matching pair is the repeat.
-    """
-    size = np.diff(cuts)
-    group = np.repeat(np.arange(len(size)), size)
-    around = np.frombuffer(b"".join(rows["around"]), ">u4").reshape(len(rows), -1)
-    keys, places = rows["key"].to_numpy(), rows["place"].to_numpy()
-    order = np.lexsort((places, keys, group))
-    leader = order[cuts[:-1]][group]
-    at = np.arange(len(rows))
-    neighbour = np.maximum(at - 1, cuts[:-1][group])
-    found = []
-    for other in (leader, neighbour):
-        i, j = at[at != other], other[at != other]
-        right, left = _alike(around[i, :REACH], around[j, :REACH]), _alike(around[i, REACH:], around[j, REACH:])
-        swap = (keys[i] < keys[j]) | ((keys[i] == keys[j]) & (places[i] < places[j]))
-        i, j = np.where(swap, j, i), np.where(swap, i, j)
-        long = left + RUN + right >= LEAST_WORDS
-        found.append(pd.DataFrame({"key": keys[i], "start": places[i] - left, "end": places[i] + RUN + right,
-                                   "first_key": keys[j]})[long])
-    return pd.concat(found).drop_duplicates(["key", "start", "end"])
+def _windows(words: Words, repeated: np.ndarray) -> pd.DataFrame:
+    """The windows filed under one of the ``repeated`` runs; ``again`` if the text holds the window before."""
+    least = _sliding(words.runs(RUN), REACH + 1, np.minimum)
+    places = np.flatnonzero(np.isin(least, repeated))
+    windows = words.runs(LEAST_WORDS)[places]
+    again = np.ones(len(places), bool)
+    again[np.unique(windows, return_index=True)[1]] = False
+    return pd.DataFrame({"run": least[places].view(np.int64), "window": windows.view(np.int64), "place": places, "again": again})
 
 
 def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,57 +99,28 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
     # stored, so that the join below shuffles anew and Spark can split a very common run
     repeated = stored(places.groupBy("run").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("text_id", "place") for f in (F.min, F.max)))
                       .where("min_text_id < max_text_id OR min_place < max_place").select("run"), "repeated-runs")
-    wanted = (places.join(repeated, "run", "left_semi").groupBy("text_id").agg(F.collect_set("place").alias("places"))
-              .join(firsts, "text_id").select(F.col("first_key").alias("key"), "places"))
+    wanted = (places.join(repeated, "run", "left_semi").groupBy("text_id").agg(F.collect_set("run").alias("runs"))
+              .join(firsts, "text_id").select(F.col("first_key").alias("key"), "runs"))
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k, t, at in zip(batch["key"], batch["text"], batch["places"], strict=True):
-                words, at = Words(t), np.sort(np.asarray(at, np.int64))
-                at = at[at + RUN <= words.count]
-                if not len(at):
-                    continue
-                around = _surroundings(words, at)
-                # what follows comes first, so that suffixes sort as their texts do
-                around = np.concatenate([around[:, REACH:], around[:, :REACH]], axis=1).astype(">u4")
-                yield pd.DataFrame({"run": words.runs(RUN)[at].view(np.int64), "around": [x.tobytes() for x in around],
-                                    "key": k, "place": at})
-
-    suffix = f"run long, around binary, key {key_type}, place long"
-    order = ["run", "around", "key", "place"]
-    kept = stored(rows.join(stored(wanted, "repeated-places"), "key").mapInPandas(suffixes, suffix), "suffixes")
-    match = f"key {key_type}, start long, end long, first_key {key_type}"
-
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Compare within a batch; groups that it may tear send their first occurrence on."""
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            run = batch["run"].to_numpy()
-            cuts = np.append(np.flatnonzero(np.append(True, run[1:] != run[:-1])), len(run))
-            yield _compare(batch, cuts)
-            torn = pd.concat([batch.iloc[:cuts[1]].nsmallest(1, ["key", "place"]), batch.iloc[cuts[-2]:].nsmallest(1, ["key", "place"])])
-            yield torn.drop_duplicates(["run", "key", "place"])
-
-    def with_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for out in neighbours(batches):
-            yield out.reindex(columns=["start", "end", "first_key", *order]).astype(
-                {"start": "Int64", "end": "Int64", "run": "Int64", "place": "Int64"})
-
-    compared = stored(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        with_edges, f"start long, end long, first_key {key_type}, {suffix}"), "compared-suffixes")
-
-    def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group, cuts in whole_groups(batches, ["run"]):
-            yield _compare(group, cuts)
-
-    edges = compared.where(F.col("run").isNotNull()).select(*order)
-    torn = edges.repartition("run").sortWithinPartitions(*order).mapInPandas(across, match)
-    found = compared.where(F.col("run").isNull()).select("key", "start", "end", "first_key")
-    # matches found from neighbouring places overlap: join them to passages
+            for k, t, runs in zip(batch["key"], batch["text"], batch["runs"], strict=True):
+                out = _windows(Words(t), np.asarray(runs, np.int64).view(np.uint64))
+                out.insert(0, "key", k)
+                yield out
+
+    # stored, so that a very common window is counted where it lies and its join can be split
+    held = stored(rows.join(stored(wanted, "repeated-places"), "key").mapInPandas(
+        windows, f"key {key_type}, run long, window long, place int, again boolean"), "windows")
+    origins = stored(held.groupBy("run", "window").agg(F.min("key").alias("first_key"), F.count("*").alias("times"))
+                     .where("times > 1").drop("times"), "first-windows")
+    start = F.col("place").cast("long")
+    found = (held.join(origins, ["run", "window"]).where((F.col("key") != F.col("first_key")) | F.col("again"))
+             .select("key", start.alias("start"), (start + LEAST_WORDS).alias("end"), "first_key"))
+    # neighbouring windows overlap: join them to passages
     same = Window.partitionBy("key", "first_key").orderBy("start", "end")
     reached = F.max("end").over(same.rowsBetween(Window.unboundedPreceding, -1))
-    parts = found.unionByName(torn).unionByName(copies).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    parts = found.unionByName(copies).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     return (parts.withColumn("passage", F.sum("new").over(same)).groupBy("key", "first_key", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .select(F.col("key").alias(key), "start", "end", F.col("first_key").alias(f"first_{key}")))

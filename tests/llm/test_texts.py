@@ -49,8 +49,8 @@ def test_jaccard_links_equal_brute_force(docs):
     assert got[12][1] == 10 and got[16][1] == 15 and got[18] == (0, 18)
 
 
-def test_repeats_cover_every_shared_window(docs):
-    rows = {r.doc_id: _words(r.text) for r in docs.collect()}
+def _repeated_words(rows):
+    """Per document the places of all words in a window of 50 that stood before."""
     seen, want = {}, {k: set() for k in rows}
     for k in sorted(rows):
         for i in range(len(rows[k]) - 49):
@@ -58,8 +58,13 @@ def test_repeats_cover_every_shared_window(docs):
             if window in seen:
                 want[k] |= set(range(i, i + 50))
             seen.setdefault(window, k)
+    return want
+
+
+def test_repeats_cover_every_shared_window(docs):
+    want = _repeated_words({r.doc_id: _words(r.text) for r in docs.collect()})
     found = repeats.find_repeats(docs)
-    got = {k: set() for k in rows}
+    got = {k: set() for k in want}
     for r in found.collect():
         got[r.doc_id] |= set(range(r.start, r.end))
     assert got == want and want[14] and want[11]
@@ -67,6 +72,16 @@ def test_repeats_cover_every_shared_window(docs):
     assert 11 not in left and left[18] is None and left[17] == "" and left[14] == _prose(5, 80)
 
 
+def test_repeats_of_a_passage_whose_core_is_more_common(spark):
+    # made-up documents: one notice under the lead line of each source, followed by different articles
+    notice = _prose(7, 45)
+    rows = [(30 * i + s, f"{_prose(1000 + s, 5 + s % 6)} {notice} {_prose(5000 + 30 * i + s, 60)}") for i in range(12) for s in range(20)]
+    got = {k: set() for k, _ in rows}
+    for r in repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id] |= set(range(r.start, r.end))
+    assert got == _repeated_words({k: _words(t) for k, t in rows}) and all(got[k] for k in got if k >= 30)
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for result in (jaccard.link_similar(none), repeats.find_repeats(none), packing.pack(none), pii.find_personal_data(none)):
