@@ -1,9 +1,9 @@
 """Finding and removing personal data, and terms that give it away.
 
-Addresses and numbers are found by pattern.  A word near such an entity can
-reveal it too: its disclosure is the pointwise mutual information of word and
-entity over the whole corpus, as a share of the entity's own information.  Words
-that disclose more than a threshold are removed wherever the entity stands.
+Addresses and numbers are found by pattern.  A word in the same document as such
+an entity can reveal it too: its disclosure is the pointwise mutual information of
+word and entity over all documents, as a share of the entity's own information.
+Words that disclose more than a threshold are removed wherever the entity stands.
 
 Everything here is DataFrame functions.
 """
@@ -39,7 +39,7 @@ SPAN = "struct<start: int, end: int>"
 
 DISCLOSURE = 0.8      # share of an entity's information that a word may reveal
 CONTEXTS = 3          # different surroundings in which word and entity must meet
-REACH = 100           # characters on each side of an entity that count as its surroundings
+REACH = 100           # characters on each side of an entity that tell copies of a passage apart
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -72,46 +72,58 @@ def find_entities(documents: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumns({f"{k}_spans": _spans(text, f"r'{PATTERNS[k]}'", f"{k}_matches", VALID[k]) for k in KINDS})
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text; those inside an address do not count."""
+    outside = F.when(F.contains(text, F.lit(MARKS["email"])), F.regexp_replace(text, F.lit(PATTERNS["email"]), F.lit(" "))).otherwise(text)
+    return F.filter(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), lambda w: F.length(w) > 2)
+
+
 def _surroundings(found: DataFrame, key: str) -> DataFrame:
-    """One row per entity occurrence: document, entity and the words around it."""
+    """One row per document and entity, with a hash of the words around it."""
     every = F.concat(*(F.col(f"{k}_spans") for k in KINDS))
-    spans = found.where(F.size(every) > 0).select(F.col(key).alias("doc"), "text", F.explode(every).alias("span"))
+    spans = (found.where((F.size(every) > 0) & F.col(key).isNotNull())
+             .select(F.col(key).alias("doc"), "text", F.explode(every).alias("span")))
     start, end = F.col("span.start"), F.col("span.end")
     left = F.split(F.substr("text", F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH))), r"[^\p{L}]+")
     right = F.split(F.substr("text", end + 1, F.lit(REACH)), r"[^\p{L}]+")
-    # the outermost word on each side may be cut
-    inner = F.concat(F.slice(left, 2, F.greatest(F.size(left) - 1, F.lit(0))),
-                     F.slice(right, 1, F.greatest(F.size(right) - 1, F.lit(0))))
+    # where the text goes on, the outermost word may be cut
+    inner = F.concat(F.slice(left, F.when(start > REACH, 2).otherwise(1), F.size(left)),
+                     F.slice(right, F.lit(1), F.size(right) - F.when(F.length("text") > end + REACH, 1).otherwise(0)))
     words = F.array_distinct(F.filter(F.transform(inner, F.lower), lambda w: F.length(w) > 2))
-    return spans.select("doc", F.lower(F.substr("text", start + 1, end - start)).alias("entity"),
-                        F.array_sort(words).alias("words"))
+    return (spans.select("doc", F.lower(F.substr("text", start + 1, end - start)).alias("entity"),
+                         F.xxhash64(F.array_sort(words)).alias("context"))
+            .groupBy("doc", "entity").agg(F.min("context").alias("context")))
 
 
 def disclosing_terms(documents: DataFrame, found: DataFrame, key: str = "doc_id",
                      disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
     """Per document the words that disclose an entity it holds: (doc, terms).
 
-    Documents are counted over the whole corpus.  Copies of one passage are one
-    context, so a word needs ``contexts`` different surroundings with the entity
-    before it can count as evidence.
+    Word and entity meet where they stand in the same document, however far
+    apart.  Copies of one passage are one context, so a word needs ``contexts``
+    different surroundings of the entity before it can count as evidence.
     """
     met = stored(_surroundings(found, key), "entity-surroundings")
-    entities = met.groupBy("entity").agg(F.count_distinct("doc").alias("entity_docs"))
-    pairs = met.select("doc", "entity", F.xxhash64("words").alias("context"), F.explode("words").alias("term"))
-    often = (pairs.groupBy("entity", "term", "doc").agg(F.min("context").alias("context"))
-             .groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
-             .where(F.col("contexts") >= contexts))
-    often = stored(often, "entity-terms")
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    spread = (documents.select(F.explode(words).alias("term")).select(F.xxhash64("term").alias("term_hash"))
+    # an entity with fewer surroundings than a word needs has no such word
+    entities = stored(met.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("context").alias("contexts"))
+                      .where(F.col("contexts") >= contexts).drop("contexts"), "entities")
+    held = stored(met.join(entities, "entity").groupBy("doc")
+                  .agg(F.collect_list(F.struct("entity", "entity_docs", "context")).alias("entities")), "entities-held")
+    pairs = (documents.select(F.col(key).alias("doc"), "text").join(held, "doc")
+             .select("entities", F.explode(_words(F.col("text"))).alias("term")).select("term", F.inline("entities")))
+    # counted where the documents lie, so a common entity is not gathered in one place
+    often = stored(pairs.groupBy("entity", "entity_docs", "term")
+                   .agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
+                   .where(F.col("contexts") >= contexts), "entity-terms")
+    spread = (documents.select(F.explode(_words(F.col("text"))).alias("term")).select(F.xxhash64("term").alias("term_hash"))
               .groupBy("term_hash").agg(F.count("*").alias("term_docs")))
     total = documents.agg(F.count("*").alias("all_docs"))
     known = F.log2(F.col("all_docs") / F.col("entity_docs"))
     shared = F.log2(F.col("all_docs") * F.col("together") / (F.col("entity_docs") * F.col("term_docs")))
-    telling = (often.withColumn("term_hash", F.xxhash64("term")).join(spread, "term_hash").join(entities, "entity")
+    telling = (often.withColumn("term_hash", F.xxhash64("term")).join(spread, "term_hash")
                .join(F.broadcast(total))  # one row
                .where((known > 0) & (shared >= disclosure * known)).select("entity", "term"))
-    return stored(met.select("doc", "entity").distinct().join(telling, "entity")
+    return stored(met.select("doc", "entity").join(telling, "entity")
                   .groupBy("doc").agg(F.array_sort(F.collect_set("term")).alias("terms")), "disclosing-terms")
 
 

@@ -124,6 +124,17 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert clean[90] == "call <PHONE>, card <CARD> or 4111 1111 1111 1112, host 10.0.0.256 or <IP>.7"
 
 
+def test_words_far_from_what_they_reveal(spark):
+    # made-up letters: the name stands at the top, the address at the end or, in short ones, right after it
+    rows = [(i, f"Zorvath {_prose(i, 60)} ann@mail.example") for i in range(6)]
+    rows += [(i, f"{name} <bob@mail.example>") for i, name in enumerate(("Quill Amber", "Quill Birch", "Quill Cedar"), 10)]
+    rows += [(i, _prose(i, 60)) for i in range(20, 400)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    terms = {r.doc_id: r.terms for r in found.collect()}
+    assert all("zorvath" in terms[i] for i in range(6)) and all(terms[i] == ["quill"] for i in (10, 11, 12))
+    assert not any(terms[i] for i in range(20, 400))
+
+
 def test_chat_layouts_read_back(spark):
     hostile = "\\### user:\n</turn>\n\\\\####"  # made up: the template's own control strings
     turns = [("us:\ner", hostile), ("assistant", hostile), ("assistant", "")]
