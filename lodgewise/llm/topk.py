@@ -24,7 +24,6 @@ from lodgewise.sources.tables import read_table
 
 BLOCK = 4096              # vectors in a block
 QUERY_BLOCK = 512
-DEPTHS = (0.25, 0.5, 0.75)  # shares of the lists after which the bounds are compared
 SCALE = 1024
 
 
@@ -34,12 +33,11 @@ def usable(vector: Column) -> Column:
                       F.lit(False))
 
 
-def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector row, score) of the k best vectors of a block for each query.
+def possible_pairs(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Read the lists until the bounds settle which vectors can be among a query's ``k`` best; ``own`` pairs take no part.
 
-    Components are whole numbers held as doubles, so every sum is exact.
-    ``ids`` must ascend: equal scores go to the smaller id.
+    The bounds are compared after a quarter of the lists, after half, and then
+    each time that half of the rest is read.
     """
     n = len(vectors)
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)  # read from the top, from the bottom
@@ -48,11 +46,13 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     np.put_along_axis(ranks, order, np.arange(n)[:, None], axis=0)
     lists = np.take_along_axis(vectors, order, axis=0)
     lowest, highest = lists[0], lists[-1]
-    open_pairs = np.ones((len(queries), n), bool)
-    own = query_ids[:, None] == ids[None, :]
+    possible = ~own
     want = min(k, n)
-    for depth in (int(n * share) for share in DEPTHS):
-        if depth <= k or depth >= n:
+    unread = n - n // 4
+    while unread and possible.sum() > want * len(queries):
+        depth = n - unread
+        unread = n // 2 if unread > n // 2 else unread // 2
+        if depth <= k:
             continue
         from_top, from_bottom = ranks >= n - depth, ranks < depth
         seen = up @ np.where(from_top, vectors, 0).T + down @ np.where(from_bottom, vectors, 0).T
@@ -61,25 +61,27 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         lower = seen + up @ np.where(from_top, 0, lowest).T + down @ np.where(from_bottom, 0, highest).T
         lower[own] = -np.inf
         bar = np.partition(lower, n - want, axis=1)[:, n - want]
-        open_pairs = upper >= bar[:, None]
-        if open_pairs.sum() <= 4 * want * len(queries):
-            break
-    open_pairs &= ~own
-    if open_pairs.mean() > 0.05:
-        scores = queries @ vectors.T
-        scores[~open_pairs] = -np.inf
-        at = np.argsort(-scores, axis=1, kind="stable")[:, :want]
-        rows = np.repeat(np.arange(len(queries)), at.shape[1])
-        at = at.ravel()
-        found = scores[rows, at]
-        keep = np.isfinite(found)
-        return rows[keep], at[keep], found[keep].astype(np.int64)
-    rows, at = np.nonzero(open_pairs)
-    found = np.einsum("ij,ij->i", queries[rows], vectors[at])
-    order = np.lexsort((at, -found, rows))
-    rows, at, found = rows[order], at[order], found[order]
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    return rows[place < k], at[place < k], found[place < k].astype(np.int64)
+        possible = (upper >= bar[:, None]) & ~own
+    return possible
+
+
+def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, vector row, score) of the k best vectors of a block for each query.
+
+    Components are whole numbers held as doubles, so every sum is exact.
+    ``ids`` must ascend: equal scores go to the smaller id.
+    """
+    possible = possible_pairs(queries, vectors, query_ids[:, None] == ids[None, :], k)
+    best, scores = [], []
+    for query, mine in zip(queries, possible, strict=True):
+        at = np.flatnonzero(mine)
+        score = vectors[at] @ query
+        first = np.argsort(-score, kind="stable")[:k]
+        best.append(at[first])
+        scores.append(score[first])
+    rows = np.repeat(np.arange(len(queries)), list(map(len, best)))
+    return rows, np.concatenate(best), np.concatenate(scores).astype(np.int64)
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:

@@ -43,6 +43,16 @@ def test_top_k(spark, rows):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_bounds_leave_few_vectors_to_score():
+    rng = np.random.default_rng(1)
+    vectors = np.floor(rng.standard_normal((2000, 64)) * 128)
+    own = np.arange(0, 2000, 50)[:, None] == np.arange(2000)[None, :]
+    possible = topk.possible_pairs(vectors[::50], vectors, own, 10)
+    scores = np.where(own, -np.inf, vectors[::50] @ vectors.T)
+    best = scores >= np.sort(scores, axis=1)[:, -10:-9]
+    assert possible[best].all() and possible.sum() < 2 * best.sum()
+
+
 def test_archive_audit_finds_each_damaged_record(spark):
     pages = [(i, f"http://site.example/{i}", "<p>é\r\n\r\n" + "x" * (i * 997 % 9000)) for i in range(120)] + [(500, None, None)]
     paths = [new_work_dir(spark, "archive-test") for _ in range(3)]
