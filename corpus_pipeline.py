@@ -43,7 +43,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place all documents in training sequences."""
-    return packing.pack(docs)
+    return packing.pack_tokens(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewise.llm import pieces as vocabularies
 from lodgewise.sources.tables import read_table
 
 SEQUENCE_LENGTHS = (2048, 4096, 8192, 16384)
@@ -126,6 +127,11 @@ def pack(documents: DataFrame, key: str = "doc_id", length: Column | None = None
                                             "offset long, capacity long")
 
 
+def pack_tokens(documents: DataFrame) -> DataFrame:
+    """Place every document in training sequences, measured in tokens of the corpus vocabulary."""
+    return pack(vocabularies.count_tokens(documents, vocabularies.corpus_vocabulary()), length=F.col("n_tokens"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the corpus placed in training sequences."""
-    return pack(read_table(spark, folder, "documents"))
+    return pack_tokens(read_table(spark, folder, "documents"))

@@ -176,8 +176,8 @@ class Encoder:
         self.index: dict[str, int] = {}
         self.pool, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has; an empty or missing text has none."""
+    def _solve(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Index of every word of all texts in a row, and where each text's words end, from 0."""
         if len(self.index) > KEPT_WORDS:
             self._forget()
         words = [WORDS.findall(" " + text) if text else [] for text in texts]
@@ -187,12 +187,21 @@ class Encoder:
         if len(index) > known:
             ids, counts = encode_words(self.vocabulary, list(index)[known:])
             self.pool, self.counts = np.append(self.pool, ids), np.append(self.counts, counts)
+        return which, np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
+
+    def count(self, texts: list[str | None]) -> np.ndarray:
+        """How many ids each text has; an empty or missing text has none."""
+        which, bounds = self._solve(texts)
+        return np.diff(np.append(0, np.cumsum(self.counts[which]))[bounds])
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has; an empty or missing text has none."""
+        which, bounds = self._solve(texts)
         starts = np.cumsum(self.counts) - self.counts
         count = self.counts[which]
         ends = np.cumsum(count)
         ids = self.pool[np.repeat(starts[which] - (ends - count), count) + np.arange(count.sum())]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        return ids, np.diff(np.append(0, ends)[np.append(0, np.cumsum(sizes))])
+        return ids, np.diff(np.append(0, ends)[bounds])
 
 
 def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
@@ -200,6 +209,28 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     return b"".join(map(vocabulary.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _parts(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Bounds of the parts of a batch that are encoded at once."""
+    parts = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+    for part in np.unique(parts):
+        yield np.searchsorted(parts, part, "left"), np.searchsorted(parts, part, "right")
+
+
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_tokens) for every document, as :func:`encode_documents` counts them."""
+    rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    kind = rows.schema[key].dataType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for lo, hi in _parts(texts):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(encoder.count(texts[lo:hi]))], [key, "n_tokens"])
+
+    return rows.mapInArrow(count, f"`{key}` {kind}, n_tokens long")
+
+
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, token_ids, restored) for every document.
 
@@ -213,9 +244,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, key: str = "d
         encoder = Encoder(vocabulary)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            parts = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
-            for part in np.unique(parts):
-                lo, hi = np.searchsorted(parts, part, "left"), np.searchsorted(parts, part, "right")
+            for lo, hi in _parts(texts):
                 ids, counts = encoder.encode(texts[lo:hi])
                 ends = np.append(0, np.cumsum(counts))
                 restored = [decode(vocabulary, ids[a:b]) == t for a, b, t in zip(ends, ends[1:], texts[lo:hi], strict=False)]
@@ -226,7 +255,11 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, key: str = "d
     return rows.mapInArrow(encode, f"`{key}` {kind}, n_tokens long, token_ids array<int>, restored boolean")
 
 
+def corpus_vocabulary() -> Vocabulary:
+    """The 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded with the 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
-    vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    """Every document encoded with the corpus vocabulary."""
+    return encode_documents(read_table(spark, folder, "documents"), corpus_vocabulary())

@@ -105,6 +105,14 @@ def test_packing_places_every_character_once(docs):
         assert sorted(parts)[-1][0] + sorted(parts)[-1][1] == total
 
 
+def test_sequences_are_filled_with_tokens(docs):
+    tokens = {r.doc_id: r.n_tokens for r in pieces.encode_documents(docs, pieces.corpus_vocabulary()).collect()}
+    placed = dict.fromkeys(tokens, 0)
+    for r in packing.pack_tokens(docs).collect():
+        placed[r.doc_id] += r.length
+    assert placed == tokens and 0 < tokens[10] < len(_prose(1, 300))
+
+
 def test_personal_data_and_the_words_that_reveal_it(spark):
     # made-up data; "zorvath" stands near one address only, in different surroundings
     rows = [(i, f"{_prose(i, 5)} zorvath writes from ann@mail.example to {_prose(i + 50, 5)}") for i in range(5)]
