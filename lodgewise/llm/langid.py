@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from lodgewise.sources.tables import read_table
 
 UNKNOWN = "und"
-SAMPLE_TEXTS = 64          # labelled texts per language that the automata are built from
-SAMPLE_CHARS = 20_000      # characters per language, shared evenly by those texts
-STRETCH = 256              # characters parsed in one go; a phrase also ends where a stretch does
+SAMPLE_TEXTS = 24          # labelled texts per language that the automata are built from, each whole
+LONG_TEXT = 20_000         # longer texts are learned from only where a language has too few others
+STRETCH = 256              # characters of a text that are parsed side by side with its other stretches
 CHARS_AT_ONCE = 2_000_000
 GAP, STRANGE, PAD = 0, 1, 2  # codes of non-letters, letters in no sample, and filling after a text
 
@@ -99,25 +99,21 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
 
 
 def fit(documents: DataFrame, key: str = "doc_id", label: str = "lang", text: str = "text",
-        sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Learn from a bounded sample: per label, the texts whose hashed keys are lowest."""
-    rows = documents.select(F.col(label).alias("label"), F.xxhash64(F.col(key)).alias("order"),
-                            F.substring(F.col(text), 1, 4 * sample_chars).alias("text"))
-    rows = rows.where(F.col("label").isNotNull() & (F.length("text") > 0))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    chosen = rows.withColumn("rank", rank).where(F.col("rank") <= sample_texts).collect()
-    samples: dict[str, str] = {}
-    by_label: dict[str, list] = {}
-    for row in sorted(chosen, key=lambda r: (r["label"], r["rank"])):
-        by_label.setdefault(row["label"], []).append(row["text"])
-    for language, texts in by_label.items():
-        # shortest first, so that what short texts leave of their share goes to the long ones
-        left, parts = sample_chars, []
-        for i, t in enumerate(sorted(texts, key=len)):
-            parts.append(t[:left // (len(texts) - i)])
-            left -= len(parts[-1])
-        samples[language] = "\n".join(parts)
-    return build_model(samples)
+        sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
+    """Learn from a bounded number of labelled texts, each read whole: per label those whose hashed keys are lowest.
+
+    The rows are chosen without their texts, so only the chosen texts travel.
+    """
+    rows = documents.where(F.col(label).isNotNull() & (F.length(text) > 0)).select(
+        F.col(label).alias("label"), F.col(key).alias("key"), F.col(text).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("long", "order"))
+    chosen = (rows.select("label", "key", (F.length("text") > LONG_TEXT).alias("long"), F.xxhash64("key").alias("order"))
+              .withColumn("rank", rank).where(F.col("rank") <= sample_texts).select("label", "key").distinct())
+    texts = rows.join(F.broadcast(chosen), ["label", "key"]).groupBy("label", "key").agg(F.max("text").alias("text")).collect()
+    samples: dict[str, list[str]] = {}
+    for row in sorted(texts, key=lambda r: (r["label"], str(r["key"]))):
+        samples.setdefault(row["label"], []).append(row["text"])
+    return build_model({language: "\n".join(parts) for language, parts in samples.items()})
 
 
 def _codes(model: LanguageModel) -> np.ndarray:
@@ -129,7 +125,13 @@ def _codes(model: LanguageModel) -> np.ndarray:
 
 
 def cross_parse(model: LanguageModel, codes: np.ndarray, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases per text and language, and each text's length in characters (0 if it has no letter)."""
+    """Phrases per text and language, and each text's length in characters (0 if it has no letter).
+
+    All stretches of all texts are parsed at once, each from no open phrase.  A
+    stretch that should have begun in the state where the one before it ended is
+    parsed again from there, until all ends and beginnings meet.  Parses from
+    different states soon fall in step, so this takes few rounds.
+    """
     parts = []
     for text in texts:
         mine = codes[np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)]
@@ -145,14 +147,23 @@ def cross_parse(model: LanguageModel, codes: np.ndarray, texts: list[str | None]
         grid.reshape(-1)[row * STRETCH: row * STRETCH + len(part)] = part
     steps = np.ascontiguousarray(grid.T).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), stretches)
-    phrases = np.zeros((len(model.languages), len(texts)))
+    leads = np.zeros(len(grid), bool)
+    leads[first[stretches > 0]] = True
+    phrases = np.ones((len(model.languages), len(texts)))  # the phrase open at the end of a text
     for k, table in enumerate(model.tables):
-        state, count = np.zeros(len(grid), np.int64), np.ones(len(grid), np.int64)
-        for step in steps:
-            entry = table.take(state + step)
-            count += entry & 3
-            state = entry >> 2
-        phrases[k] = np.bincount(owner, count, len(texts))
+        begins, ends, counts = (np.zeros(len(grid), np.int64) for _ in range(3))
+        todo = np.arange(len(grid))
+        while len(todo):
+            state, count = begins[todo], np.zeros(len(todo), np.int64)
+            for step in steps if len(todo) == len(grid) else steps[:, todo]:
+                entry = table.take(state + step)
+                count += entry & 3
+                state = entry >> 2
+            ends[todo], counts[todo] = state, count
+            carried = np.where(leads, 0, np.roll(ends, 1))
+            todo = np.flatnonzero(carried != begins)
+            begins = carried
+        phrases[k] += np.bincount(owner, counts, len(texts))
     return phrases, lengths
 
 

@@ -16,10 +16,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewise.llm import pieces as vocabularies
+from lodgewise.llm.pieces import Encoder, Vocabulary, corpus_vocabulary
 from lodgewise.sources.tables import read_table
 
 SEQUENCE_LENGTHS = (2048, 4096, 8192, 16384)
@@ -68,13 +68,13 @@ def best_fit(lengths: np.ndarray, openable: Sequence[int], permitted: Sequence[i
     return bins, offsets, final, float(sum(cost(int(c)) for c in final))
 
 
-def pack(documents: DataFrame, key: str = "doc_id", length: Column | None = None,
+def pack(documents: DataFrame, key: str = "doc_id", vocabulary: Vocabulary | None = None,
          permitted: Sequence[int] = SEQUENCE_LENGTHS, cost: Callable[[int], float] = sequence_cost,
          block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """Place every document in training sequences.
 
-    ``length`` is a document's number of tokens (by default the code points of
-    ``text``).  A document longer than the longest sequence is cut into full
+    A document is as long as its ``text`` has tokens of the ``vocabulary``, or
+    code points if none is given.  A document longer than the longest sequence is cut into full
     sequences and a rest.  Returns one row per piece: the document's key, the
     piece's ``start`` and ``length`` in it, its ``sequence_id``, its ``offset``
     there, and that sequence's ``capacity``.
@@ -87,8 +87,8 @@ def pack(documents: DataFrame, key: str = "doc_id", length: Column | None = None
     sizes = sorted({int(c) for c in permitted})
     if not sizes or sizes[0] <= 0:
         raise ValueError("permitted lengths must be positive")
-    length = F.length("text") if length is None else length
-    rows = documents.select(F.col(key).alias("key"), F.coalesce(length, F.lit(0)).cast("long").alias("n"))
+    measured = F.col("text") if vocabulary else F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    rows = documents.select(F.col(key).alias("key"), measured.alias("measured"))
     key_type = rows.schema["key"].dataType.simpleString()
 
     def packed(keys: list[pd.Series], lengths: list[np.ndarray], first_bin: int) -> tuple[pd.DataFrame, int]:
@@ -106,8 +106,9 @@ def pack(documents: DataFrame, key: str = "doc_id", length: Column | None = None
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_bin = TaskContext.get().partitionId() << 36
         keys, lengths, held = [], [], 0
+        encoder = Encoder(vocabulary) if vocabulary else None
         for batch in batches:
-            n = batch["n"].to_numpy(np.int64)
+            n = encoder.count(batch["measured"].to_list()) if encoder else batch["measured"].to_numpy(np.int64)
             # cut the batch where a block is full, counting the pieces of long documents
             blocks = (held + np.cumsum(np.maximum(1, -(-n // sizes[-1])))) // block_pieces
             for block in np.unique(blocks):
@@ -129,7 +130,7 @@ def pack(documents: DataFrame, key: str = "doc_id", length: Column | None = None
 
 def pack_tokens(documents: DataFrame) -> DataFrame:
     """Place every document in training sequences, measured in tokens of the corpus vocabulary."""
-    return pack(vocabularies.count_tokens(documents, vocabularies.corpus_vocabulary()), length=F.col("n_tokens"))
+    return pack(documents, vocabulary=corpus_vocabulary())
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

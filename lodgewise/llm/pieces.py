@@ -12,6 +12,7 @@ together, position by position, in arrays.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -27,9 +28,11 @@ from lodgewise.sources.tables import read_table
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+NEVER = -1e8            # pieces scored below this are kept for other uses than encoding
+RANK_OFFSET = 100       # the most common pieces of a vocabulary are about equally common
 WORDS = re.compile(" *[^ ]+| +")
 KEPT_WORDS = 400_000    # words whose encodings a worker keeps between batches
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 200_000  # bounds the arrays that a worker holds while it encodes
 
 
 @dataclass(frozen=True)
@@ -85,19 +88,30 @@ def build_vocabulary(pieces: dict[int, tuple[str, float]], byte_ids: list[int],
             slot_of[children[c]] = start + c
         top = max(top, start + codes[-1])
     top += 257
-    ordinary = [s for _, s in pieces.values() if s > -1e8]
+    ordinary = [s for _, s in pieces.values() if s > NEVER]
     return Vocabulary(tuple(texts), base[:top], check[:top], piece[:top], scores, np.array(byte_ids, np.int32),
                       min(ordinary) - UNKNOWN_PENALTY)
 
 
-def load_vocabulary(path: str) -> Vocabulary:
-    """Read a SentencePiece model file that has byte pieces; control pieces never match text."""
+def load_vocabulary(path: str, ranked: bool = False) -> Vocabulary:
+    """Read a SentencePiece model file that has byte pieces; control pieces never match text.
+
+    Files made by merging store each piece's negative rank instead of a log
+    probability (``ranked``).  Pieces are merged in order of frequency, so by the
+    law that a frequency falls with its rank, the log probability is about minus
+    the logarithm of the rank.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     byte_ids = [i for i in ids if model.is_byte(i)]
     if len(byte_ids) != 256:
         raise ValueError("the model has no byte pieces")
-    return build_vocabulary({i: (model.id_to_piece(i), model.get_score(i)) for i in ids if not (
+
+    def score(i: int) -> float:
+        stored = model.get_score(i)
+        return -math.log(RANK_OFFSET - stored) if ranked and stored > NEVER else stored
+
+    return build_vocabulary({i: (model.id_to_piece(i), score(i)) for i in ids if not (
         model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}, byte_ids, len(ids))
 
 
@@ -191,8 +205,11 @@ class Encoder:
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         """How many ids each text has; an empty or missing text has none."""
-        which, bounds = self._solve(texts)
-        return np.diff(np.append(0, np.cumsum(self.counts[which]))[bounds])
+        counts = [np.zeros(0, np.int64)]
+        for lo, hi in _parts(texts):
+            which, bounds = self._solve(texts[lo:hi])
+            counts.append(np.diff(np.append(0, np.cumsum(self.counts[which]))[bounds]))
+        return np.concatenate(counts)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has; an empty or missing text has none."""
@@ -209,28 +226,13 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     return b"".join(map(vocabulary.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def _parts(texts: list[str]) -> Iterator[tuple[int, int]]:
+def _parts(texts: list[str | None]) -> Iterator[tuple[int, int]]:
     """Bounds of the parts of a batch that are encoded at once."""
-    parts = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+    parts = np.cumsum([len(t or "") for t in texts]) // CHARS_AT_ONCE
     for part in np.unique(parts):
         yield np.searchsorted(parts, part, "left"), np.searchsorted(parts, part, "right")
 
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_tokens) for every document, as :func:`encode_documents` counts them."""
-    rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    kind = rows.schema[key].dataType.simpleString()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for lo, hi in _parts(texts):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], pa.array(encoder.count(texts[lo:hi]))], [key, "n_tokens"])
-
-    return rows.mapInArrow(count, f"`{key}` {kind}, n_tokens long")
-
-
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, token_ids, restored) for every document.
 
@@ -257,7 +259,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, key: str = "d
 
 def corpus_vocabulary() -> Vocabulary:
     """The 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
-    return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ranked=True)
 
 
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:

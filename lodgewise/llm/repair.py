@@ -159,7 +159,9 @@ def plan_edits(numbered: DataFrame) -> DataFrame:
                     at += edit != INSERT
             yield pd.DataFrame(out, columns=["key", "step", "edit", "n", "role"]).astype({"n": "Int64"})
 
-    return (rows.repartition("key").sortWithinPartitions("key", "n")
+    # these rows are small but take time, so they are dealt to a fixed number of tasks, not by their bytes
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(tasks, "key").sortWithinPartitions("key", "n")
             .mapInPandas(plan, f"key {kind}, step long, edit string, n long, role string"))
 
 

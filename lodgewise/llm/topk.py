@@ -121,9 +121,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, key: str = "vec_id", v
     def rows(of: DataFrame) -> DataFrame:
         return of.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v"))
 
-    # every query block meets every vector block once: the work of a stated query set against all rows
-    asked = _blocks(rows(queries), QUERY_BLOCK).toDF("query_ids", "queries", "width")
-    pairs = _blocks(rows(vectors), BLOCK).join(asked, "width")
+    # every query block meets every vector block once: the work of a stated query set against all rows.
+    # Vector blocks are spread over groups, and each group gets a copy of every query block.
+    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = (_blocks(rows(queries), QUERY_BLOCK).toDF("query_ids", "queries", "width")
+             .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    spread = _blocks(rows(vectors), BLOCK).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
+    # a stated number of partitions is not merged again, though these rows are few
+    pairs = spread.repartition(groups, "width", "group").join(asked.repartition(groups, "width", "group"), ["width", "group"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

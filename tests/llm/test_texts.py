@@ -2,9 +2,11 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from lodgewise.llm import chat, jaccard, langid, packing, pieces, pii, repeats
@@ -193,6 +195,43 @@ def test_pieces_restore_texts_and_find_the_best_path(spark):
         unknown = sum(c not in text for c in sample)
         if sample:
             assert np.isclose(vocabulary.scores[ids[a:b]].sum() + unknown * vocabulary.unknown_score, best(" " + sample))
-    real = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    real = pieces.corpus_vocabulary()
     rows = spark.createDataFrame([(1, "Hello,  wörld ☃\n"), (2, None)], "doc_id long, text string")
     assert all(r.restored for r in pieces.encode_documents(rows, real).collect())
+
+
+def test_common_words_are_one_piece_and_paths_are_best_in_the_real_vocabulary():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary, own = pieces.corpus_vocabulary(), sentencepiece.SentencePieceProcessor(model_file=path)
+    score = {vocabulary.pieces[i]: vocabulary.scores[i] for i in range(own.get_piece_size())
+             if not (own.is_byte(i) or own.is_control(i) or own.is_unknown(i))}
+
+    def best(word):
+        values = [0.0] + [-np.inf] * len(word)
+        for end in range(1, len(word) + 1):
+            values[end] = max(values[start] + score.get(word[start:end].encode(), -np.inf) for start in range(end))
+        return values[-1]
+
+    words = "the international house of information knows unbelievably rearranged possibilities straßenbahn".split()
+    for word in words:
+        ids, _ = pieces.Encoder(vocabulary).encode([word])
+        assert np.isclose(vocabulary.scores[ids].sum(), best(" " + word)), word
+        assert len(ids) <= len(own.encode(word)) + 1
+    assert [len(pieces.Encoder(vocabulary).encode([w])[0]) for w in words[:5]] == [1] * 5
+
+
+def test_phrases_run_on_over_the_stretches_of_a_text():
+    model = langid.build_model({"x": _prose(8, 300), "y": _prose(9, 40) + " abc" * 50})
+    texts = [_prose(10, 900), "", None, _prose(8, 200), "ab " * 2000, "12", "é" + _prose(9, 30)]
+    phrases, _ = langid.cross_parse(model, langid._codes(model), texts)
+    for k, sample in enumerate([_prose(8, 300), _prose(9, 40) + " abc" * 50]):
+        for i, text in enumerate(texts):
+            rest = langid._only_letters(text or "")
+            rest = re.sub(" +", " ", rest) if rest.strip() else ""
+            count = 0
+            while rest:
+                n = 1
+                while n < len(rest) and rest[:n + 1] in sample:
+                    n += 1
+                rest, count = rest[n:], count + 1
+            assert phrases[k, i] == max(count, 1), (k, i, phrases[k, i], count)
