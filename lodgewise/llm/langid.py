@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lodgewise.sources.tables import read_table
 
 UNKNOWN = "und"
-SAMPLE_TEXTS = 24          # labelled texts per language that the automata are built from, each whole
+SAMPLE_TEXTS = 8           # labelled texts per language that the automata are built from, each whole
 LONG_TEXT = 20_000         # longer texts are learned from only where a language has too few others
 STRETCH = 256              # characters of a text that are parsed side by side with its other stretches
 CHARS_AT_ONCE = 2_000_000
