@@ -8,11 +8,13 @@ return what they stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.operators import changes, quality
-from lodgewise.plans import catalog, feeds, loads, reports
+from lodgewise.plans import catalog, feeds, history, loads, people, reports, stays
 from lodgewise.session import new_work_dir
 from lodgewise.sources import landed, partner
 from lodgewise.sources.tables import read_table
@@ -283,6 +285,14 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
                                     _t(spark, folder, "customers"))
 
 
+def replay_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine failing change rows, then repair their spelling and load those that pass."""
+    store = _new_store(spark, folder, "replay")
+    parts = _updates(spark, folder), _t(spark, folder, "lodgings"), _t(spark, folder, "customers")
+    loads.quarantine_batches(store, *parts)
+    return loads.replay_quarantined(store, *parts)
+
+
 def refresh_property_kpis(spark: SparkSession, folder: str) -> DataFrame:
     store = loads.BookingStore(spark, new_work_dir(spark, "property-kpis"))
     return loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc(), _t(spark, folder, "bookings"))
@@ -387,3 +397,35 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_guests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeat_guests(_t(spark, folder, "customers"), _t(spark, folder, "bookings"))
+
+
+# Guests and stays looked at across records and over time.
+
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    return people.customer_master(_t(spark, folder, "customers"), _t(spark, folder, "bookings"))
+
+
+def booking_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.booking_change_history(_t(spark, folder, "load_audit"), _updates(spark, folder))
+
+
+def reconcile_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return history.reconcile_audit(_t(spark, folder, "load_audit"), _t(spark, folder, "bookings"))
+
+
+def overbooked_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.overbooked_periods(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
+
+
+def revenue_per_available_night(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.revenue_per_available_night(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
+
+
+def price_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.price_anomalies(_t(spark, folder, "bookings"))
+
+
+def revenue_year_on_year(spark: SparkSession, folder: str, first: dt.date = dt.date(2025, 7, 1),
+                         last: dt.date = dt.date(2025, 9, 30)) -> DataFrame:
+    """By default the third quarter of 2025 beside that of 2024."""
+    return stays.revenue_year_on_year(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"), first, last)

@@ -27,7 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgewise.functions.columns import bad_stay, bad_status, bucket_index, negative, reasons, too_long
+from lodgewise.functions.columns import (bad_stay, bad_status, bucket_index, negative, normalized_status, reasons,
+                                         too_long)
 from lodgewise.schemas import BATCH_COLUMNS, LIMITED_BATCH_COLUMNS
 
 FAILING_RULES = ("duplicate_insert", "null_write", "too_long")
@@ -387,3 +388,12 @@ def quarantine_reasons(staged: DataFrame, lodgings: DataFrame, customers: DataFr
                 (F.col("_conflict"), "conflict")])
     out = rows.select("batch_id", *BATCH_COLUMNS, *keep, reasons(*flags).alias("reasons"))
     return out.withColumn("accepted", F.size("reasons") == 0)
+
+
+def repaired_spelling(staged: DataFrame) -> DataFrame:
+    """Staged rows without outer spaces in ids and status, with the status in lower case and its declared spelling.
+
+    Missing values and all other columns stay as they are; repairing twice changes nothing more.
+    """
+    ids = {c: F.trim(c) for c in LIMITED_BATCH_COLUMNS}
+    return staged.withColumns(ids | {"status": normalized_status(F.lower(F.trim("status")))})

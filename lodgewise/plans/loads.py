@@ -12,7 +12,8 @@ Layout under one store folder (on shared storage):
 * ``runs/<attempt>/bookings`` and ``audit`` - the new contents of the partitions an
   attempt rewrites, dropped once they are published;
 * ``property_kpis/`` - the per-property KPI table, replaced on each refresh;
-* ``quarantine/`` - staged rows held back with their reasons.
+* ``quarantine/`` - staged rows held back with their reasons, and since when they are released, if they are;
+* ``replays/`` and ``replays_done/`` - what each replay of quarantined rows decided, and the replays that are finished.
 
 A load never rewrites the whole fact table.  A booking's check-in date and id
 never change, so a load touches only the (month, bucket) partitions of the
@@ -36,13 +37,14 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgewise.functions.columns import month_text
 from lodgewise.operators.changes import ORDER, BatchJudge, audit_rows
 from lodgewise.operators.upsert import (apply_to_stored, batch_results, inserted_bookings, key_effects,
                                         resolve)
 from lodgewise.plans import reports
-from lodgewise.schemas import AUDIT_DDL, BOOKINGS
+from lodgewise.schemas import AUDIT_DDL, BATCH_DDL, BOOKINGS
 
 BOOKINGS_TABLE_DDL = BOOKINGS.ddl() + ", check_in_month string, booking_bucket int"
 PARTITION_COLUMNS = ("check_in_month", "booking_bucket")
@@ -50,6 +52,9 @@ PARTITION_COLUMNS = ("check_in_month", "booking_bucket")
 ROWS_PER_PARTITION = 4_000_000
 LOG_DDL = ("run_id string, batch_id string, outcome string, staged bigint, updated bigint, "
            "inserted bigint, loaded_at timestamp, elapsed_seconds double")
+QUARANTINE_DDL = (f"{BATCH_DDL}, sent_at timestamp, reasons array<string>, held_at timestamp, released_at timestamp, "
+                  "released_by string, batch_id string")
+REPLAY_DDL = f"{QUARANTINE_DDL}, reasons_before array<string>, replay_id string"
 KPI_DDL = ("property_id string, property_name string, property_type string, location string, "
            "completed_bookings bigint, total_revenue decimal(22,2), computed_at timestamp")
 
@@ -80,6 +85,8 @@ class BookingStore:
         self.runs = f"{self.root}/runs"
         self.kpis = f"{self.root}/property_kpis"
         self.quarantine = f"{self.root}/quarantine"
+        self.replays = f"{self.root}/replays"
+        self.replays_done = f"{self.root}/replays_done"
 
     def run_folder(self, attempt: str) -> str:
         return f"{self.runs}/{attempt}/bookings"
@@ -116,6 +123,16 @@ class BookingStore:
             return self.spark.createDataFrame([], "run_id string")
         return self.spark.read.schema("run_id string").parquet(self.published)
 
+    def read_quarantine(self) -> DataFrame:
+        """Quarantined change rows; those with ``released_at`` have been repaired and loaded since."""
+        return self._read(self.quarantine, QUARANTINE_DDL)
+
+    def _read(self, path: str, ddl: str) -> DataFrame:
+        """The dataset at ``path``, or no rows if none has been written."""
+        if not table_exists(self.spark, path):
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(path)
+
     def read_kpis(self) -> DataFrame:
         return self.spark.read.schema(KPI_DDL).parquet(self.kpis)
 
@@ -358,11 +375,68 @@ def quarantine_batches(store: BookingStore, staged: DataFrame, lodgings: DataFra
 
     as_of = as_of or now_utc()
     judged = quarantine_reasons(staged, lodgings, customers, keep=("sent_at",)).checkpoint()
-    held = judged.where(~F.col("accepted"))
-    # a batch replaces its own quarantined rows, so a retry repeats none
-    (held.select("batch_id", *BOOKINGS.column_names[:8], "reasons", F.lit(as_of).cast("timestamp").alias("held_at"))
-     .repartitionByRange("batch_id", "booking_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.quarantine))
+    # a batch replaces its own quarantined rows, so a retry repeats none; once replayed, its rows stay as they are
+    replayed = store.read_quarantine().where(F.col("released_at").isNotNull()).select("batch_id").distinct().checkpoint()
+    _write_quarantine(judged.where(~F.col("accepted")).join(replayed, "batch_id", "left_anti").select(
+        "*", F.lit(as_of).cast("timestamp").alias("held_at"), F.lit(None).cast("timestamp").alias("released_at"),
+        F.lit(None).cast("string").alias("released_by")), store.quarantine)
     load_batches(store, with_batch_order(judged.where("accepted").select("batch_id", "sent_at", *BOOKINGS.column_names[:8]),
                                          "sent_at"), lodgings, customers, as_of=as_of)
     return judged.select("batch_id", "booking_id", "accepted", "reasons")
+
+
+def _write_quarantine(rows: DataFrame, path: str) -> None:
+    """Replace the quarantined rows of the batches in ``rows``."""
+    columns = [f.name for f in StructType.fromDDL(QUARANTINE_DDL).fields]
+    (rows.select(*columns).repartitionByRange("batch_id", "booking_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def replay_quarantined(store: BookingStore, staged: DataFrame, lodgings: DataFrame, customers: DataFrame,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Repair the spelling of quarantined rows, judge their batches again and load the rows that now pass.
+
+    ``staged`` holds the change rows as sent; those accepted at first are judged
+    again beside the repaired ones, since both can conflict.  The decisions are
+    stored before anything is loaded, so a replay that stops is finished by the
+    next one.  Released rows are loaded as batches of their own, named after
+    their batch and the replay, and are marked in the quarantine table, so no
+    replay loads them again; the others stay there with their new reasons.
+    Returns the replayed rows with their reasons before and after.
+    """
+    from lodgewise.operators.changes import quarantine_reasons, repaired_spelling
+
+    spark = store.spark
+    done = store._read(store.replays_done, "replay_id string")
+    for row in store._read(store.replays, REPLAY_DDL).select("replay_id").distinct().join(done, "replay_id", "left_anti").collect():
+        _finish_replay(store, row["replay_id"], lodgings, customers)
+
+    replay = uuid.uuid4().hex
+    held = store.read_quarantine().where(F.col("released_at").isNull())
+    batches = held.select("batch_id").distinct()
+    accepted = quarantine_reasons(staged.join(batches, "batch_id", "left_semi"), lodgings, customers, keep=("sent_at",)).where("accepted")
+    again = repaired_spelling(held.withColumnRenamed("reasons", "reasons_before")).unionByName(
+        accepted.drop("reasons", "accepted"), allowMissingColumns=True)
+    judged = (quarantine_reasons(again, lodgings, customers, keep=("sent_at", "held_at", "reasons_before"))
+              .where(F.col("reasons_before").isNotNull()))
+    stamp = F.lit(as_of or now_utc()).cast("timestamp")
+    (judged.withColumns({"released_at": F.when(F.col("accepted"), stamp), "released_by": F.when(F.col("accepted"), replay),
+                         "replay_id": F.lit(replay)}).drop("accepted")
+    .write.mode("append").partitionBy("replay_id").parquet(store.replays))
+    _finish_replay(store, replay, lodgings, customers)
+    rows = spark.read.schema(REPLAY_DDL).parquet(store.replays).where(F.col("replay_id") == replay)
+    return rows.select("batch_id", "booking_id", "status", "reasons_before", F.col("reasons").alias("reasons_after"),
+                       F.col("released_at").isNotNull().alias("released"))
+
+
+def _finish_replay(store: BookingStore, replay: str, lodgings: DataFrame, customers: DataFrame) -> None:
+    """Load what a replay released and update the quarantine table; repeating this changes nothing."""
+    from lodgewise.operators.changes import with_batch_order
+
+    rows = store.spark.read.schema(REPLAY_DDL).parquet(store.replays).where(F.col("replay_id") == replay)
+    released = rows.where(F.col("released_at").isNotNull()).withColumn("batch_id", F.concat_ws("/", "batch_id", "replay_id"))
+    load_batches(store, with_batch_order(released.select("batch_id", "sent_at", *BOOKINGS.column_names[:8]), "sent_at"), lodgings, customers)
+    # rows released by earlier replays lie in the same partitions and are written again with them
+    earlier = store.read_quarantine().where(F.col("released_by") != replay).join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
+    _write_quarantine(rows.select(*earlier.columns).unionByName(earlier).checkpoint(), store.quarantine)
+    store.spark.createDataFrame([(replay,)], "replay_id string").write.mode("append").parquet(store.replays_done)
