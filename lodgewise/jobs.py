@@ -17,7 +17,7 @@ from lodgewise.operators import changes, quality
 from lodgewise.plans import catalog, feeds, history, loads, people, reports, stays
 from lodgewise.session import new_work_dir
 from lodgewise.sources import landed, partner
-from lodgewise.sources.tables import read_table
+from lodgewise.sources.tables import read_table, table_path
 from lodgewise.streaming import bookings as stream
 
 
@@ -25,6 +25,13 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _published(spark: SparkSession, folder: str, view: str) -> DataFrame:
+    """Publish a dashboard view over the tables of ``folder`` and return its rows."""
+    paths = {name: table_path(folder, name) for name in ("lodgings", "customers", "bookings")}
+    catalog.register_files(spark, new_work_dir(spark, "dashboard-views"), paths)
+    return catalog.publish_view(spark, view)
+
+
 # Reports over the stored tables.
 
 def property_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +39,7 @@ def property_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_property_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gold_property_revenue(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
+    return _published(spark, folder, "vw_property_revenue_report")
 
 
 def property_revenue_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +59,7 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gold_monthly_revenue(_t(spark, folder, "bookings"))
+    return _published(spark, folder, "vw_monthly_revenue")
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +67,7 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gold_top_customers(_t(spark, folder, "customers"), _t(spark, folder, "bookings"))
+    return _published(spark, folder, "vw_top_customers")
 
 
 def top_customers_top_n(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +87,7 @@ def cancellation_rate_booked_only(spark: SparkSession, folder: str) -> DataFrame
 
 
 def gold_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gold_executive_summary(_t(spark, folder, "bookings"))
+    return _published(spark, folder, "vw_executive_summary")
 
 
 def booking_details(spark: SparkSession, folder: str) -> DataFrame:

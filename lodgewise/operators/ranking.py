@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import bucket_index
+from lodgewise.session import pinned
 
 
 def descending_rank(df: DataFrame, value: str, out: str, ranges: int | None = None) -> DataFrame:
@@ -28,8 +29,8 @@ def descending_rank(df: DataFrame, value: str, out: str, ranges: int | None = No
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Cached, not checkpointed: it is recomputable from the input, which this function never changes.
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_mult")).persist()
+    df = pinned(df)  # read for the counts and again for the final join
+    counts = pinned(df.groupBy(value).agg(F.count(F.lit(1)).alias("_mult")))
 
     bounds: list[float] = []
     if ranges > 1:

@@ -105,7 +105,7 @@ def conform_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     return declared_columns(spark)
 
 
-# The four dashboard views, in Spark SQL.  Means are decimal quotients rounded once; the
+# The four dashboard views, in Spark SQL over the stored tables named in braces.  Means are decimal quotients rounded once; the
 # cancellation percentage is computed in integers.  A spend's rank is 1 plus the customers with a
 # larger spend: those in higher bands (a window over the list of bands) plus those above it in its
 # own band (a window per band), so no window holds every customer.  A band is the spend's integer
@@ -123,17 +123,17 @@ GOLD_VIEWS = {
                CAST(round(try_divide(CAST(b.nights AS DECIMAL(20,0)), CAST(b.completed_bookings AS DECIMAL(20,0))), 1)
                    AS DECIMAL(38,1)) AS avg_stay_nights,
                b.first_completed_stay, b.last_completed_stay
-        FROM silver.lodgings p
+        FROM {lodgings} p
         JOIN (SELECT property_id, count(*) AS completed_bookings,
                      CAST(sum(revenue) AS DECIMAL(22,2)) AS total_revenue, count(revenue) AS revenues,
                      sum(datediff(check_out_date, check_in_date)) AS nights,
                      min(check_in_date) AS first_completed_stay, max(check_in_date) AS last_completed_stay
-              FROM silver.bookings WHERE status = 'completed' GROUP BY property_id) b
+              FROM {bookings} WHERE status = 'completed' GROUP BY property_id) b
           ON b.property_id = p.property_id
         ORDER BY total_revenue DESC NULLS FIRST, property_id
         """),
     "vw_executive_summary": (
-        "Single-row executive KPIs: bookings by status, realised and pipeline revenue, cancellation rate",
+        "How many bookings stand in each state, what they earned or will earn, and how many fell through",
         """
         SELECT total_bookings, completed_bookings, cancelled_bookings, confirmed_bookings,
                realised_revenue, pipeline_revenue,
@@ -148,7 +148,7 @@ GOLD_VIEWS = {
                          AS realised_revenue,
                      CAST(coalesce(sum(CASE WHEN status = 'confirmed' THEN revenue END), 0) AS DECIMAL(22,2))
                          AS pipeline_revenue
-              FROM silver.bookings)
+              FROM {bookings})
         """),
     "vw_monthly_revenue": (
         "Completed bookings and revenue per check-in month",
@@ -157,7 +157,7 @@ GOLD_VIEWS = {
                CAST(sum(revenue) AS DECIMAL(22,2)) AS total_revenue,
                CAST(round(try_divide(sum(revenue), CAST(count(revenue) AS DECIMAL(20,0))), 2) AS DECIMAL(38,2))
                    AS avg_booking_value
-        FROM silver.bookings WHERE status = 'completed'
+        FROM {bookings} WHERE status = 'completed'
         GROUP BY date_format(check_in_date, 'yyyy-MM')
         ORDER BY month
         """),
@@ -168,8 +168,8 @@ GOLD_VIEWS = {
             SELECT customer_id, concat(first_name, ' ', last_name) AS customer_name, loyalty_tier, country,
                    sum(stays) AS completed_stays, CAST(sum(spend) AS DECIMAL(22,2)) AS lifetime_spend
             FROM (SELECT customer_id, count(*) AS stays, sum(revenue) AS spend
-                  FROM silver.bookings WHERE status = 'completed' GROUP BY customer_id)
-            JOIN silver.customers USING (customer_id)
+                  FROM {bookings} WHERE status = 'completed' GROUP BY customer_id)
+            JOIN {customers} USING (customer_id)
             GROUP BY customer_id, first_name, last_name, loyalty_tier, country),
         d AS (SELECT lifetime_spend, count(*) AS n, floor(lifetime_spend) AS u FROM g GROUP BY lifetime_spend),
         p AS (SELECT *, CAST(concat('1', repeat('0', greatest(length(CAST(abs(u) AS STRING)) - 3, 0)))
@@ -194,24 +194,39 @@ GOLD_VIEWS = {
 }
 
 
+def gold_report(view: str, **tables: DataFrame) -> DataFrame:
+    """The rows that a dashboard view would show over the given tables."""
+    return next(iter(tables.values())).sparkSession.sql(GOLD_VIEWS[view][1], **tables)
+
+
+def publish_view(spark: SparkSession, view: str) -> DataFrame:
+    """Create or replace one view in ``gold`` over the tables of ``silver``, and return it."""
+    description, sql = GOLD_VIEWS[view]
+    sql = sql.format(**{table.name: f"{SILVER}.{table.name}" for table in STORED_TABLES})
+    spark.sql(f"CREATE OR REPLACE VIEW {GOLD}.{view} COMMENT '{description}' AS {sql}")
+    return spark.table(f"{GOLD}.{view}")
+
+
+def register_files(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Name stored Parquet tables in ``silver``; no rows are copied, and each read sees the files as they are."""
+    ensure_databases(spark, root)
+    for table, path in paths.items():
+        _drop_entry(spark, f"{SILVER}.{table}")
+        spark.sql(f"CREATE VIEW {SILVER}.{table} AS SELECT * FROM parquet.`{path}`")
+
+
 def register_silver(spark: SparkSession, root: str, bookings_path: str, lodgings: DataFrame,
                     customers: DataFrame) -> None:
     """silver.bookings over the stored (month-partitioned) fact table; the dimensions stored beside it."""
-    ensure_databases(spark, root)
-    name = f"{SILVER}.bookings"
-    _drop_entry(spark, name)
     # a view lists the files whenever it is read, so it shows every load without a refresh
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{bookings_path}`")
+    register_files(spark, root, {"bookings": bookings_path})
     for name, df in (("lodgings", lodgings), ("customers", customers)):
-        spark.sql(f"DROP TABLE IF EXISTS {SILVER}.{name}")
+        _drop_entry(spark, f"{SILVER}.{name}")
         df.write.mode("overwrite").option("path", f"{root}/{name}").saveAsTable(f"{SILVER}.{name}")
 
 
 def publish_gold_views(spark: SparkSession) -> DataFrame:
     """Create or replace the four views in ``gold``; one row per view with the rows it returns now."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD}")
-    counts = []
-    for view, (description, sql) in GOLD_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {GOLD}.{view} COMMENT '{description}' AS {sql}")
-        counts.append((view, spark.table(f"{GOLD}.{view}").count()))
+    counts = [(view, publish_view(spark, view).count()) for view in GOLD_VIEWS]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")

@@ -17,6 +17,7 @@ from lodgewise.functions.columns import (count_where, exact_mean, exact_mean_of_
                                          is_status, month_text, nights, normalized_status, percent,
                                          sum_where)
 from lodgewise.operators.ranking import descending_rank
+from lodgewise.plans.catalog import gold_report
 
 REVENUE_SUM = "decimal(22,2)"
 
@@ -31,9 +32,7 @@ def _property_completed_totals(bookings: DataFrame, with_stays: bool = False) ->
             F.sum("revenue").alias("total_revenue"),
             F.count("revenue").alias("_revenues")]
     if with_stays:
-        aggs += [F.sum(nights()).alias("_nights"),
-                 F.min("check_in_date").alias("first_completed_stay"),
-                 F.max("check_in_date").alias("last_completed_stay")]
+        aggs.append(F.sum(nights()).alias("_nights"))
     return _completed(bookings).groupBy("property_id").agg(*aggs)
 
 
@@ -52,16 +51,7 @@ def property_revenue(lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def gold_property_revenue(lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
     """The property revenue report plus star rating and first/last completed check-in."""
-    totals = _property_completed_totals(bookings, with_stays=True)
-    return (lodgings.select("property_id", "property_name", "location", "property_type", "star_rating")
-            .join(totals, "property_id")
-            .select("property_id", "property_name", "location", "property_type", "star_rating",
-                    "completed_bookings",
-                    F.col("total_revenue").cast(REVENUE_SUM).alias("total_revenue"),
-                    exact_mean("total_revenue", "_revenues", 2).alias("avg_revenue_per_booking"),
-                    exact_mean_of_int("_nights", "completed_bookings", 1).alias("avg_stay_nights"),
-                    "first_completed_stay", "last_completed_stay")
-            .orderBy(F.col("total_revenue").desc_nulls_first(), "property_id"))
+    return gold_report("vw_property_revenue_report", lodgings=lodgings, bookings=bookings)
 
 
 def property_revenue_all(lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -99,18 +89,14 @@ def status_by_property_booked_only(lodgings: DataFrame, bookings: DataFrame) ->
     return _status_groups(lodgings, bookings, unbooked_count=0)
 
 
-def _monthly(bookings: DataFrame) -> DataFrame:
+def monthly_revenue(bookings: DataFrame) -> DataFrame:
+    """Completed bookings, revenue and mean value per check-in month (whole stay in its check-in month)."""
     return (_completed(bookings)
-            .groupBy(month_text("check_in_date").alias("_month"))
+            .groupBy(month_text("check_in_date").alias("stay_month"))
             .agg(F.count(F.lit(1)).alias("completed_bookings"),
                  F.sum("revenue").alias("_total"),
-                 F.count("revenue").alias("_revenues")))
-
-
-def monthly_revenue(bookings: DataFrame) -> DataFrame:
-    """Completed bookings, revenue and mean value per check-in month (whole stay in its check-in month)."""
-    return (_monthly(bookings)
-            .select(F.col("_month").alias("stay_month"), "completed_bookings",
+                 F.count("revenue").alias("_revenues"))
+            .select("stay_month", "completed_bookings",
                     F.col("_total").cast(REVENUE_SUM).alias("monthly_revenue"),
                     exact_mean("_total", "_revenues", 2).alias("avg_booking_value"))
             .orderBy("stay_month"))
@@ -118,11 +104,7 @@ def monthly_revenue(bookings: DataFrame) -> DataFrame:
 
 def gold_monthly_revenue(bookings: DataFrame) -> DataFrame:
     """Dashboard form of :func:`monthly_revenue`."""
-    return (_monthly(bookings)
-            .select(F.col("_month").alias("month"), "completed_bookings",
-                    F.col("_total").cast(REVENUE_SUM).alias("total_revenue"),
-                    exact_mean("_total", "_revenues", 2).alias("avg_booking_value"))
-            .orderBy("month"))
+    return gold_report("vw_monthly_revenue", bookings=bookings)
 
 
 def _customer_spend(customers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -162,10 +144,7 @@ def top_customers(customers: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def gold_top_customers(customers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Dashboard form of :func:`top_customers`: no mean, spend named lifetime_spend, unsorted."""
-    spend = _customer_spend(customers, bookings)
-    return (descending_rank(spend, "_total", "spend_rank")
-            .select("customer_id", "customer_name", "loyalty_tier", "country", "completed_stays",
-                    F.col("_total").alias("lifetime_spend"), "spend_rank"))
+    return gold_report("vw_top_customers", customers=customers, bookings=bookings)
 
 
 def top_customers_top_n(customers: DataFrame, bookings: DataFrame, n: int = 100) -> DataFrame:
@@ -237,16 +216,7 @@ def cancellation_rate_booked_only(lodgings: DataFrame, bookings: DataFrame) -> D
 
 def gold_executive_summary(bookings: DataFrame) -> DataFrame:
     """Exactly one row: status counts, realised and pipeline revenue, cancellation rate."""
-    completed = is_status("status", "completed")
-    confirmed = is_status("status", "confirmed")
-    totals = bookings.agg(
-        F.count(F.lit(1)).alias("total_bookings"),
-        count_where(completed).alias("completed_bookings"),
-        count_where(is_status("status", "cancelled")).alias("cancelled_bookings"),
-        count_where(confirmed).alias("confirmed_bookings"),
-        F.coalesce(sum_where(completed, "revenue"), F.lit(0)).cast(REVENUE_SUM).alias("realised_revenue"),
-        F.coalesce(sum_where(confirmed, "revenue"), F.lit(0)).cast(REVENUE_SUM).alias("pipeline_revenue"))
-    return totals.withColumn("cancellation_rate_pct", percent("cancelled_bookings", "total_bookings"))
+    return gold_report("vw_executive_summary", bookings=bookings)
 
 
 def booking_details(bookings: DataFrame, lodgings: DataFrame, customers: DataFrame) -> DataFrame:

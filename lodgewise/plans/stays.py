@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import exact_mean, is_status, month_text, nights, sum_where
 from lodgewise.operators.skew import join_lookup
+from lodgewise.session import pinned
 
 FAR_OFF = 5               # a price is an anomaly this many times above or below the usual one
 PRICE_STEPS = 10_000      # price ranges per property that a median is narrowed down with at once
@@ -101,8 +102,8 @@ def exact_medians(counts: DataFrame, key: str, value: str) -> DataFrame:
 def price_anomalies(bookings: DataFrame) -> DataFrame:
     """Completed bookings whose price per night is over five times, or under a fifth of, their property's median."""
     priced = _stays(bookings, "completed").where(F.col("revenue") >= 0).select(
-        "booking_id", "property_id", "revenue", exact_mean("revenue", nights(), 2).cast("decimal(12,2)").alias("nightly_price")).checkpoint()
-    counts = priced.groupBy("property_id", (F.col("nightly_price") * 100).cast("long").alias("cents")).agg(F.count("*").alias("n")).checkpoint()
+        "booking_id", "property_id", "revenue", exact_mean("revenue", nights(), 2).cast("decimal(12,2)").alias("nightly_price")).transform(pinned)
+    counts = priced.groupBy("property_id", (F.col("nightly_price") * 100).cast("long").alias("cents")).agg(F.count("*").alias("n")).transform(pinned)
     medians = exact_medians(counts, "property_id", "cents").select(
         "property_id", (F.col("median").cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias("median_price"))
     price, usual = F.col("nightly_price"), F.col("median_price")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI arithmetic, adaptive
 # execution with skew-join splitting, and no web UI.
@@ -69,3 +69,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     base = shared_dir(spark)
     return f"{base}/lodgewise/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that later steps read it and survive lost executors."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
