@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgewise.operators import changes, quality
 from lodgewise.plans import catalog, feeds, history, loads, people, reports, stays
-from lodgewise.session import new_work_dir
+from lodgewise.session import new_work_dir, pinned
 from lodgewise.sources import landed, partner
 from lodgewise.sources.tables import read_table, table_path
 from lodgewise.streaming import bookings as stream
@@ -258,8 +258,7 @@ def append_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every staged row into an audit table partitioned by batch_id, and read it back."""
     store = loads.BookingStore(spark, new_work_dir(spark, "append-audit"))
     rows = changes.audit_rows(_updates(spark, folder), F.lit(loads.now_utc()))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store.audit))
+    loads.write_audit(rows, store.audit)
     return store.read_audit()
 
 
@@ -305,6 +304,14 @@ def refresh_property_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc(), _t(spark, folder, "bookings"))
 
 
+def refresh_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the change batches and compare the stored monthly totals, of which only the written months are renewed."""
+    store = _new_store(spark, folder, "monthly-kpis")
+    before = pinned(store.read_month_totals())
+    _load_updates(spark, folder, store)
+    return loads.compare_month_totals(before, store.read_month_totals(), _t(spark, folder, "lodgings"))
+
+
 def property_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored KPI table, then report from it alone."""
     store = loads.BookingStore(spark, new_work_dir(spark, "dashboard"))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
     """The rows to append to ``target``: one per key absent from it (NULL keys are dropped)."""
-    known = target.select(key).where(F.col(key).isNotNull()).distinct()
-    fresh = rows.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+    keyed = rows.where(F.col(key).isNotNull())
+    # only stored keys that the rows name are looked at, so a small feed moves few of them
+    known = target.select(key).join(keyed.select(key).distinct(), key, "left_semi").distinct()
+    fresh = keyed.join(known, key, "left_anti")
     others = [c for c in rows.columns if c != key]
     if order is None:
         picked = F.min(F.struct(*others))

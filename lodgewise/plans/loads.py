@@ -11,6 +11,8 @@ Layout under one store folder (on shared storage):
 * ``published/`` - ids of attempts whose rewritten partitions are published;
 * ``runs/<attempt>/bookings`` and ``audit`` - the new contents of the partitions an
   attempt rewrites, dropped once they are published;
+* ``month_totals/`` - completed bookings and revenue per property, partitioned by check-in month;
+  publishing a load renews only the months that it wrote to;
 * ``property_kpis/`` - the per-property KPI table, replaced on each refresh;
 * ``quarantine/`` - staged rows held back with their reasons, and since when they are released, if they are;
 * ``replays/`` and ``replays_done/`` - what each replay of quarantined rows decided, and the replays that are finished.
@@ -39,11 +41,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgewise.functions.columns import month_text
+from lodgewise.functions.columns import is_status, month_text, sum_where
 from lodgewise.operators.changes import ORDER, BatchJudge, audit_rows
 from lodgewise.operators.upsert import (apply_to_stored, batch_results, inserted_bookings, key_effects,
                                         resolve)
-from lodgewise.plans import reports
 from lodgewise.schemas import AUDIT_DDL, BATCH_DDL, BOOKINGS
 
 BOOKINGS_TABLE_DDL = BOOKINGS.ddl() + ", check_in_month string, booking_bucket int"
@@ -55,6 +56,7 @@ LOG_DDL = ("run_id string, batch_id string, outcome string, staged bigint, updat
 QUARANTINE_DDL = (f"{BATCH_DDL}, sent_at timestamp, reasons array<string>, held_at timestamp, released_at timestamp, "
                   "released_by string, batch_id string")
 REPLAY_DDL = f"{QUARANTINE_DDL}, reasons_before array<string>, replay_id string"
+MONTH_TOTALS_DDL = "property_id string, completed_bookings bigint, total_revenue decimal(22,2), check_in_month string"
 KPI_DDL = ("property_id string, property_name string, property_type string, location string, "
            "completed_bookings bigint, total_revenue decimal(22,2), computed_at timestamp")
 
@@ -83,6 +85,7 @@ class BookingStore:
         self.log = f"{self.root}/load_log"
         self.published = f"{self.root}/published"
         self.runs = f"{self.root}/runs"
+        self.month_totals = f"{self.root}/month_totals"
         self.kpis = f"{self.root}/property_kpis"
         self.quarantine = f"{self.root}/quarantine"
         self.replays = f"{self.root}/replays"
@@ -133,6 +136,12 @@ class BookingStore:
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(path)
 
+    def read_month_totals(self) -> DataFrame:
+        """Completed bookings and revenue per property and check-in month, built if this store has none yet."""
+        if not table_exists(self.spark, self.month_totals):
+            renew_month_totals(self)
+        return self.spark.read.schema(MONTH_TOTALS_DDL).parquet(self.month_totals)
+
     def read_kpis(self) -> DataFrame:
         return self.spark.read.schema(KPI_DDL).parquet(self.kpis)
 
@@ -177,19 +186,54 @@ def _write_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+def month_totals(bookings: DataFrame) -> DataFrame:
+    """Completed bookings and revenue of every property and check-in month with any booking; 0 where none is completed."""
+    completed = is_status("status", "completed")
+    return bookings.groupBy("property_id", month_text("check_in_date").alias("check_in_month")).agg(
+        F.count_if(completed).alias("completed_bookings"),
+        F.coalesce(sum_where(completed, "revenue"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"))
+
+
+def renew_month_totals(store: BookingStore, written: DataFrame | None = None) -> None:
+    """Store the totals of the months in ``written`` again, or of all months if none are stored yet.
+
+    A month that holds bookings always has rows, so writing it replaces what it had.
+    """
+    bookings = store.read_bookings()
+    if written is not None and table_exists(store.spark, store.month_totals):
+        # a list of months, so that only their partitions are read
+        months = [r["check_in_month"] for r in written.select("check_in_month").distinct().collect()]
+        bookings = bookings.where(F.col("check_in_month").isin(months))
+    (month_totals(bookings).repartitionByRange("check_in_month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("check_in_month").parquet(store.month_totals))
+
+
 def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.datetime,
                           bookings: DataFrame | None = None) -> DataFrame:
     """Replace the KPI table: per property, completed count and revenue, and the refresh time.
 
-    The totals come from the store's bookings unless others are given.
+    The figures are summed from the store's monthly totals, so no bookings are
+    read, unless other bookings are given.
     """
-    kpis = (reports.property_revenue_all(lodgings, store.read_bookings() if bookings is None else bookings)
-            .select("property_id", "property_name", "property_type", "location", "completed_bookings",
-                    "total_revenue", F.lit(as_of).cast("timestamp").alias("computed_at")))
+    months = store.read_month_totals() if bookings is None else month_totals(bookings)
+    totals = months.groupBy("property_id").agg(F.sum("completed_bookings").alias("completed_bookings"), F.sum("total_revenue").alias("total_revenue"))
+    kpis = lodgings.select("property_id", "property_name", "property_type", "location").join(totals, "property_id", "left").select(
+        "property_id", "property_name", "property_type", "location", F.coalesce("completed_bookings", F.lit(0)).alias("completed_bookings"),
+        F.coalesce("total_revenue", F.lit(0)).cast("decimal(22,2)").alias("total_revenue"), F.lit(as_of).cast("timestamp").alias("computed_at"))
     kpis.write.mode("overwrite").parquet(store.kpis)
     return store.read_kpis()
 
 
+def compare_month_totals(before: DataFrame, after: DataFrame, lodgings: DataFrame) -> DataFrame:
+    """Totals per known property and month after loads beside those before, where there is or was a completed booking."""
+    old = before.withColumnsRenamed({"completed_bookings": "completed_before", "total_revenue": "revenue_before"})
+    both = after.join(old, ["property_id", "check_in_month"], "full").join(lodgings.select("property_id"), "property_id", "left_semi")
+    figures = ("completed_bookings", "total_revenue", "completed_before", "revenue_before")
+    types = ("long", "decimal(22,2)") * 2
+    return both.select("property_id", "check_in_month", *(F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in zip(figures, types, strict=True))
+                       ).where((F.col("completed_bookings") > 0) | (F.col("completed_before") > 0))
+
+
 def _finish_pending_runs(store: BookingStore) -> int:
     """Publish the partitions of runs that logged their batches but stopped before publishing.
 
@@ -206,7 +250,7 @@ def _finish_pending_runs(store: BookingStore) -> int:
     return len(pending)
 
 
-def _write_audit(audit: DataFrame, path: str) -> None:
+def write_audit(audit: DataFrame, path: str) -> None:
     """Audit rows partitioned by batch; large batches are spread over tasks, small ones share one."""
     (audit.repartitionByRange("batch_id", "booking_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -216,9 +260,11 @@ def _publish(store: BookingStore, attempt: str) -> None:
     """Put an attempt's partitions in place and note it; repeating this changes nothing."""
     spark = store.spark
     if table_exists(spark, store.run_folder(attempt)):
-        _write_partitions(spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(attempt)), store.bookings)
+        written = spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(attempt))
+        _write_partitions(written, store.bookings)
+        renew_month_totals(store, written)
     if table_exists(spark, store.run_audit(attempt)):
-        _write_audit(spark.read.schema(AUDIT_DDL).parquet(store.run_audit(attempt)), store.audit)
+        write_audit(spark.read.schema(AUDIT_DDL).parquet(store.run_audit(attempt)), store.audit)
     spark.createDataFrame([(attempt,)], "run_id string").write.mode("append").parquet(store.published)
 
 
@@ -284,7 +330,7 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
         _write_partitions(rewritten, store.run_folder(attempt))
 
     applied = results.where(F.col("outcome") == "applied").select("batch_id")
-    _write_audit(audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp), store.run_audit(attempt))
+    write_audit(audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp), store.run_audit(attempt))
     judge.release()
 
     (results.select(F.lit(attempt).alias("run_id"), "batch_id", "outcome", "staged", "updated", "inserted",
@@ -362,6 +408,7 @@ def merge_partner_bookings(store: BookingStore, normalized: DataFrame,
     (_partition_layout(with_partition_columns(
         one_per_id.select("*", stamp.alias("created_at"), stamp.alias("updated_at")), store.buckets()))
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store.bookings))
+    renew_month_totals(store, one_per_id.select(month_text("check_in_date").alias("check_in_month")))
     return one_per_id
 
 
