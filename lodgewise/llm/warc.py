@@ -8,6 +8,7 @@ differ are followed, so that damage is located by comparing few hashes.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import io
 import re
@@ -15,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewise.llm.stored import stored
@@ -27,16 +28,18 @@ LEVELS = 2                # the widest range then covers 4 MB; the root covers t
 CRLF = "\r\n"
 
 
-def write_warc(pages: DataFrame, path: str, pages_per_file: int = PAGES_PER_FILE) -> None:
+def write_warc(pages: DataFrame, path: str, pages_per_file: int = PAGES_PER_FILE, date: dt.datetime | None = None) -> None:
     """Write pages (page_id, url, html) as compressed WARC files, one folder ``archive=<n>`` per file.
 
     Pages are dealt to files by a hash of their id and lie there in order of id.
-    A missing url or html is empty.
+    A missing url or html is empty.  ``date`` (UTC, by default now) is stated as
+    the time of capture; replicas of one archive must state the same.
     """
+    captured = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     archives = max(1, -(-pages.count() // pages_per_file))
     record = F.concat_ws(
-        CRLF, F.lit("WARC/1.1"), F.lit("WARC-Type: resource"),
+        CRLF, F.lit("WARC/1.1"), F.lit("WARC-Type: resource"), F.lit(f"WARC-Date: {captured}"),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")),
         F.lit("Content-Type: text/html"),
@@ -131,6 +134,9 @@ def hash_tree(records: DataFrame) -> DataFrame:
 def audit(records: DataFrame, tree: DataFrame, other_records: DataFrame, other_tree: DataFrame) -> DataFrame:
     """Records in which two replicas differ, found by descending only through differing branches.
 
+    Within those branches records are matched by their ids, and repeated ids by
+    their order, so a record that grew, shrank, went missing or came new is one
+    finding, though it moves all records after it.
     ``finding`` is ``changed``, ``missing`` (not in the second replica) or
     ``added`` (only there).  Equal replicas give no rows.
     """
@@ -148,15 +154,17 @@ def audit(records: DataFrame, tree: DataFrame, other_records: DataFrame, other_t
         suspects = differ.where(~F.col("one").eqNullSafe(F.col("two"))).select("archive", F.col("branch").alias("parent"))
 
     def suspected(rows: DataFrame) -> DataFrame:
+        order = F.row_number().over(Window.partitionBy("archive", "record_id").orderBy("offset"))
         return (rows.withColumn("parent", (F.col("offset") / LEAF_RANGE).cast("long"))
-                .join(suspects, ["archive", "parent"], "left_semi").drop("parent"))
-
-    one, two = suspected(records).alias("one"), suspected(other_records).alias("two")
-    both = one.join(two, (F.col("one.archive") == F.col("two.archive")) & (F.col("one.offset") == F.col("two.offset")), "full")
-    finding = (F.when(F.col("two.hash").isNull(), "missing").when(F.col("one.hash").isNull(), "added").otherwise("changed"))
-    return (both.where(~F.col("one.hash").eqNullSafe(F.col("two.hash")))
-            .select(*(F.coalesce(f"one.{c}", f"two.{c}").alias(c) for c in ("archive", "offset", "record_id")),
-                    F.col("one.length").alias("length"), F.col("two.length").alias("other_length"), finding.alias("finding")))
+                .join(suspects, ["archive", "parent"], "left_semi").withColumn("copy", order))
+
+    keys = ["archive", "record_id", "copy"]
+    one = suspected(records).select(*keys, "offset", "length", "hash")
+    two = suspected(other_records).select(*keys, F.col("offset").alias("other_offset"), F.col("length").alias("other_length"),
+                                          F.col("hash").alias("other_hash"))
+    finding = F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "added").otherwise("changed")
+    return (one.join(two, keys, "full").where(~F.col("hash").eqNullSafe(F.col("other_hash")))
+            .select("archive", F.coalesce("offset", "other_offset").alias("offset"), "record_id", "length", "other_length", finding.alias("finding")))
 
 
 def audit_replicas(spark: SparkSession, path: str, other_path: str) -> DataFrame:

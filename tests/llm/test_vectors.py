@@ -1,5 +1,7 @@
 """Vector and archive operators against brute force."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,11 +58,14 @@ def test_bounds_leave_few_vectors_to_score():
 def test_archive_audit_finds_each_damaged_record(spark):
     pages = [(i, f"http://site.example/{i}", "<p>é\r\n\r\n" + "x" * (i * 997 % 9000)) for i in range(120)] + [(500, None, None)]
     paths = [new_work_dir(spark, "archive-test") for _ in range(3)]
-    # made-up damage: page 7 changes one character
-    damaged = [(i, u, t.replace("<p>", "<q>") if i == 7 else t) for i, u, t in pages]
+    # made-up damage: page 7 changes one character, 20 grows, 33 shrinks, 46 is lost and 600 is new
+    edit = {7: lambda t: t.replace("<p>", "<q>"), 20: lambda t: t + "more", 33: lambda t: t[:-9]}
+    damaged = [(i, u, edit.get(i, str)(t) if t else t) for i, u, t in pages if i != 46] + [(600, "http://site.example/600", "new")]
     for path, content in zip(paths, (pages, pages, damaged), strict=True):
-        warc.write_warc(spark.createDataFrame(content, "page_id long, url string, html string"), path, pages_per_file=50)
+        warc.write_warc(spark.createDataFrame(content, "page_id long, url string, html string").repartition(3), path, pages_per_file=50,
+                        date=dt.datetime(2024, 1, 1))
     records = warc.hash_records(spark, paths[0])
     assert records.count() == 121 and {r.record_id for r in records.collect()} == {f"urn:page:{i}" for i, *_ in pages}
     assert warc.audit_replicas(spark, paths[0], paths[1]).isEmpty()
-    assert [(r.record_id, r.finding) for r in warc.audit_replicas(spark, paths[0], paths[2]).collect()] == [("urn:page:7", "changed")]
+    found = sorted((int(r.record_id.split(":")[2]), r.finding) for r in warc.audit_replicas(spark, paths[0], paths[2]).collect())
+    assert found == [(7, "changed"), (20, "changed"), (33, "changed"), (46, "missing"), (600, "added")]
