@@ -65,6 +65,11 @@ def is_status(c: str | Column, value: str) -> Column:
     return F.coalesce(col(c) == F.lit(value), F.lit(False))
 
 
+def differs_from(old: str | Column, new: str | Column) -> Column:
+    """Whether both values are there and differ."""
+    return F.coalesce(col(old) != col(new), F.lit(False))
+
+
 def count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 

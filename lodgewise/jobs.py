@@ -299,6 +299,19 @@ def replay_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     return loads.replay_quarantined(store, *parts)
 
 
+def repair_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bookings after a repair: valid rows only, one per booking."""
+    store = _new_store(spark, folder, "repair")
+    return loads.repair_bookings(store, _t(spark, folder, "lodgings"), _t(spark, folder, "customers")).drop("check_in_month")
+
+
+def daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both change feeds into one stored copy of bookings; outcomes and totals per day."""
+    store = _new_store(spark, folder, "daily-loads")
+    arrivals = loads.load_feeds(store, _updates(spark, folder), *(_t(spark, folder, n) for n in ("landed_lines", "lodgings", "customers")))
+    return loads.daily_loads(store, _t(spark, folder, "bookings"), arrivals)
+
+
 def refresh_property_kpis(spark: SparkSession, folder: str) -> DataFrame:
     store = loads.BookingStore(spark, new_work_dir(spark, "property-kpis"))
     return loads.refresh_property_kpis(store, _t(spark, folder, "lodgings"), loads.now_utc(), _t(spark, folder, "bookings"))
@@ -405,6 +418,10 @@ def late_batches(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.late_batches(_t(spark, folder, "booking_updates"))
 
 
+def feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.feed_drift(_t(spark, folder, "booking_updates"))
+
+
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.load_history(_t(spark, folder, "load_audit"))
 
@@ -427,6 +444,10 @@ def reconcile_audit(spark: SparkSession, folder: str) -> DataFrame:
     return history.reconcile_audit(_t(spark, folder, "load_audit"), _t(spark, folder, "bookings"))
 
 
+def booking_pace(spark: SparkSession, folder: str) -> DataFrame:
+    return history.booking_pace(_t(spark, folder, "load_audit"), _updates(spark, folder))
+
+
 def overbooked_periods(spark: SparkSession, folder: str) -> DataFrame:
     return stays.overbooked_periods(_t(spark, folder, "lodgings"), _t(spark, folder, "bookings"))
 

@@ -368,25 +368,28 @@ def audit_rows(staged: DataFrame, loaded_at: Column) -> DataFrame:
     return staged.select(*BATCH_COLUMNS, loaded_at.cast("timestamp").alias("loaded_at"), "batch_id")
 
 
+def row_faults(rows: DataFrame, lodgings: DataFrame, customers: DataFrame) -> tuple[DataFrame, list[tuple[Column, str]]]:
+    """``rows`` with their known references, and every declared rule that one booking row can break on its own."""
+    props = _known_ids(lodgings, "property_id", "_pid").withColumn("_pk", F.lit(True))
+    custs = _known_ids(customers, "customer_id", "_cid").withColumn("_ck", F.lit(True))
+    joined = (rows.join(props, rows["property_id"] == props["_pid"], "left")
+              .join(custs, rows["customer_id"] == custs["_cid"], "left"))
+    return joined, ([(F.col(c).isNull(), f"not_null:{c}") for c in BATCH_COLUMNS]
+                    + [(bad_status(), "allowed:status"), (negative(), "range:revenue"), (bad_stay(), "stay_dates")]
+                    + [(too_long(c), f"length:{c}") for c in LIMITED_BATCH_COLUMNS]
+                    + [(F.col("property_id").isNotNull() & F.col("_pk").isNull(), "reference:property_id"),
+                       (F.col("customer_id").isNotNull() & F.col("_ck").isNull(), "reference:customer_id")])
+
+
 def quarantine_reasons(staged: DataFrame, lodgings: DataFrame, customers: DataFrame,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged rows, with any ``keep`` columns, the sorted ``reasons`` to hold them back, and ``accepted`` when none."""
-    props = _known_ids(lodgings, "property_id", "_pid").withColumn("_pk", F.lit(True))
-    custs = _known_ids(customers, "customer_id", "_cid").withColumn("_ck", F.lit(True))
     # rows without a key never conflict; their other columns spread them over tasks
     w = Window.partitionBy("batch_id", "booking_id", F.when(F.col("booking_id").isNull(), F.xxhash64(*(staged[c] for c in BATCH_COLUMNS))))
     v = F.struct("status", "revenue")
-    rows = (staged.join(props, staged["property_id"] == props["_pid"], "left")
-            .join(custs, staged["customer_id"] == custs["_cid"], "left")
-            .withColumn("_conflict", F.col("booking_id").isNotNull()
-                        & ~F.min(v).over(w).eqNullSafe(F.max(v).over(w))))
-    flags = ([(F.col(c).isNull(), f"not_null:{c}") for c in BATCH_COLUMNS]
-             + [(bad_status(), "allowed:status"), (negative(), "range:revenue"), (bad_stay(), "stay_dates")]
-             + [(too_long(c), f"length:{c}") for c in LIMITED_BATCH_COLUMNS]
-             + [(F.col("property_id").isNotNull() & F.col("_pk").isNull(), "reference:property_id"),
-                (F.col("customer_id").isNotNull() & F.col("_ck").isNull(), "reference:customer_id"),
-                (F.col("_conflict"), "conflict")])
-    out = rows.select("batch_id", *BATCH_COLUMNS, *keep, reasons(*flags).alias("reasons"))
+    joined, faults = row_faults(staged, lodgings, customers)
+    rows = joined.withColumn("_conflict", F.col("booking_id").isNotNull() & ~F.min(v).over(w).eqNullSafe(F.max(v).over(w)))
+    out = rows.select("batch_id", *BATCH_COLUMNS, *keep, reasons(*faults, (F.col("_conflict"), "conflict")).alias("reasons"))
     return out.withColumn("accepted", F.size("reasons") == 0)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewise.functions.columns import bucket_index
+from lodgewise.session import pinned
 
 
 def min_of_later(df: DataFrame, key: str, value: str, out: str, ranges: int | None = None) -> DataFrame:
@@ -50,3 +51,19 @@ def min_of_later(df: DataFrame, key: str, value: str, out: str, ranges: int | No
             .join(F.broadcast(later_df), "_range")
             .withColumn(out, F.least("_within", "_later"))
             .drop("_range", "_within", "_later"))
+
+
+def sum_of_earlier(df: DataFrame, value: str, out: str, *keys: str) -> DataFrame:
+    """Add ``out``: the sum of the whole number ``value`` over all rows before this one in order of ``keys`` (0 for the first).
+
+    Rows are dealt to tasks by ranges of the keys; only one total per range
+    reaches the driver.  The keys must be unique.
+    """
+    ranged = pinned(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()))
+    before, starts = 0, []
+    for r in sorted(ranged.groupBy("_range").agg(F.sum(value).alias("total")).collect()):
+        starts.append((r["_range"], before))
+        before += r["total"]
+    within = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(df.sparkSession.createDataFrame(starts, "_range int, _start long")), "_range")
+            .withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_range", "_start"))

@@ -9,11 +9,13 @@ per month of loading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgewise.functions.columns import month_text
-from lodgewise.operators.ordering import min_of_later
+from lodgewise.functions.columns import month_text, nights
+from lodgewise.operators.dominance import sums_of_earlier
+from lodgewise.operators.ordering import min_of_later, sum_of_earlier
+from lodgewise.session import pinned
 
 # The columns a batch carries besides its id and sending time.
 CONTENT = ("booking_id", "property_id", "customer_id", "booking_date", "check_in_date", "check_out_date",
@@ -135,3 +137,40 @@ def load_history(audit: DataFrame) -> DataFrame:
             .select("load_month", "loads", "rows", F.coalesce("bookings", F.lit(0)).alias("bookings"),
                     "repeated_loads", "repeated_rows")
             .orderBy("load_month"))
+
+
+# A batch drifts if its distance exceeds what two samples of one distribution reach once in a thousand times.
+DRIFT_FACTOR = 1.95
+
+
+def feed_drift(updates: DataFrame) -> DataFrame:
+    """How far the values of each batch lie from those of all batches before it, per measure.
+
+    The distance is the largest gap between the two sides' shares of rows at or
+    below any value (the two-sample Kolmogorov-Smirnov distance).  It is reached
+    at a value of the batch or just below one, so only those are looked at.
+    Missing values count as the lowest.
+    """
+    batches = pinned(sum_of_earlier(updates.groupBy("batch_id").agg(F.min("sent_at").alias("at"), F.count("*").alias("staged")),
+                                    "staged", "earlier", "at", "batch_id"))
+    numbers = {"revenue": F.col("revenue"), "nights": nights(), "lead_days": nights("booking_date", "check_in_date")}
+
+    def measured(name: str, text: Column, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("measure"), text.cast("string").alias("text"), number.cast("decimal(12,2)").alias("number"))
+
+    values = F.array(measured("status", F.col("status"), F.lit(None)), *(measured(m, F.lit(None), v) for m, v in numbers.items()))
+    counted = (updates.select("batch_id", F.explode(values).alias("v")).groupBy("batch_id", "v.measure", "v.text", "v.number")
+               .agg(F.count("*").alias("n")).join(batches.select("batch_id", "earlier"), "batch_id"))
+    # no two batches have equally many rows before them, so that number stands for the batch
+    points = sums_of_earlier(counted.drop("batch_id"), "measure", "earlier", "text", "number")
+    own = F.sum("n").over(Window.partitionBy("measure", "earlier").orderBy("text", "number"))
+    shares = points.withColumn("own", own).join(batches, "earlier")
+
+    def gap(rows: Column, before: str) -> Column:
+        return F.abs(rows / F.col("staged") - F.try_divide(F.col(before), F.col("earlier")))
+
+    distance = F.max(F.greatest(gap(F.col("own"), "upto"), gap(F.col("own") - F.col("n"), "below")))
+    both = F.col("staged") + F.col("earlier")
+    limit = DRIFT_FACTOR * F.sqrt(F.try_divide(both, F.col("staged").cast("double") * F.col("earlier")))
+    return (shares.groupBy("batch_id", "measure", "staged", "earlier").agg(distance.alias("distance"))
+            .withColumn("drifted", F.coalesce(F.col("distance") > limit, F.lit(False))))

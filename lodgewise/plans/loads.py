@@ -15,6 +15,7 @@ Layout under one store folder (on shared storage):
   publishing a load renews only the months that it wrote to;
 * ``property_kpis/`` - the per-property KPI table, replaced on each refresh;
 * ``quarantine/`` - staged rows held back with their reasons, and since when they are released, if they are;
+* ``invalid_bookings/`` - stored rows that a repair took out of the fact table, with their reasons;
 * ``replays/`` and ``replays_done/`` - what each replay of quarantined rows decided, and the replays that are finished.
 
 A load never rewrites the whole fact table.  A booking's check-in date and id
@@ -37,12 +38,12 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgewise.functions.columns import is_status, month_text, sum_where
-from lodgewise.operators.changes import ORDER, BatchJudge, audit_rows
+from lodgewise.functions.columns import differs_from, is_status, month_text, reasons, sum_where
+from lodgewise.operators.changes import ORDER, BatchJudge, audit_rows, repaired_spelling, row_faults
 from lodgewise.operators.upsert import (apply_to_stored, batch_results, inserted_bookings, key_effects,
                                         resolve)
 from lodgewise.schemas import AUDIT_DDL, BATCH_DDL, BOOKINGS
@@ -55,6 +56,7 @@ LOG_DDL = ("run_id string, batch_id string, outcome string, staged bigint, updat
            "inserted bigint, loaded_at timestamp, elapsed_seconds double")
 QUARANTINE_DDL = (f"{BATCH_DDL}, sent_at timestamp, reasons array<string>, held_at timestamp, released_at timestamp, "
                   "released_by string, batch_id string")
+INVALID_DDL = f"{BOOKINGS.ddl()}, reasons array<string>, held_at timestamp, repair_id string"
 REPLAY_DDL = f"{QUARANTINE_DDL}, reasons_before array<string>, replay_id string"
 MONTH_TOTALS_DDL = "property_id string, completed_bookings bigint, total_revenue decimal(22,2), check_in_month string"
 KPI_DDL = ("property_id string, property_name string, property_type string, location string, "
@@ -88,6 +90,7 @@ class BookingStore:
         self.month_totals = f"{self.root}/month_totals"
         self.kpis = f"{self.root}/property_kpis"
         self.quarantine = f"{self.root}/quarantine"
+        self.invalid = f"{self.root}/invalid_bookings"
         self.replays = f"{self.root}/replays"
         self.replays_done = f"{self.root}/replays_done"
 
@@ -97,6 +100,12 @@ class BookingStore:
     def run_audit(self, attempt: str) -> str:
         return f"{self.runs}/{attempt}/audit"
 
+    def run_repair(self, attempt: str) -> str:
+        return f"{self.runs}/{attempt}/repaired"
+
+    def run_invalid(self, attempt: str) -> str:
+        return f"{self.runs}/{attempt}/invalid"
+
     def read_bookings(self) -> DataFrame:
         """The stored bookings with check_in_month (the bucket is a storage detail)."""
         return self.read_partitions().drop("booking_bucket")
@@ -130,6 +139,10 @@ class BookingStore:
         """Quarantined change rows; those with ``released_at`` have been repaired and loaded since."""
         return self._read(self.quarantine, QUARANTINE_DDL)
 
+    def read_invalid(self) -> DataFrame:
+        """Bookings that repairs took out of the fact table, as repaired, with the rules that they still break."""
+        return self._read(self.invalid, INVALID_DDL)
+
     def _read(self, path: str, ddl: str) -> DataFrame:
         """The dataset at ``path``, or no rows if none has been written."""
         if not table_exists(self.spark, path):
@@ -175,7 +188,8 @@ def write_bookings_table(bookings: DataFrame, path: str, buckets: int | None = N
                              F.count_distinct(month_text("check_in_date")).alias("months")).first()
         buckets = max(1, math.ceil(stats["rows"] / (max(1, stats["months"]) * ROWS_PER_PARTITION)))
     out = with_partition_columns(bookings.select(*BOOKINGS.column_names), buckets)
-    _partition_layout(out).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    (_partition_layout(out).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
     return buckets
 
@@ -195,17 +209,18 @@ def month_totals(bookings: DataFrame) -> DataFrame:
 
 
 def renew_month_totals(store: BookingStore, written: DataFrame | None = None) -> None:
-    """Store the totals of the months in ``written`` again, or of all months if none are stored yet.
+    """Store the totals of the months in ``written`` again, or of all months if it isn't given or none are stored yet.
 
     A month that holds bookings always has rows, so writing it replaces what it had.
     """
     bookings = store.read_bookings()
-    if written is not None and table_exists(store.spark, store.month_totals):
+    some = written is not None and table_exists(store.spark, store.month_totals)
+    if some:
         # a list of months, so that only their partitions are read
         months = [r["check_in_month"] for r in written.select("check_in_month").distinct().collect()]
         bookings = bookings.where(F.col("check_in_month").isin(months))
     (month_totals(bookings).repartitionByRange("check_in_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("check_in_month").parquet(store.month_totals))
+     .option("partitionOverwriteMode", "dynamic" if some else "static").partitionBy("check_in_month").parquet(store.month_totals))
 
 
 def refresh_property_kpis(store: BookingStore, lodgings: DataFrame, as_of: dt.datetime,
@@ -265,6 +280,11 @@ def _publish(store: BookingStore, attempt: str) -> None:
         renew_month_totals(store, written)
     if table_exists(spark, store.run_audit(attempt)):
         write_audit(spark.read.schema(AUDIT_DDL).parquet(store.run_audit(attempt)), store.audit)
+    if table_exists(spark, store.run_repair(attempt)):
+        (spark.read.schema(INVALID_DDL).parquet(store.run_invalid(attempt)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("repair_id").parquet(store.invalid))
+        write_bookings_table(spark.read.schema(BOOKINGS.ddl()).parquet(store.run_repair(attempt)), store.bookings)
+        renew_month_totals(store)
     spark.createDataFrame([(attempt,)], "run_id string").write.mode("append").parquet(store.published)
 
 
@@ -346,6 +366,116 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     return results.select("batch_id", "outcome", "staged", "updated", "inserted")
 
 
+def repaired_bookings(bookings: DataFrame, lodgings: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one valid row per booking, rows that stay invalid with their ``reasons``), all with repaired spelling.
+
+    Of a booking's valid rows the one updated last stays; ties go to the one
+    created last, then to the greatest values.
+    """
+    joined, faults = row_faults(repaired_spelling(bookings.select(*BOOKINGS.column_names)), lodgings, customers)
+    judged = joined.select(*BOOKINGS.column_names, reasons(*faults).alias("reasons"))
+    ranked = ["updated_at", "created_at", "status", "revenue"]
+    ranked += [c for c in BOOKINGS.column_names if c not in (*ranked, "booking_id")]
+    last = judged.where(F.size("reasons") == 0).groupBy("booking_id").agg(F.max(F.struct(*ranked)).alias("last"))
+    return (last.select("booking_id", "last.*").select(*BOOKINGS.column_names), judged.where(F.size("reasons") > 0))
+
+
+def repair_bookings(store: BookingStore, lodgings: DataFrame, customers: DataFrame, as_of: dt.datetime | None = None,
+                    stop_before_publish: bool = False) -> DataFrame:
+    """Replace the stored bookings by their valid rows, one per booking, and keep the others with their reasons.
+
+    Works like a load: the new contents go to a folder of their own, a row in
+    the load log (with the number of rows read) commits them, and a repair that
+    stops after that is finished by the next load or repair.
+    """
+    spark = store.spark
+    stamp = F.lit(as_of or now_utc()).cast("timestamp")
+    began = time.monotonic()
+    _finish_pending_runs(store)
+    attempt = f"repair-{uuid.uuid4().hex}"
+    stored = store.read_bookings()
+    valid, invalid = repaired_bookings(stored, lodgings, customers)
+    valid.write.parquet(store.run_repair(attempt))
+    invalid.select("*", stamp.alias("held_at"), F.lit(attempt).alias("repair_id")).write.parquet(store.run_invalid(attempt))
+    spark.createDataFrame([(attempt, attempt, "repaired", stored.count(), 0, 0, time.monotonic() - began)],
+                          "run_id string, batch_id string, outcome string, staged bigint, updated bigint, inserted bigint, elapsed_seconds double"
+                          ).withColumn("loaded_at", stamp).write.mode("append").parquet(store.log)
+    if not stop_before_publish:
+        _publish(store, attempt)
+        _drop_run(store, attempt)
+        refresh_property_kpis(store, lodgings, as_of or now_utc())
+    return store.read_bookings()
+
+
+def load_feeds(store: BookingStore, updates: DataFrame, lines: DataFrame, lodgings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Load change batches and landed files into one table in order of arrival; (name, arrived_at) of every load.
+
+    Ties go by name.  Names must be unique over both feeds, since the load log tells loads apart by them.
+    """
+    from lodgewise.operators.changes import with_batch_order
+
+    files, settled = file_batches(lines)
+    columns = ["batch_id", "arrived_at", *BOOKINGS.column_names[:8]]
+    staged = updates.withColumnRenamed("sent_at", "arrived_at").select(*columns).unionByName(
+        files.withColumnRenamed("landed_at", "arrived_at").select(*columns))
+    load_batches(store, with_batch_order(staged, "arrived_at"), lodgings, customers, settled=settled)
+    return (updates.groupBy(F.col("batch_id").alias("name")).agg(F.min("sent_at").alias("arrived_at"))
+            .unionByName(lines.groupBy(F.col("file_name").alias("name")).agg(F.min("landed_at").alias("arrived_at"))))
+
+
+def booking_movements(before: DataFrame, applied: DataFrame) -> DataFrame:
+    """What each applied load did to the bookings table: batch_id, and how much it added to the
+    ``completed`` bookings and their ``revenue`` (less than 0 where it took some away).
+
+    ``before`` is the table as it was before all loads; ``applied`` holds the
+    staged rows of applied loads with their ``arrived_at``.  A stored row keeps
+    its values until a load differs from them, and then follows every load that
+    states both; a booking not stored before is added by the first load.
+    """
+    sent = (applied.where(F.col("status").isNotNull() & F.col("revenue").isNotNull())
+            .select("booking_id", "arrived_at", "batch_id", "status", "revenue").distinct())
+    held = (before.join(sent.select("booking_id").distinct(), "booking_id", "left_semi").groupBy("booking_id", "status", "revenue")
+            .agg(F.count("*").alias("rows")).withColumnsRenamed({"status": "first_status", "revenue": "first_revenue"}))
+    by_time = Window.partitionBy("booking_id", "first_status", "first_revenue").orderBy("arrived_at", "batch_id")
+    moves = F.col("rows").isNull() | differs_from("first_status", "status") | differs_from("first_revenue", "revenue")
+    followed = sent.join(held, "booking_id", "left").withColumn("moved", F.max(moves).over(by_time)).where("moved")
+
+    def earned(status: str, revenue: str) -> Column:
+        done = is_status(status, "completed")
+        return F.struct(done.cast("int").alias("n"), F.when(done, F.coalesce(revenue, F.lit(0))).otherwise(0).cast("decimal(12,2)").alias("amount"))
+
+    now = earned("status", "revenue")
+    steps = followed.select("batch_id", F.coalesce("rows", F.lit(1)).alias("rows"), now.alias("now"),
+                            F.coalesce(F.lag(now).over(by_time), earned("first_status", "first_revenue")).alias("was"))
+    return steps.groupBy("batch_id").agg(
+        F.sum(F.col("rows") * (F.col("now.n") - F.col("was.n"))).alias("completed"),
+        F.sum((F.col("rows").cast("decimal(10,0)") * (F.col("now.amount") - F.col("was.amount"))).cast("decimal(22,2)")).alias("revenue"))
+
+
+def daily_loads(store: BookingStore, before: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Outcomes of all loads per day of arrival, and the totals of the bookings table after the day's last load.
+
+    ``before`` is the table before the loads and ``arrivals`` holds the name and
+    arrival of each.  The totals follow from what each load changed, so the
+    table isn't read again for every day.
+    """
+    loads = arrivals.join(store.read_log().withColumnRenamed("batch_id", "name"), "name")
+    applied = store.read_audit().join(arrivals.withColumnRenamed("name", "batch_id"), "batch_id")
+    changes = booking_movements(before, applied).withColumnRenamed("batch_id", "name")
+    counts = [F.count_if(F.col("outcome") == o).alias(o) for o in ("applied", "rejected", "failed")]
+    days = loads.join(changes, "name", "left").groupBy(F.to_date("arrived_at").alias("load_date")).agg(
+        *counts, F.sum("updated").alias("updated"), F.sum("inserted").alias("inserted"), F.sum("inserted").alias("rows"),
+        F.coalesce(F.sum("completed"), F.lit(0)).alias("completed"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+    done = is_status("status", "completed")
+    first = before.agg(F.count("*").alias("rows"), F.count_if(done).alias("completed"), F.coalesce(sum_where(done, "revenue"), F.lit(0)).alias("revenue"))
+    # one row per calendar day and one for the start, so a single window holds few rows
+    so_far = Window.orderBy(F.col("load_date").asc_nulls_first())
+    return days.unionByName(first, allowMissingColumns=True).select(
+        "load_date", "applied", "rejected", "failed", "updated", "inserted", F.sum("rows").over(so_far).alias("total_bookings"),
+        F.sum("completed").over(so_far).alias("completed_bookings"),
+        F.sum("revenue").over(so_far).cast("decimal(22,2)").alias("realised_revenue")).where(F.col("load_date").isNotNull())
+
+
 def validate_batches(staged: DataFrame, stored: DataFrame, lodgings: DataFrame,
                      customers: DataFrame) -> DataFrame:
     """batch_id, outcome (accepted, rejected, failed) and reasons, each against the stored tables alone."""
