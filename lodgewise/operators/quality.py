@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgewise.functions.columns import nights, trimmed_length
+from lodgewise.functions.columns import bad_stay, nights, trimmed_length
 from lodgewise.schemas import BOOKINGS, CUSTOMERS, LODGINGS, RANGES, Table
 
 
@@ -142,60 +142,37 @@ def check_lengths(customers: DataFrame, lodgings: DataFrame, bookings: DataFrame
                    length_findings(bookings, BOOKINGS)])
 
 
+def row_findings(df: DataFrame, table: Table) -> DataFrame:
+    """record_key, rule, column_name for every rule that a row breaks on its own, from one pass over the table."""
+    faults = ([(F.col(c).isNull(), "not_null", c) for c in table.required]
+              + [(~F.col(c).isin(*values), "allowed", c) for c, values in table.allowed.items()]
+              + [(_outside(c, bounds), "range", c) for (t, c), bounds in RANGES.items() if t == table.name]
+              + [(trimmed_length(c) > n, "length", c) for c, n in table.lengths.items()])
+    if table is BOOKINGS:
+        faults.append((bad_stay(), "stay_dates", "check_out_date"))
+    found = F.array_compact(F.array(*[F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                                      for broken, rule, c in faults]))
+    return df.select(F.col(table.key).alias("record_key"), F.explode(found).alias("f")).select("record_key", "f.*")
+
+
+def _repeated(df: DataFrame, table: Table, column: str | None = None) -> DataFrame:
+    return unique_findings(df, table, column).select("record_key", F.lit("unique").alias("rule"), "column_name")
+
+
+def _unknown(bookings: DataFrame, lodgings: DataFrame, customers: DataFrame) -> DataFrame:
+    return check_booking_references(bookings, lodgings, customers).select(
+        F.col("booking_id").alias("record_key"), F.lit("reference").alias("rule"), "column_name")
+
+
 def validate_all_tables(customers: DataFrame, lodgings: DataFrame, bookings: DataFrame) -> DataFrame:
     """Every finding of every declared rule as table_name, record_key, rule, column_name."""
-    def shape(df: DataFrame, rule: str) -> DataFrame:
-        return df.select("table_name", "record_key", F.lit(rule).alias("rule"), "column_name")
-
-    emails = (check_unique_emails(customers)
-              .select(F.lit("customers").alias("table_name"), F.col("email").alias("record_key"),
-                      F.lit("unique").alias("rule"), F.lit("email").alias("column_name")))
-    refs = (check_booking_references(bookings, lodgings, customers)
-            .select(F.lit("bookings").alias("table_name"), F.col("booking_id").alias("record_key"),
-                    F.lit("reference").alias("rule"), "column_name"))
-    stays = (check_stay_dates(bookings)
-             .select(F.lit("bookings").alias("table_name"), F.col("booking_id").alias("record_key"),
-                     F.lit("stay_dates").alias("rule"), F.lit("check_out_date").alias("column_name")))
-    return _union([
-        shape(check_not_null(customers, lodgings, bookings), "not_null"),
-        shape(check_unique_keys(customers, lodgings, bookings), "unique"),
-        emails, refs,
-        shape(check_allowed_values(customers, lodgings, bookings), "allowed"),
-        shape(check_ranges(lodgings, bookings), "range"),
-        stays,
-        shape(check_lengths(customers, lodgings, bookings), "length"),
-    ])
-
-
-PARTNER_FEED = Table(
-    name="partner_bookings", key="booking_id", columns=BOOKINGS.columns[:8],
-    description="Partner bookings in the canonical schema", allowed=BOOKINGS.allowed)
+    tables = [(CUSTOMERS, customers, _repeated(customers, CUSTOMERS, "email")), (LODGINGS, lodgings, None),
+              (BOOKINGS, bookings, _unknown(bookings, lodgings, customers))]
+    return _union([found.select(F.lit(table.name).alias("table_name"), "record_key", "rule", "column_name")
+                   for table, df, more in tables for found in (row_findings(df, table), _repeated(df, table), more) if found is not None])
 
 
 def validate_partner_feed(normalized: DataFrame, lodgings: DataFrame, guests: DataFrame) -> DataFrame:
-    """Findings over normalised partner bookings as booking_id, rule, column_name."""
-    def shape(df: DataFrame, rule: str) -> DataFrame:
-        return df.select(F.col("record_key").alias("booking_id"), F.lit(rule).alias("rule"), "column_name")
-
-    nulls = (normalized.select("booking_id", F.explode(F.array_compact(F.array(*[
-        F.when(F.col(c).isNull(), F.lit(c)) for c in PARTNER_FEED.column_names]))).alias("column_name"))
-        .select("booking_id", F.lit("not_null").alias("rule"), "column_name"))
-    unique = shape(unique_findings(normalized, PARTNER_FEED), "unique")
-    allowed = shape(allowed_findings(normalized, PARTNER_FEED), "allowed")
-    ranges = shape(_explode_findings(
-        normalized, PARTNER_FEED,
-        [(_outside("revenue", RANGES[("bookings", "revenue")]),
-          F.struct(F.lit("revenue").alias("column_name"), F.col("revenue").cast("string").alias("value")))],
-        "bad_value", "string"), "range")
-    stays = (check_stay_dates(normalized)
-             .select("booking_id", F.lit("stay_dates").alias("rule"), F.lit("check_out_date").alias("column_name")))
-    refs = _union([reference_findings(normalized, "booking_id", "property_id", lodgings, "property_id"),
-                   reference_findings(normalized, "booking_id", "customer_id", guests, "customer_id")])
-    refs = refs.select("booking_id", F.lit("reference").alias("rule"), "column_name")
-    lengths = shape(_explode_findings(
-        normalized, PARTNER_FEED,
-        [(F.coalesce(trimmed_length(c) > 20, F.lit(False)),
-          F.struct(F.lit(c).alias("column_name"), trimmed_length(c).alias("value")))
-         for c in ("booking_id", "property_id", "customer_id", "status")],
-        "length", "int"), "length")
-    return _union([nulls, unique, allowed, ranges, stays, refs, lengths])
+    """Findings over normalised partner bookings, held to the rules of bookings, as booking_id, rule, column_name."""
+    return _union([row_findings(normalized, BOOKINGS), _repeated(normalized, BOOKINGS), _unknown(normalized, lodgings, guests)]
+                  ).withColumnRenamed("record_key", "booking_id")
