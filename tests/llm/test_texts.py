@@ -74,16 +74,33 @@ def test_repeats_cover_every_shared_window(docs):
     assert 11 not in left and left[18] is None and left[17] == "" and left[14] == _prose(5, 80)
 
 
-def test_repeats_of_a_passage_whose_core_is_more_common(spark):
+@pytest.mark.parametrize("together", [3, 1000])
+def test_repeats_of_a_passage_whose_core_is_more_common(spark, together):
     # made-up documents: one notice under the lead line of each source, followed by different articles
     notice = _prose(7, 45)
     rows = [(30 * i + s, f"{_prose(1000 + s, 5 + s % 6)} {notice} {_prose(5000 + 30 * i + s, 60)}") for i in range(12) for s in range(20)]
     got = {k: set() for k, _ in rows}
-    for r in repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+    for r in repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), together=together).collect():
         got[r.doc_id] |= set(range(r.start, r.end))
     assert got == _repeated_words({k: _words(t) for k, t in rows}) and all(got[k] for k in got if k >= 30)
 
 
+def test_repeats_do_not_depend_on_how_common_runs_are_compared(spark):
+    # made-up documents with text keys: passages of few different words, shared, overlapping and repeated within a text
+    draw = random.Random(8)
+    shared = [" ".join(draw.choices(["a", "b", "c"], k=n)) for n in (49, 50, 51, 68, 90, 200)]
+    rows = [(f"k{i:03}", " ".join(part for _ in range(4) for part in (draw.choice(shared), _prose(i, draw.choice([0, 1, 20])))))
+            for i in range(60)] + [("k900", "x " * 500), ("k901", "x " * 80), ("k902", "x " * 49)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    want = _repeated_words({k: _words(t) for k, t in rows})
+    found = [sorted(map(tuple, repeats.find_repeats(docs, together=n).collect())) for n in (1, 20, 1000)]
+    got = {k: set() for k, _ in rows}
+    for k, start, end, first in found[0]:
+        assert first <= k
+        got[k] |= set(range(start, end))
+    assert found[0] == found[1] == found[2] and got == want and got["k901"] and not got["k902"]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for result in (jaccard.link_similar(none), repeats.find_repeats(none), packing.pack(none), pii.find_personal_data(none)):
