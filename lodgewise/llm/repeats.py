@@ -162,21 +162,26 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     kept = stored(rows.join(stored(wanted, "repeated-places"), "key").mapInPandas(
         suffixes, f"run long, place long, fewest int, most int, around binary, key {key_type}"), "suffixes")
-    common = stored(kept.groupBy("run").count().where(F.col("count") > together).select("run"), "common-runs")
-    found = (kept.join(common, "run", "left_anti").repartition("run").sortWithinPartitions("run", "around")
+    often = stored(kept.groupBy("run").count().where(F.col("count") > together).select("run"), "common-runs")
+    found = (kept.join(often, "run", "left_anti").repartition("run").sortWithinPartitions("run", "around")
              .mapInPandas(compare, f"key {key_type}, start long, end long, first_key {key_type}"))
 
-    # a very common run: each window that it stands for finds its first occurrence by an aggregate
+    # a very common run: suffixes with the same words around it have the same matches, so each kind of suffix is compared once,
+    # by an aggregate over the windows that it stands for
+    common = stored(kept.join(often, "run", "left_semi").withColumn("kind", F.xxhash64("run", "around")), "common-suffixes")
     left, width = F.col("left"), 4 * REACH
     after, before = F.substring("around", F.lit(1), width - 4 * left), F.substring("around", F.lit(width + 1), 4 * left)
-    spread = stored(kept.join(common, "run", "left_semi").withColumn("left", F.explode(F.sequence("fewest", "most")))
-                    .select(F.xxhash64("run", "left", after, before).alias("window"), F.struct("key", (F.col("place") - left).alias("start")).alias("at")),
-                    "common-windows")
-    # stored, so that its join can be split
-    origins = stored(spread.groupBy("window").agg(F.min("at").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"),
-                     "first-windows")
-    found = found.unionByName(spread.join(origins, "window").where("at != first").select(
-        "at.key", "at.start", (F.col("at.start") + LEAST_WORDS).alias("end"), F.col("first.key").alias("first_key")))
+    kinds = (common.groupBy("kind", "run", "around", "fewest", "most").agg(F.min(F.struct("key", "place")).alias("earliest"))
+             .withColumn("left", F.explode(F.sequence("fewest", "most"))))
+    windows = stored(kinds.select("kind", "earliest", "left", F.xxhash64("run", "left", after, before).alias("window"),
+                                  F.struct("earliest.key", (F.col("earliest.place") - left).alias("start")).alias("at")), "common-windows")
+    origins = windows.groupBy("window").agg(F.min("at").alias("first"))
+    matches = stored(windows.join(origins, "window").withColumn("own", F.col("at") == F.col("first"))
+                     .groupBy("kind", "earliest", F.col("first.key").alias("first_key"), "own").agg(
+                         F.min("left").alias("least"), F.max("left").alias("greatest")), "common-matches")
+    # the first occurrence of a window is no repeat of itself
+    found = found.unionByName(common.join(matches, "kind").where(~F.col("own") | (F.struct("key", "place") != F.col("earliest"))).select(
+        "key", (F.col("place") - F.col("greatest")).alias("start"), (F.col("place") - F.col("least") + LEAST_WORDS).alias("end"), "first_key"))
     # matches found from neighbouring runs overlap: join them to passages
     same = Window.partitionBy("key", "first_key").orderBy("start", "end")
     reached = F.max("end").over(same.rowsBetween(Window.unboundedPreceding, -1))
