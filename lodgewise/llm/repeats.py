@@ -175,7 +175,8 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
              .withColumn("left", F.explode(F.sequence("fewest", "most"))))
     windows = stored(kinds.select("kind", "earliest", "left", F.xxhash64("run", "left", after, before).alias("window"),
                                   F.struct("earliest.key", (F.col("earliest.place") - left).alias("start")).alias("at")), "common-windows")
-    origins = windows.groupBy("window").agg(F.min("at").alias("first"))
+    # stored, so that Spark can split the join on a very common window
+    origins = stored(windows.groupBy("window").agg(F.min("at").alias("first")), "first-windows")
     matches = stored(windows.join(origins, "window").withColumn("own", F.col("at") == F.col("first"))
                      .groupBy("kind", "earliest", F.col("first.key").alias("first_key"), "own").agg(
                          F.min("left").alias("least"), F.max("left").alias("greatest")), "common-matches")
