@@ -48,9 +48,14 @@ def check_not_null(customers: DataFrame, lodgings: DataFrame, bookings: DataFram
 
 
 def unique_findings(df: DataFrame, table: Table, column: str | None = None) -> DataFrame:
-    """table_name, column_name, record_key, occurrences for each non-NULL value held by 2+ rows."""
+    """table_name, column_name, record_key, occurrences for each non-NULL value held by 2+ rows.
+
+    Keys compress well, so partitions merged by their size on disk would put
+    very many values into one task's memory; a stated number keeps them apart.
+    """
     c = column or table.key
-    return (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.where(F.col(c).isNotNull()).select(c).repartition(tasks, c).groupBy(c).agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(table.name).alias("table_name"), F.lit(c).alias("column_name"),
                     F.col(c).alias("record_key"), "occurrences"))
@@ -76,8 +81,12 @@ def check_unique_emails(customers: DataFrame) -> DataFrame:
 
 def reference_findings(child: DataFrame, child_key: str, column: str, parent: DataFrame,
                        parent_key: str) -> DataFrame:
-    """child_key, column_name, missing_value for non-NULL references matching no parent key."""
-    parents = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
+    """child_key, column_name, missing_value for non-NULL references matching no parent key.
+
+    The parent keys are hashed and the references streamed past them, so a task
+    never holds all references to one very common key, as sorting them would.
+    """
+    parents = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct().hint("shuffle_hash")
     return (child.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
             .select(F.col(child_key).alias(child_key), F.lit(column).alias("column_name"),
                     F.col(column).alias("missing_value")))
