@@ -25,7 +25,7 @@ applied batch inserted, again ending with the last applied full values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewise.operators.changes import ORDER, BatchJudge, updated_by
@@ -66,9 +66,18 @@ def key_effects(judge: BatchJudge, final: DataFrame) -> tuple[DataFrame, DataFra
     return keys, inserted
 
 
-def apply_to_stored(rows: DataFrame, keys: DataFrame, as_of: Column) -> DataFrame:
-    """Stored rows with the applied batches' status, revenue and update stamp."""
-    joined = rows.join(keys, "booking_id", "left")
+def apply_to_stored(rows: DataFrame, effects: DataFrame, as_of: Column, partition: tuple[str, ...]) -> DataFrame:
+    """Stored rows with the applied batches' status, revenue and update stamp.
+
+    ``effects`` holds the per-key effects for each ``partition`` that has rows of
+    the key.  They travel with the rows in the one shuffle that lays the rows
+    out by partition and key, so no join has to move the stored rows as well.
+    """
+    layout = [*partition, "booking_id"]
+    effect = F.struct("_final", "_min_s", "_max_s", "_min_r", "_max_r").alias("_effect")
+    mixed = rows.unionByName(effects.select(*layout, effect), allowMissingColumns=True).repartitionByRange(*layout)
+    joined = (mixed.withColumn("_found", F.first("_effect", ignorenulls=True).over(Window.partitionBy(*layout)))
+              .where(F.col("_effect").isNull()).select(*rows.columns, "_found.*"))
     changed = F.col("_final").isNotNull() & updated_by(F.col("status"), F.col("revenue"),
                                                         "_min_s", "_max_s", "_min_r", "_max_r")
     out = []

@@ -188,16 +188,19 @@ def write_bookings_table(bookings: DataFrame, path: str, buckets: int | None = N
                              F.count_distinct(month_text("check_in_date")).alias("months")).first()
         buckets = max(1, math.ceil(stats["rows"] / (max(1, stats["months"]) * ROWS_PER_PARTITION)))
     out = with_partition_columns(bookings.select(*BOOKINGS.column_names), buckets)
-    (_partition_layout(out).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (_partition_layout(out).write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
     return buckets
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (_partition_layout(df).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for, written by the tasks that hold them.
+
+    Rows that lie together, as those read from a partitioned folder do, need no shuffle to give few files.
+    """
+    (df.sortWithinPartitions(*columns, "booking_id").write.mode("overwrite").option("compression", "zstd")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
 def month_totals(bookings: DataFrame) -> DataFrame:
@@ -276,10 +279,10 @@ def _publish(store: BookingStore, attempt: str) -> None:
     spark = store.spark
     if table_exists(spark, store.run_folder(attempt)):
         written = spark.read.schema(BOOKINGS_TABLE_DDL).parquet(store.run_folder(attempt))
-        _write_partitions(written, store.bookings)
+        _replace_partitions(written, store.bookings, *PARTITION_COLUMNS)
         renew_month_totals(store, written)
     if table_exists(spark, store.run_audit(attempt)):
-        write_audit(spark.read.schema(AUDIT_DDL).parquet(store.run_audit(attempt)), store.audit)
+        _replace_partitions(spark.read.schema(AUDIT_DDL).parquet(store.run_audit(attempt)), store.audit, "batch_id")
     if table_exists(spark, store.run_repair(attempt)):
         (spark.read.schema(INVALID_DDL).parquet(store.run_invalid(attempt)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("repair_id").parquet(store.invalid))
@@ -341,13 +344,14 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     new_rows = inserted_bookings(inserted, keys, stamp).checkpoint()
     buckets = store.buckets()
     part = [month_text("check_in_date").alias("check_in_month"), booking_bucket(buckets).alias("booking_bucket")]
-    changed = (judge.touched.join(keys.select("booking_id"), "booking_id", "left_semi").select(*part)
-               .union(new_rows.select(*part)).distinct().checkpoint())
+    # what happens to a booking, in each partition that holds it
+    effects = judge.touched.select("booking_id", *part).distinct().join(keys, "booking_id").checkpoint()
+    changed = effects.select(*PARTITION_COLUMNS).union(new_rows.select(*part)).distinct().checkpoint()
     if not changed.isEmpty():
-        # joined on the partition columns, so partitions that no batch touches are not read
-        current = store.read_partitions().join(changed, list(PARTITION_COLUMNS), "left_semi").drop(*PARTITION_COLUMNS)
-        rewritten = with_partition_columns(apply_to_stored(current, keys, stamp).unionByName(new_rows), buckets)
-        _write_partitions(rewritten, store.run_folder(attempt))
+        # joined on the partition columns, so partitions that no batch touches are not read; there are few, whatever they hold
+        current = store.read_partitions().join(F.broadcast(changed), list(PARTITION_COLUMNS), "left_semi")
+        rewritten = apply_to_stored(current.unionByName(with_partition_columns(new_rows, buckets)), effects, stamp, PARTITION_COLUMNS)
+        _replace_partitions(rewritten, store.run_folder(attempt), *PARTITION_COLUMNS)
 
     applied = results.where(F.col("outcome") == "applied").select("batch_id")
     write_audit(audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp), store.run_audit(attempt))
