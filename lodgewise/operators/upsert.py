@@ -34,13 +34,20 @@ from lodgewise.schemas import BATCH_COLUMNS
 
 def resolve(judge: BatchJudge) -> DataFrame:
     """The per-batch judgement at the fixpoint (``_ok`` = applied).  Only a count reaches the driver per round."""
-    current = judge.judge(None).checkpoint()
+    def judged(applied: DataFrame | None) -> DataFrame:
+        # cached as well, so that Spark knows how small the list of batches is and need not move staged rows to it
+        outcomes = judge.judge(applied).checkpoint().persist()
+        outcomes.count()
+        return outcomes
+
+    current = judged(None)
     while True:
         applied = current.select("batch_id", F.col("_ok").alias("_applied"))
-        following = judge.judge(applied).checkpoint()
+        following = judged(applied)
         flips = (current.select("batch_id", F.col("_ok").alias("_was"))
                  .join(following.select("batch_id", F.col("_ok").alias("_now")), "batch_id")
                  .where(F.col("_was") != F.col("_now")).count())
+        current.unpersist()
         current = following
         if flips == 0:
             return current
@@ -54,7 +61,7 @@ def key_effects(judge: BatchJudge, final: DataFrame) -> tuple[DataFrame, DataFra
     whether it changed (see :func:`lodgewise.operators.changes.updated_by`).
     """
     applied = final.select("batch_id", F.col("_ok").alias("_applied"))
-    jv = judge.judged_variants(applied).join(applied.where("_applied"), "batch_id")
+    jv = judge.judged_variants(applied).where("_applied")
     full = jv.where(F.col("status").isNotNull() & F.col("revenue").isNotNull())
     keys = full.groupBy("booking_id").agg(
         F.max_by(F.struct("status", "revenue"), ORDER).alias("_final"),
