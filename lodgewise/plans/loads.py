@@ -44,6 +44,7 @@ from pyspark.sql.types import StructType
 
 from lodgewise.functions.columns import differs_from, is_status, month_text, reasons, sum_where
 from lodgewise.operators.changes import ORDER, BatchJudge, audit_rows, repaired_spelling, row_faults
+from lodgewise.operators.sieve import with_possible_match
 from lodgewise.operators.upsert import (apply_to_stored, batch_results, inserted_bookings, key_effects,
                                         resolve)
 from lodgewise.schemas import AUDIT_DDL, BATCH_DDL, BOOKINGS
@@ -350,12 +351,16 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     if not changed.isEmpty():
         # joined on the partition columns, so partitions that no batch touches are not read; there are few, whatever they hold
         current = store.read_partitions().join(F.broadcast(changed), list(PARTITION_COLUMNS), "left_semi")
-        rewritten = apply_to_stored(current.unionByName(with_partition_columns(new_rows, buckets)), effects, stamp, PARTITION_COLUMNS)
-        _replace_partitions(rewritten, store.run_folder(attempt), *PARTITION_COLUMNS)
+        # only rows that a batch may have changed are moved to its effects; all others are written where they are read
+        sifted = with_possible_match(current, effects, "booking_id")
+        moved = sifted.where("_possible").drop("_possible").unionByName(with_partition_columns(new_rows, buckets))
+        rewritten = apply_to_stored(moved, effects, stamp, PARTITION_COLUMNS)
+        _replace_partitions(rewritten.unionByName(sifted.where(~F.col("_possible")).drop("_possible")), store.run_folder(attempt), *PARTITION_COLUMNS)
 
     applied = results.where(F.col("outcome") == "applied").select("batch_id")
     write_audit(audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp), store.run_audit(attempt))
     judge.release()
+    final.unpersist()
 
     (results.select(F.lit(attempt).alias("run_id"), "batch_id", "outcome", "staged", "updated", "inserted",
                     stamp.alias("loaded_at"), F.lit(time.monotonic() - began).alias("elapsed_seconds"))
