@@ -375,18 +375,18 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
     return results.select("batch_id", "outcome", "staged", "updated", "inserted")
 
 
-def repaired_bookings(bookings: DataFrame, lodgings: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one valid row per booking, rows that stay invalid with their ``reasons``), all with repaired spelling.
-
-    Of a booking's valid rows the one updated last stays; ties go to the one
-    created last, then to the greatest values.
-    """
+def judged_bookings(bookings: DataFrame, lodgings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Bookings with repaired spelling and the ``reasons`` why they are still invalid, if they are."""
     joined, faults = row_faults(repaired_spelling(bookings.select(*BOOKINGS.column_names)), lodgings, customers)
-    judged = joined.select(*BOOKINGS.column_names, reasons(*faults).alias("reasons"))
+    return joined.select(*BOOKINGS.column_names, reasons(*faults).alias("reasons"))
+
+
+def last_valid(judged: DataFrame) -> DataFrame:
+    """One valid row per booking: the one updated last; ties go to the one created last, then to the greatest values."""
     ranked = ["updated_at", "created_at", "status", "revenue"]
     ranked += [c for c in BOOKINGS.column_names if c not in (*ranked, "booking_id")]
     last = judged.where(F.size("reasons") == 0).groupBy("booking_id").agg(F.max(F.struct(*ranked)).alias("last"))
-    return (last.select("booking_id", "last.*").select(*BOOKINGS.column_names), judged.where(F.size("reasons") > 0))
+    return last.select("booking_id", "last.*").select(*BOOKINGS.column_names)
 
 
 def repair_bookings(store: BookingStore, lodgings: DataFrame, customers: DataFrame, as_of: dt.datetime | None = None,
@@ -403,9 +403,10 @@ def repair_bookings(store: BookingStore, lodgings: DataFrame, customers: DataFra
     _finish_pending_runs(store)
     attempt = f"repair-{uuid.uuid4().hex}"
     stored = store.read_bookings()
-    valid, invalid = repaired_bookings(stored, lodgings, customers)
-    valid.write.parquet(store.run_repair(attempt))
-    invalid.select("*", stamp.alias("held_at"), F.lit(attempt).alias("repair_id")).write.parquet(store.run_invalid(attempt))
+    judged = judged_bookings(stored, lodgings, customers).persist()  # so that both parts come from one pass
+    last_valid(judged).write.option("compression", "zstd").parquet(store.run_repair(attempt))
+    judged.where(F.size("reasons") > 0).select("*", stamp.alias("held_at"), F.lit(attempt).alias("repair_id")).write.parquet(store.run_invalid(attempt))
+    judged.unpersist()
     spark.createDataFrame([(attempt, attempt, "repaired", stored.count(), 0, 0, time.monotonic() - began)],
                           "run_id string, batch_id string, outcome string, staged bigint, updated bigint, inserted bigint, elapsed_seconds double"
                           ).withColumn("loaded_at", stamp).write.mode("append").parquet(store.log)
