@@ -16,7 +16,7 @@ What passes is compared shingle by shingle, so no link is lost and none is wrong
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from lodgewise.sources.tables import read_table
 PERCENT = 80
 SHINGLE_WORDS = 5
 TOKENS_AT_ONCE = 1_000_000
+SETS_AT_ONCE = 500
 COMMON_SETS = 32            # a shingle in this many sets comes late in the order
 COMMON_SHINGLES = 1 << 20   # the most common ones; this bounds memory and changes only the order
 BLOCK = 1024
@@ -91,6 +92,17 @@ def _scan(key_type: str, words: int) -> tuple:
     return scan, f"key {key_type}, n int, set_id long, bits binary, token long, sets int"
 
 
+def _contents(words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per document all its shingles, a few documents at once: shingles take more room than their text."""
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.iloc[start:start + SETS_AT_ONCE]
+                yield pd.DataFrame({"rep": part["key"], "shingles": [Words(t).shingles(words).view(np.int64) for t in part["text"]]})
+
+    return contents
+
+
 def hash_set(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
 
@@ -167,29 +179,18 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
                 keep[at] = _may_link(one, batch["a_n"].to_numpy(np.int64)[at], two, batch["b_n"].to_numpy(np.int64)[at], percent)
             yield batch.loc[keep, ["a", "b", "a_rep", "b_rep"]]
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch["one"], batch["two"], strict=True):
-                one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"rep": batch["key"], "shingles": [Words(t).shingles(words).tobytes() for t in batch["text"]]})
-
     def verified(pairs: DataFrame) -> DataFrame:
         """Links (a, b) between representatives, compared exactly."""
         ends = f"a_rep {key_type}, b_rep {key_type}"
         likely = stored(described(pairs).mapInPandas(passing, f"a long, b long, {ends}").select(
             F.col("a_rep").alias("a"), F.col("b_rep").alias("b")), "likely-pairs")
         needed = stored(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "sets-to-compare")
-        contents = stored(rows.join(needed, "key", "left_semi").mapInPandas(shingled, f"rep {key_type}, shingles binary"), "set-contents")
+        contents = stored(rows.join(needed, "key", "left_semi").mapInPandas(_contents(words), f"rep {key_type}, shingles array<long>"), "set-contents")
         both = (likely.join(contents.select(F.col("rep").alias("a"), F.col("shingles").alias("one")), "a")
                 .join(contents.select(F.col("rep").alias("b"), F.col("shingles").alias("two")), "b"))
-        return stored(both.mapInPandas(compared, f"a {key_type}, b {key_type}"), "similar-pairs")
+        shared, sizes = F.size(F.array_intersect("one", "two")).cast("long"), F.size("one").cast("long") + F.size("two")
+        # 100 * shared >= percent * (sizes - shared), with what is shared counted once
+        return stored(both.where((100 + percent) * shared >= percent * sizes).select("a", "b"), "similar-pairs")
 
     first = verified(lists.where(F.col("leader") < F.col("set_id"))
                      .select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct())

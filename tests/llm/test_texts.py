@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def _repeated_words(rows):
     return want
 
 
+def test_shingles_leave_a_task_in_small_parts():
+    """A task never holds the shingles of a whole batch of texts at once."""
+    texts = pd.DataFrame({"key": range(1_200), "text": [f"a{i} b c d e f" for i in range(1_200)]})
+    parts = list(jaccard._contents(5)(iter([texts])))
+    assert max(map(len, parts)) <= 500
+    assert [k for part in parts for k in part["rep"]] == list(range(1_200))
+    assert all(len(s) == 2 for part in parts for s in part["shingles"])
+
+
 def test_repeats_cover_every_shared_window(docs):
     want = _repeated_words({r.doc_id: _words(r.text) for r in docs.collect()})
     found = repeats.find_repeats(docs)
