@@ -53,6 +53,9 @@ BOOKINGS_TABLE_DDL = BOOKINGS.ddl() + ", check_in_month string, booking_bucket i
 PARTITION_COLUMNS = ("check_in_month", "booking_bucket")
 # Target size of one (month, bucket) partition of the fact table.
 ROWS_PER_PARTITION = 4_000_000
+# Most rows of one file. A load reads whole files, sorts what a task has read and writes it again; Spark gives a task
+# fewer rows in small files than in large ones, so that they fit its memory however large the table is.
+ROWS_PER_FILE = 100_000
 LOG_DDL = ("run_id string, batch_id string, outcome string, staged bigint, updated bigint, "
            "inserted bigint, loaded_at timestamp, elapsed_seconds double")
 QUARANTINE_DDL = (f"{BATCH_DDL}, sent_at timestamp, reasons array<string>, held_at timestamp, released_at timestamp, "
@@ -190,7 +193,7 @@ def write_bookings_table(bookings: DataFrame, path: str, buckets: int | None = N
         buckets = max(1, math.ceil(stats["rows"] / (max(1, stats["months"]) * ROWS_PER_PARTITION)))
     out = with_partition_columns(bookings.select(*BOOKINGS.column_names), buckets)
     (_partition_layout(out).write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+     .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*PARTITION_COLUMNS).parquet(path))
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
     return buckets
 
@@ -201,7 +204,7 @@ def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     Rows that lie together, as those read from a partitioned folder do, need no shuffle to give few files.
     """
     (df.sortWithinPartitions(*columns, "booking_id").write.mode("overwrite").option("compression", "zstd")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+     .option("maxRecordsPerFile", ROWS_PER_FILE).option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
 def month_totals(bookings: DataFrame) -> DataFrame:
