@@ -361,7 +361,9 @@ def load_batches(store: BookingStore, staged: DataFrame, lodgings: DataFrame, cu
         _replace_partitions(rewritten.unionByName(sifted.where(~F.col("_possible")).drop("_possible")), store.run_folder(attempt), *PARTITION_COLUMNS)
 
     applied = results.where(F.col("outcome") == "applied").select("batch_id")
-    write_audit(audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp), store.run_audit(attempt))
+    # rows of a batch lie together, but only the audit table itself has a folder for every batch
+    audited = audit_rows(judge.facts.join(applied, "batch_id", "left_semi"), stamp)
+    audited.repartitionByRange("batch_id", "booking_id").write.parquet(store.run_audit(attempt))
     judge.release()
     final.unpersist()
 

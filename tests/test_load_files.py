@@ -32,3 +32,13 @@ def test_no_file_of_the_stored_table_is_long(spark, store, monkeypatch):
     assert longest() <= 2
     _load(spark, store, "b1")
     assert store.read_bookings().count() == 14 + 5 and longest() <= 2
+
+
+def test_only_the_audit_table_has_a_folder_for_every_batch(spark, store):
+    loads.write_bookings_table(seed.bookings(spark), store.bookings)
+    _load(spark, store, "b1", stop_before_publish=True)
+    waiting = spark.read.parquet(store.run_audit(store.read_log().first().run_id))
+    assert waiting.count() == 5 and not any("batch_id=" in f for f in waiting.inputFiles())
+    _load(spark, store, "b2")
+    assert {r.batch_id: r["count"] for r in store.read_audit().groupBy("batch_id").count().collect()} == {"b1": 5, "b2": 5}
+    assert all("batch_id=" in f for f in store.read_audit().inputFiles())
